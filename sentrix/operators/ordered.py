@@ -2,9 +2,9 @@
 
 A window with an ORDER BY but no (or a coarse) PARTITION BY runs in one
 task.  ``cumulative_before`` instead range-partitions the rows on
-(group columns, order column), so a single large group is spread over many
+(group columns, order columns), so a single large group is spread over many
 tasks, computes running sums inside each range, and adds a per-range offset
-taken from a small table of range totals.
+taken from a small table of range totals (at most groups x ranges rows).
 """
 
 from __future__ import annotations
@@ -13,28 +13,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def cumulative_before(df: DataFrame, group_cols: list, order_col: str, value_cols: list,
+def cumulative_before(df: DataFrame, group_cols: list, order_cols, value_cols: list,
                       prefix: str = "before_", ranges: int | None = None,
                       descending: bool = False) -> DataFrame:
     """Add ``<prefix><value>``: the sum of each value column over the rows of the
-    same group that come strictly earlier in ``order_col`` order.
+    same group that come strictly earlier in ``order_cols`` order.
 
-    ``order_col`` must be unique within a group (aggregate to distinct values
-    first).  With ``descending`` the order is reversed.
+    The order columns must be unique within a group (aggregate to distinct
+    values first, or add a tie-breaking key).  With ``descending`` the order
+    is reversed.
     """
     spark = df.sparkSession
+    order_cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    ranged = (df.repartitionByRange(n, *[F.col(g) for g in group_cols], order)
+    order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
+    ranged = (df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order)
               .withColumn("_range", F.spark_partition_id()))
     keys = [*group_cols, "_range"]
-    w_local = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    w_local = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     w_total = Window.partitionBy(*keys)
     local = ranged.select(
         "*",
         *[F.coalesce(F.sum(v).over(w_local), F.lit(0)).alias(f"_local_{v}") for v in value_cols],
         *[F.sum(v).over(w_total).alias(f"_total_{v}") for v in value_cols])
-    # One row per (group, range): at most groups x ranges rows.
     totals = local.select(*keys, *[f"_total_{v}" for v in value_cols]).dropDuplicates(keys)
     w_off = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, *[F.coalesce(F.sum(f"_total_{v}").over(w_off), F.lit(0)).alias(f"_off_{v}")

@@ -24,8 +24,11 @@ def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes))
+                                        and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in list(v))
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
