@@ -118,15 +118,16 @@ def peer_anomaly_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def update_alert_status_job(spark: SparkSession, data_dir: str, cutoff: str = "2020-06-30",
-                            decided_at: str = NOW) -> DataFrame:
-    """Apply a batch of analyst decisions to the alert ledger (update only)
-    and commit the result as a new version of the ledger."""
+def apply_alert_decisions(spark: SparkSession, data_dir: str, decisions: DataFrame,
+                          columns=("status", "closed_at", "resolution", "updated_by")) -> DataFrame:
+    """Apply a batch of analyst decisions (one row per alert_id) to the alert
+    ledger: matching alerts take the given columns, nothing is inserted or
+    removed.  The updated ledger is committed as one new version, so readers
+    see either the old or the new ledger, never a mix."""
     job = Job(spark, data_dir)
-    target = job.table("alert_history")
-    batch = target.where((F.col("status") == "open") & (F.col("as_of_date") <= F.to_date(F.lit(cutoff)))).select(
-        "alert_id", F.lit("closed").alias("status"), F.lit(decided_at).cast("timestamp_ntz").alias("closed_at"),
-        F.lit("false_positive").alias("resolution"), F.lit("batch_review").alias("updated_by"))
-    updated = sinks.update_from(target, batch, ["alert_id"], ["status", "closed_at", "resolution", "updated_by"])
-    path = sinks.write_version(updated, job.out("alert_ledger"))
-    return spark.read.parquet(path).select("alert_id", "status", "closed_at", "resolution", "updated_by", "opened_at")
+    path = job.out("alert_ledger")
+    target = sinks.read_current(spark, path)
+    if target is None:
+        target = job.table("alert_history")
+    updated = sinks.update_from(target, decisions, ["alert_id"], list(columns))
+    return spark.read.parquet(sinks.write_version(updated, path))

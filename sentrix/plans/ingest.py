@@ -110,21 +110,21 @@ def load_parties_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                                   "credit_limit", "bust_out")
 
 
-def upsert_feature_snapshots_job(spark: SparkSession, data_dir: str, target_before: str = "2020-12-01",
-                                 batch_from: str = "2020-11-01") -> DataFrame:
-    """Merge a batch of corrected snapshot rows into the snapshot table by
-    (account, date) and commit the merged table as a new version.
-
-    The table starts as the panel before ``target_before``; the correction
-    batch is every row from ``batch_from`` with days_past_due reset to 0.
+def upsert_feature_snapshots(spark: SparkSession, data_dir: str, batch: DataFrame,
+                             initial: DataFrame | None = None) -> DataFrame:
+    """Merge corrected snapshot rows into the snapshot table by (account, date):
+    keys in the batch take the batch row, other rows stay, new keys are added.
+
+    The merged table is committed as one new version, so a failed run leaves
+    the previous version intact and a rerun with the same batch gives the
+    same table.  ``initial`` seeds the table when it does not exist yet.
     """
     job = Job(spark, data_dir)
-    cols = ["acct_no", "fc_agg_summary_date", "days_past_due", "amt_sum_30", "bust_out"]
     path = job.out("snapshot_table")
     current = sinks.read_current(spark, path)
     if current is None:
-        current = job.snapshots().where(F.col("fc_agg_summary_date") < F.to_date(F.lit(target_before))).select(*cols)
-    batch = (job.snapshots().where(F.col("fc_agg_summary_date") >= F.to_date(F.lit(batch_from)))
-             .select("acct_no", "fc_agg_summary_date", F.lit(0.0).alias("days_past_due"), "amt_sum_30", "bust_out"))
-    merged = sinks.upsert_by_key(current, batch, SNAPSHOT_KEY)
+        if initial is None:
+            raise LookupError(f"no snapshot table at {path} and no initial rows given")
+        current = initial
+    merged = sinks.upsert_by_key(current, batch.dropDuplicates(SNAPSHOT_KEY), SNAPSHOT_KEY)
     return spark.read.parquet(sinks.write_version(merged, path))
