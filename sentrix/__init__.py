@@ -15,3 +15,12 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Spark tasks (Pandas UDFs, mapInPandas) are
+# shipped with their code, so executors need no installed copy of the
+# package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -65,10 +65,14 @@ def append_new(df: DataFrame, path: str, key: list, partition_by: list | None =
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once to ``path`` and read it back, cutting its lineage so
-    every later consumer sees the same rows without recomputing them."""
-    overwrite(df, path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` once under ``path`` and read it back, cutting its lineage
+    so every later consumer sees the same rows without recomputing them.
+
+    Each call writes a fresh ``run=<id>`` folder, so nothing written earlier
+    (perhaps still being read by another job) is ever removed."""
+    target = f"{path.rstrip('/')}/run={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.parquet(target)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list) -> None:
