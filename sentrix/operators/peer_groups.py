@@ -89,9 +89,13 @@ def unassigned(snapshot: DataFrame, log: DataFrame, id_col: str, log_id_col: str
 
 @dataclass(frozen=True)
 class KMeansFit:
+    """Centroids numbered in ascending order of their coordinates, so the
+    numbering does not depend on the run that found them."""
+
     centroids: list
     cost: float
     k: int
+    model: object = None
 
 
 def kmeans_fit(points: DataFrame, features: list, k: int = 8, max_iter: int = 300, n_init: int = 10,
@@ -107,7 +111,8 @@ def kmeans_fit(points: DataFrame, features: list, k: int = 8, max_iter: int = 30
                            initMode="k-means||").fit(vec)
             cost = model.summary.trainingCost
             if best is None or cost < best.cost:
-                best = KMeansFit([list(map(float, c)) for c in model.clusterCenters()], float(cost), k)
+                centers = sorted([list(map(float, c)) for c in model.clusterCenters()])
+                best = KMeansFit(centers, float(cost), len(centers), model)
     finally:
         vec.unpersist()
     return best
