@@ -225,17 +225,33 @@ def apply_label_codes(df: DataFrame, encoders: dict, trim: bool = True, strict:
     return out
 
 
+def one_hot_names(encoders: dict) -> list:
+    """(column, value, output name) per stored level.  The name is
+    ``<column>_<value>``; Spark matches names without regard to case, so
+    levels that differ only in case (``Retail``, ``RETAIL``) get their code
+    appended to stay distinct."""
+    plain = [(c, v, f"{c}_{v}") for c, values in encoders.items() for v in values]
+    folded: dict = {}
+    for _, _, name in plain:
+        folded[name.lower()] = folded.get(name.lower(), 0) + 1
+    out = []
+    for c, v, name in plain:
+        if folded[name.lower()] > 1:
+            name = f"{name}_{encoders[c].index(v)}"
+        out.append((c, v, name))
+    return out
+
+
 def one_hot_columns(encoders: dict) -> list:
-    return [f"{c}_{v}" for c, values in encoders.items() for v in values]
+    return [name for _, _, name in one_hot_names(encoders)]
 
 
 def one_hot(df: DataFrame, encoders: dict, drop_source: bool = True) -> DataFrame:
-    """One 0/1 column ``<column>_<value>`` per stored level; no level is dropped.
-
-    Values are compared as stored.  A null or unseen value gives all zeros.
+    """One 0/1 column per stored level (see ``one_hot_names``); no level is
+    dropped.  Values are compared as stored.  A null or unseen value gives
+    all zeros.
     """
-    extra = [F.when(F.col(c) == F.lit(v), 1).otherwise(0).alias(f"{c}_{v}")
-             for c, values in encoders.items() for v in values]
+    extra = [F.when(F.col(c) == F.lit(v), 1).otherwise(0).alias(name) for c, v, name in one_hot_names(encoders)]
     keep = [c for c in df.columns if not (drop_source and c in encoders)]
     return df.select(*keep, *extra)
 

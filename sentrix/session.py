@@ -21,7 +21,11 @@ SESSION_DEFAULTS = {
 
 #: Configuration key naming the folder that job outputs go to.  When it is
 #: unset, outputs go under the cluster's checkpoint folder.
-LAKE_CONF = "sentrix.lake.dir"
+LAKE_CONF = "spark.sentrix.lake.dir"
+
+#: Layout of the output tables; a new layout writes to a new folder, so
+#: tables of an older layout are never appended to with another schema.
+LAKE_LAYOUT = "layout-3"
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
@@ -87,7 +91,7 @@ class Lake:
             base = f"{cp.rstrip('/')}/sentrix-lake" if cp else \
                 f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/sentrix-lake"
         tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-        return cls(f"{base}/{tag}")
+        return cls(f"{base.rstrip('/')}/{LAKE_LAYOUT}/{tag}")
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
