@@ -38,15 +38,30 @@ def segment_rows(job: Job, as_of: str = AS_OF) -> DataFrame:
     return P.with_segment_groups(rows, P.segment_group_ids(rows))
 
 
-def scored_rows(job: Job, set_id=SET_ID, set_version=SET_VERSION, as_of: str = AS_OF):
-    """(spec, per-feature scored rows, group statistics) for the segment peer groups."""
+def scored_rows(job: Job, set_id=SET_ID, set_version=SET_VERSION, as_of: str = AS_OF,
+                grouped: DataFrame | None = None):
+    """(spec, per-feature scored rows, group statistics).
+
+    ``grouped`` holds snapshot rows of ``as_of`` with a ``cluster_id``;
+    by default the peer groups are the normalised segments.
+    """
     spec = _spec(job, set_id, set_version)
-    rows = segment_rows(job, as_of).select("acct_no", "cluster_id", *spec.anomaly)
+    grouped = grouped if grouped is not None else segment_rows(job, as_of)
+    rows = grouped.select("acct_no", "cluster_id", *spec.anomaly)
     stats = small_frame(A.group_stats_wide(rows, spec.anomaly), A.MAX_GROUPS, "peer-group statistics")
     scored = A.score_features(rows, stats, spec.weights)
     return spec, scored, stats
 
 
+def anomaly_scores(job: Job, grouped: DataFrame, as_of: str = AS_OF, set_id=SET_ID,
+                   set_version=SET_VERSION) -> DataFrame:
+    """(acct_no, cluster_id, as_of_date, anomaly_score) for rows with a peer group."""
+    spec, scored, stats = scored_rows(job, set_id, set_version, as_of, grouped)
+    bounds = A.score_bounds(stats, spec.weights)
+    return A.anomaly_scores(scored, bounds, spec.anomaly, ["acct_no"]).select(
+        "acct_no", "cluster_id", F.to_date(F.lit(as_of)).alias("as_of_date"), "anomaly_score")
+
+
 # --------------------------------------------------------------------------
 # Jobs
 

@@ -45,10 +45,17 @@ def list_dirs(spark: SparkSession, path: str) -> list:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None when nothing was written there yet.
+
+    With ``schema`` (the schema the table is written with) a table whose
+    writes so far held no rows reads as empty instead of failing schema
+    inference.
+    """
     if not exists(spark, f"{path}/_SUCCESS") and not list_dirs(spark, path):
         return None
-    return spark.read.parquet(path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
 def append_new(df: DataFrame, path: str, key: list, partition_by: list | None = None) -> int:
@@ -60,7 +67,7 @@ def append_new(df: DataFrame, path: str, key: list, partition_by: list | None =
     that ignore it.
     """
     spark = df.sparkSession
-    current = read_if_exists(spark, path)
+    current = read_if_exists(spark, path, df.schema)
     new = df if current is None else df.join(current.select(*key).distinct(), key, "left_anti")
     writer = new.write.mode("append")
     if partition_by:

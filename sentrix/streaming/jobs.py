@@ -54,7 +54,7 @@ def keyed_append(batch: DataFrame, target: str, key: list, partition_col: str |
     """
     spark = batch.sparkSession
     rows = batch.dropDuplicates(key)
-    current = sinks.read_if_exists(spark, target)
+    current = sinks.read_if_exists(spark, target, rows.schema)
     if current is not None:
         existing = current.select(*key, *([partition_col] if partition_col and partition_col not in key else []))
         if partition_col:
