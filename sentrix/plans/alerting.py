@@ -67,7 +67,13 @@ def first_time_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_cascade(job: Job, cands: DataFrame, run: L.AlertRun, score_col: str, write: bool = True) -> DataFrame:
-    """Decide, then append alerts and audit rows and record the run."""
+    """Decide, then append alerts and audit rows and record the run.
+
+    The candidates feed every rule, so they are computed once and read back
+    rather than re-derived from the score table by each rule.
+    """
+    if write:
+        cands = sinks.materialize(cands, job.out("staging", f"candidates_{run.crime_type}_{run.model_version}_{run.as_of}"))
     decisions = L.alert_cascade(cands, job.table("alert_history"), job.table("alert_suppression"),
                                 job.snapshots(), run, score_col)
     if not write:
@@ -114,7 +120,7 @@ def peer_anomaly_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = replace(ANOMALY, fixed_priority="1")
     out = L.open_alerts(anomaly_candidates(job, run), run, "anomaly_score")
     ledger = job.out("anomaly_alerts")
-    sinks.append_new(out.withColumn("crime_type_part", F.col("crime_type")), ledger, ["alert_id"])
+    sinks.append_new(out, ledger, ["alert_id"], ["crime_type"])
     return out
 
 

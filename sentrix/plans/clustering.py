@@ -98,7 +98,7 @@ def train_peer_groups(spark: SparkSession, data_dir: str, set_id=SET_ID, set_ver
     assigned = sinks.materialize(P.assign_clusters(points, feats, fit.centroids, "acct_no"),
                                  job.out("staging", f"cluster_assigned_{model_version}"))
     log = P.stamp_assignments(assigned, "acct_no", model_version, as_of, score_date)
-    sinks.append_new(log, job.out("cluster_assignments"), ASSIGNMENT_KEY)
+    sinks.append_new(log, job.out("cluster_assignments"), ASSIGNMENT_KEY, ["model_version"])
     raw = job.snapshots(as_of).select("acct_no", *spec.profile_columns).join(assigned.select("acct_no", "cluster_id"),
                                                                               "acct_no")
     importance = P.cluster_importance(fill_missing(raw, spec.cluster_numeric), spec.cluster_numeric, list(range(fit.k)))
@@ -119,7 +119,7 @@ def log_assignments(spark: SparkSession, data_dir: str, points: DataFrame, featu
     stamped = P.stamp_assignments(P.assign_clusters(points, features, centroids, id_col), id_col,
                                   model_version, as_of, score_date)
     stamped = sinks.materialize(stamped, job.out("staging", f"assign_{model_version}"))
-    sinks.append_new(stamped, job.out("cluster_assignments"), ASSIGNMENT_KEY)
+    sinks.append_new(stamped, job.out("cluster_assignments"), ASSIGNMENT_KEY, ["model_version"])
     return stamped
 
 
@@ -159,7 +159,7 @@ def recluster(spark: SparkSession, data_dir: str, snapshot: DataFrame, model_ver
     stamped = P.stamp_assignments(P.assign_clusters(points, features, centroids, "acct_no"), "acct_no",
                                   model_version, as_of, score_date)
     stamped = sinks.materialize(stamped, job.out("staging", f"recluster_{model_version}"))
-    sinks.append_new(stamped, log_path, ASSIGNMENT_KEY)
+    sinks.append_new(stamped, log_path, ASSIGNMENT_KEY, ["model_version"])
     return stamped
 
 

@@ -17,6 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 #: Configuration key naming the folder that job outputs go to.  When it is
@@ -25,7 +26,7 @@ LAKE_CONF = "spark.sentrix.lake.dir"
 
 #: Layout of the output tables; a new layout writes to a new folder, so
 #: tables of an older layout are never appended to with another schema.
-LAKE_LAYOUT = "layout-3"
+LAKE_LAYOUT = "layout-4"
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,

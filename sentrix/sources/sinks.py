@@ -58,22 +58,34 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
     return reader.parquet(path)
 
 
-def append_new(df: DataFrame, path: str, key: list, partition_by: list | None = None) -> int:
+def append_new(df: DataFrame, path: str, key: list, partition_by: list | None = None) -> None:
     """Append the rows of ``df`` whose key is not yet in the table at ``path``.
 
-    ``df`` should be deterministic (or checkpointed); the existing keys are
-    read with column pruning only.  Returns nothing useful to callers beyond
-    the write itself; the return value is 0 for compatibility with callers
-    that ignore it.
+    ``df`` should be deterministic (or materialised).  Only the key columns
+    of the existing table are read, and with ``partition_by`` only from the
+    partitions that ``df`` has rows for.
     """
     spark = df.sparkSession
     current = read_if_exists(spark, path, df.schema)
-    new = df if current is None else df.join(current.select(*key).distinct(), key, "left_anti")
+    new = df
+    if current is not None:
+        existing = current
+        if partition_by:
+            values = df.select(*partition_by).distinct().collect()
+            if len(values) <= 1000:
+                match = None
+                for row in values:
+                    cond = None
+                    for c in partition_by:
+                        term = F.col(c).isNull() if row[c] is None else F.col(c) == F.lit(row[c])
+                        cond = term if cond is None else cond & term
+                    match = cond if match is None else match | cond
+                existing = existing.where(match) if match is not None else existing.limit(0)
+        new = df.join(existing.select(*key).distinct(), key, "left_anti")
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return 0
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
