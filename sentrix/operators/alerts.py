@@ -54,7 +54,7 @@ class AlertRun:
 
     @property
     def now_ts(self):
-        return F.lit(self.now).cast("timestamp_ntz")
+        return F.lit(self.now).cast("timestamp")
 
     @property
     def as_of_date(self):

@@ -41,7 +41,7 @@ def bustout_evaluation_job(spark: SparkSession, data_dir: str, version: str = VE
     out = report.select("model_version", "probability_threshold", "tp", "fp", "tn", "fn", "precision_1",
                         "recall_1", "f1_1", "precision_0", "recall_0", "f1_0", "auc", "gini")
     out = sinks.materialize(out, job.out("staging", f"evaluation_{version}"))
-    stamped = out.withColumn("evaluated_at", F.lit(RUN_AT).cast("timestamp_ntz"))
+    stamped = out.withColumn("evaluated_at", F.lit(RUN_AT).cast("timestamp"))
     sinks.append_new(stamped, job.out("evaluation"), ["model_version", "evaluated_at", "probability_threshold"])
     sinks.write_json_object(E.flatten_metrics(out), job.out("metrics", f"evaluation_{version}"))
     record_run(job, run_type="evaluate", model_id=None, model_version=version, as_of=None,

@@ -68,8 +68,10 @@ def standardize_features_job(spark: SparkSession, data_dir: str, as_of: str = AS
     """Standardised numeric clustering features; the fitted scaler is stored."""
     job = Job(spark, data_dir)
     spec = FE.resolve_feature_spec(job.table("feature_catalog"), 101, 1)
-    rows = FE.fill_missing(job.snapshots(as_of).select("acct_no", *spec.cluster_numeric), spec.cluster_numeric)
-    scaler = FE.fit_scaler(rows, spec.cluster_numeric)
+    order = job.table("feature_snapshot").columns
+    feats = sorted(spec.cluster_numeric, key=order.index)
+    rows = FE.fill_missing(job.snapshots(as_of).select("acct_no", *feats), feats)
+    scaler = FE.fit_scaler(rows, feats)
     sinks.overwrite(spark.createDataFrame(scaler.to_rows(), "feature string, mean double, std double"),
                     job.out("scalers", "fs101_v1"))
     return scaler.transform(rows)

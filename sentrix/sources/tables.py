@@ -41,9 +41,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def with_instants(df: DataFrame) -> DataFrame:
+    """Timestamps stored without a time zone read as UTC instants.
+
+    Parquet writers often store event times as plain wall-clock values, which
+    Spark reads as ``timestamp_ntz``; jobs compare them with instants, so
+    they are converted once on read (the session time zone is UTC, so no
+    value changes)."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampNTZType
+
+    ntz = {f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)}
+    if not ntz:
+        return df
+    return df.select(*[F.col(c).cast("timestamp").alias(c) if c in ntz else F.col(c) for c in df.columns])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Whole table, lazily."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return with_instants(spark.read.parquet(table_path(data_dir, name)))
 
 
 def distinct_by_key(df: DataFrame, name: str) -> DataFrame:

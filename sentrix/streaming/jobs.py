@@ -29,7 +29,7 @@ from sentrix.plans import forest_models as FM
 from sentrix.plans import ingest, supervised
 from sentrix.plans.context import Job
 from sentrix.sources import sinks
-from sentrix.sources.tables import table_path
+from sentrix.sources.tables import table_path, with_instants
 
 
 def stream_source(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -41,8 +41,8 @@ def stream_source(spark: SparkSession, path: str, max_files: int | None = None)
         reader = reader.option("maxFilesPerTrigger", max_files)
     if not sinks.is_dir(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+        return with_instants(reader.option("pathGlobFilter", name).parquet(folder))
+    return with_instants(reader.parquet(path))
 
 
 def keyed_append(batch: DataFrame, target: str, key: list, partition_col: str | None = None) -> None:
