@@ -98,24 +98,39 @@ class KMeansFit:
     model: object = None
 
 
+#: Independent model fits (restarts, one-vs-rest forests) submitted at once.
+#: Each fit is a chain of small Spark jobs; running a few together keeps
+#: the executors busy.
+CONCURRENT_FITS = 4
+
+
+def _in_parallel(fn, items: list) -> list:
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(CONCURRENT_FITS, len(items)))) as pool:
+        return list(pool.map(fn, items))
+
+
 def kmeans_fit(points: DataFrame, features: list, k: int = 8, max_iter: int = 300, n_init: int = 10,
                seed: int = 7, tol: float = 1e-6) -> KMeansFit:
     """Best of ``n_init`` seeded k-means runs (k-means|| start) by within-cluster
-    sum of squares.  ``points`` should be cached by the caller."""
+    sum of squares; ties go to the earlier seed.  ``points`` should be
+    materialised by the caller."""
     vec = VectorAssembler(inputCols=features, outputCol="_x").transform(points).select("_x")
     vec = vec.persist()
-    best = None
+
+    def run(i):
+        model = KMeans(k=k, maxIter=max_iter, seed=seed + i, tol=tol, featuresCol="_x",
+                       initMode="k-means||").fit(vec)
+        return float(model.summary.trainingCost), i, model
+
     try:
-        for run in range(n_init):
-            model = KMeans(k=k, maxIter=max_iter, seed=seed + run, tol=tol, featuresCol="_x",
-                           initMode="k-means||").fit(vec)
-            cost = model.summary.trainingCost
-            if best is None or cost < best.cost:
-                centers = sorted([list(map(float, c)) for c in model.clusterCenters()])
-                best = KMeansFit(centers, float(cost), len(centers), model)
+        fits = _in_parallel(run, list(range(n_init)))
     finally:
         vec.unpersist()
-    return best
+    cost, _, model = min(fits, key=lambda f: (f[0], f[1]))
+    centers = sorted([list(map(float, c)) for c in model.clusterCenters()])
+    return KMeansFit(centers, cost, len(centers), model)
 
 
 def centroids_frame(spark, fit: KMeansFit, features: list) -> DataFrame:
@@ -252,14 +267,15 @@ def cluster_importance(rows: DataFrame, features: list, group_ids: list, group_c
     data = (VectorAssembler(inputCols=features, outputCol="_x", handleInvalid="keep")
             .transform(rows.select(group_col, *[F.col(f).cast("double") for f in features]))
             .select(group_col, "_x").persist())
-    out = []
+    def fit(g):
+        labelled = data.select(F.when(F.col(group_col) == g, 1.0).otherwise(0.0).alias("_y"), "_x")
+        model = RandomForestClassifier(featuresCol="_x", labelCol="_y", numTrees=num_trees,
+                                       maxDepth=max_depth, seed=seed).fit(labelled)
+        imp = model.featureImportances.toArray()
+        return [(int(g), f, float(imp[i])) for i, f in enumerate(features)]
+
     try:
-        for g in group_ids:
-            labelled = data.select(F.when(F.col(group_col) == g, 1.0).otherwise(0.0).alias("_y"), "_x")
-            model = RandomForestClassifier(featuresCol="_x", labelCol="_y", numTrees=num_trees,
-                                           maxDepth=max_depth, seed=seed).fit(labelled)
-            imp = model.featureImportances.toArray()
-            out += [(int(g), f, float(imp[i])) for i, f in enumerate(features)]
+        out = [row for rows in _in_parallel(fit, list(group_ids)) for row in rows]
     finally:
         data.unpersist()
     return spark.createDataFrame(out, "cluster_id int, feature string, feature_importance double")

@@ -83,3 +83,43 @@ def test_importances_sum_to_one(spark, sf_small):
     for _, g in df.groupby("cluster_id"):
         s = g.feature_importance.sum()
         assert s == pytest.approx(1.0) or s == 0
+
+
+def test_cluster_anomaly_scores_match_pandas(spark, sf_mid):
+    import pandas as pd
+
+    from sentrix.plans import pipelines
+
+    rows = pipelines.features_with_cluster_job(spark, sf_mid).toPandas()
+    got = pipelines.cluster_anomaly_scores_job(spark, sf_mid).toPandas().set_index("acct_no")
+    job = Job(spark, sf_mid)
+    spec = CL.spec_of(job)
+    total = pd.Series(0.0, index=rows.index)
+    lo = {}
+    hi = {}
+    for f, (wp, wn) in spec.weights.items():
+        g = rows.groupby("cluster_id")[f]
+        avg, std = g.transform("mean"), g.transform(lambda s: s.std(ddof=0))
+        x = rows[f]
+        z = (x - avg) / std
+        score = pd.Series(0.0, index=rows.index)
+        ok = x.notna() & std.notna() & (std > 0)
+        score[ok & (x > avg)] = (z * wp)[ok & (x > avg)]
+        score[ok & (x < avg)] = (z.abs() * wn)[ok & (x < avg)]
+        total += score
+        for c, s in g:
+            a, sd = s.mean(), s.std(ddof=0)
+            if not sd > 0:
+                continue
+            p = (s.max() - a) / sd * wp
+            n = abs(s.min() - a) / sd * wn
+            hi[c] = hi.get(c, 0.0) + max(p, n, 0.0)
+            lo[c] = lo.get(c, 0.0) + min(p, n, 0.0)
+    want = {}
+    for i, r in rows.iterrows():
+        c = r.cluster_id
+        if hi.get(c, 0.0) != lo.get(c, 0.0):
+            want[r.acct_no] = (total[i] - lo.get(c, 0.0)) / (hi[c] - lo.get(c, 0.0))
+    assert len(got) == len(want)
+    for acct, v in want.items():
+        assert got.loc[acct, "anomaly_score"] == pytest.approx(v, abs=1e-9)
