@@ -106,3 +106,29 @@ def test_cohort_groups_are_checked(spark, sf_small):
     df = spark.createDataFrame([(1, 1, 1, 0.9)], "instance_id long, target int, prediction int, confidence double")
     with pytest.raises(ValueError):
         outcome_cohorts(df, ["XX"])
+
+
+def test_class_shapley_matches_enumeration(spark, sf_small):
+    from sentrix.operators.explain import class_shapley
+
+    job = Job(spark, sf_small)
+    forest = FM.load_forest(job)
+    rows = FM.scored_rows(job, forest).orderBy("party_id").limit(30).toPandas()
+    background, explained = rows.iloc[:5], rows.iloc[12:14]
+    values = class_shapley(spark.createDataFrame(explained), forest, spark.createDataFrame(background),
+                           ["party_id"]).toPandas()
+    trees = _trees(sf_small)
+    features = forest.attributes
+    bg_rows = [{f: r[f] for f in features} for r in background.to_dict("records")]
+
+    def cls(r):
+        return float(_prob(trees, r) >= 0.5)
+
+    base = sum(cls(b) for b in bg_rows) / len(bg_rows)
+    for rec in explained.to_dict("records"):
+        x = {f: rec[f] for f in features}
+        want = coalition_shapley(cls, x, bg_rows, features)
+        got = values[values.party_id == rec["party_id"]].set_index("feature").shap_value
+        for f in features:
+            assert got[f] == pytest.approx(want[f], abs=1e-9), f
+        assert got.sum() == pytest.approx(cls(x) - base, abs=1e-9)
