@@ -40,7 +40,9 @@ def cumulative_before(df: DataFrame, group_cols: list, order_cols, value_cols: l
     w_off = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, *[F.coalesce(F.sum(f"_total_{v}").over(w_off), F.lit(0)).alias(f"_off_{v}")
                                      for v in value_cols])
-    out = local.join(F.broadcast(offsets), keys)
+    # One row per (group, range): tiny for few groups, so adaptive execution
+    # broadcasts it; with very many groups it is joined by shuffle instead.
+    out = local.join(offsets, keys)
     return out.select(
         *[c for c in df.columns],
         *[(F.col(f"_local_{v}") + F.col(f"_off_{v}")).alias(f"{prefix}{v}") for v in value_cols])
