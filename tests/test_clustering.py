@@ -123,3 +123,23 @@ def test_cluster_anomaly_scores_match_pandas(spark, sf_mid):
     assert len(got) == len(want)
     for acct, v in want.items():
         assert got.loc[acct, "anomaly_score"] == pytest.approx(v, abs=1e-9)
+
+
+def test_recluster_modes(spark, sf_small):
+    feats = ["cnt_txn_30", "util_ratio"]
+    job = Job(spark, sf_small)
+    nov = job.snapshots("2020-11-30")
+    scaler, points = CL.standardized_points(nov, feats)
+    centroids = [[-1.0, -1.0], [0.0, 0.0], [1.0, 1.0]]
+    version = "test_recluster"
+    CL.register_centroids(spark, sf_small, version, feats, scaler, centroids)
+    CL.log_assignments(spark, sf_small, points, feats, centroids, version, "2020-11-30", "2020-12-01")
+    dec = job.snapshots("2020-12-31")
+    fresh = dec.join(nov.select("acct_no"), "acct_no", "left_anti").count()
+    assert CL.recluster(spark, sf_small, dec, version, "2020-12-31", "2021-01-02", "none").count() == 0
+    new = CL.recluster(spark, sf_small, dec, version, "2020-12-31", "2021-01-02", "new")
+    assert new.count() == fresh
+    every = CL.recluster(spark, sf_small, dec, version, "2020-12-31", "2021-01-03", "all")
+    assert every.count() == dec.count()
+    current = CL.current_assignments(spark, sf_small, version)
+    assert current.count() == nov.select("acct_no").union(dec.select("acct_no")).distinct().count()

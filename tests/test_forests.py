@@ -132,3 +132,30 @@ def test_class_shapley_matches_enumeration(spark, sf_small):
         for f in features:
             assert got[f] == pytest.approx(want[f], abs=1e-9), f
         assert got.sum() == pytest.approx(cls(x) - base, abs=1e-9)
+
+
+def test_explanation_cache_serves_repeats(spark, sf_small):
+    import tempfile
+
+    job = Job(spark, sf_small)
+    forest = FM.load_forest(job)
+    scored = FM.scored_rows(job, forest)
+    explainer = tree_shapley(scored, forest)
+    requests = scored.where(F.col("probability") >= 0.5).select(
+        F.col("party_id").alias("instance_id"), F.lit("v").alias("model_version"),
+        F.to_date(F.lit("2021-01-02")).alias("explain_date"), *forest.attributes)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/cache"
+    calls = []
+
+    def explain(rows):
+        calls.append(rows.count())
+        return explainer.explain(rows, ["instance_id"])
+
+    first = FM.explain_cached(requests, path, explain, "2021-01-02 00:00:00").toPandas()
+    second = FM.explain_cached(requests, path, explain, "2021-01-03 00:00:00").toPandas()
+    assert calls[0] == requests.count() and calls[1] == 0
+    key = ["instance_id", "feature"]
+    merged = first.merge(second, on=key, suffixes=("", "_2"))
+    assert len(merged) == len(first) == len(second)
+    assert (merged.shap_value == merged.shap_value_2).all()
+    assert spark.read.parquet(path).count() == len(first)
