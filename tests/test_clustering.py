@@ -88,10 +88,10 @@ def test_importances_sum_to_one(spark, sf_small):
 def test_cluster_anomaly_scores_match_pandas(spark, sf_mid):
     import pandas as pd
 
-    from sentrix.plans import pipelines
+    from sentrix.plans import lifecycle
 
-    rows = pipelines.features_with_cluster_job(spark, sf_mid).toPandas()
-    got = pipelines.cluster_anomaly_scores_job(spark, sf_mid).toPandas().set_index("acct_no")
+    rows = lifecycle.features_with_cluster_job(spark, sf_mid).toPandas()
+    got = lifecycle.cluster_anomaly_scores_job(spark, sf_mid).toPandas().set_index("acct_no")
     job = Job(spark, sf_mid)
     spec = CL.spec_of(job)
     total = pd.Series(0.0, index=rows.index)
