@@ -4,8 +4,8 @@ evaluation and explanation.
 Training set: entity labels of the coded feature set -> every positive
 account plus an exact seeded sample of negatives for the target rate ->
 those accounts' whole snapshot history -> the label one snapshot later as
-the target -> rows with any missing value dropped -> each account's latest
-remaining row held out as the scoring set -> categoricals one-hot encoded
+the target -> each account's latest snapshot held out as the scoring set ->
+incomplete rows dropped -> categoricals one-hot encoded
 with levels learned from the training rows -> numeric matrix -> exact
 seeded train/test split.
 
@@ -62,9 +62,16 @@ def training_set(spark: SparkSession, data_dir: str, rate: float = RATE, horizon
     chosen = D.balance_classes(labels, rate, seed, spec.id_column, spec.label)
     history = D.sampled_history(snaps.select(*KEYS, *spec.features, spec.label), chosen, spec.id_column)
     shifted = D.forward_label(history, horizon, spec.id_column, "fc_agg_summary_date", spec.label, "target_yn")
-    clean = FE.clean_rows(shifted, dedupe=True)
-    flagged = D.holdout_latest(clean, spec.id_column, "fc_agg_summary_date")
-    flagged = sinks.materialize(flagged, job.out("staging", "bustout_prepared"))
+    # Each account's latest snapshot is the one to score: its future label
+    # is unknown.  It is held out first; the rest must be complete, target
+    # included, to train on.  (Dropping incomplete rows first would hold out
+    # the latest *labelled* row instead, which takes the last months before
+    # a bust-out, where its signal is, away from training.)
+    held = D.holdout_latest(shifted, spec.id_column, "fc_agg_summary_date")
+    scoring = held.where(F.col("is_holdout")).na.drop(how="any", subset=spec.features)
+    training = FE.clean_rows(held.where(~F.col("is_holdout")), dedupe=True)
+    flagged = sinks.materialize(training.unionByName(scoring.dropDuplicates()),
+                                job.out("staging", "bustout_prepared"))
     levels = FE.category_levels(flagged.where(~F.col("is_holdout")), spec.categorical, trim=False)
     encoders = FE.collect_levels(levels)
     encoded = FE.one_hot(flagged, encoders)

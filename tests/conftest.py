@@ -36,3 +36,8 @@ def sf_small():
 @pytest.fixture(scope="session")
 def sf_mid():
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sf_large():
+    return os.path.join(data_root(), "sf0.1")

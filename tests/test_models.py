@@ -27,10 +27,13 @@ def test_training_set_rules(spark, sf_mid):
     pool = pdf[pdf.split != "score"]
     assert (pdf.split == "test").sum() == math.ceil(0.2 * len(pool))
     score = pdf[pdf.split == "score"]
-    assert score.acct_no.is_unique
+    assert score.acct_no.is_unique and score.target.isna().all()
     latest = pool.groupby("acct_no").fc_agg_summary_date.max()
     joined = score.set_index("acct_no").join(latest, rsuffix="_pool", how="inner")
     assert (joined.fc_agg_summary_date > joined.fc_agg_summary_date_pool).all()
+    snaps = Job(spark, sf_mid).snapshots().toPandas()
+    newest = snaps.groupby("acct_no").fc_agg_summary_date.max()
+    assert (score.set_index("acct_no").fc_agg_summary_date == newest.reindex(score.acct_no)).all()
     assert pool.target.isin([0, 1]).all()
     assert not pdf[inputs].isna().any().any()
     again, _, _ = B.training_set(spark, sf_mid)
