@@ -242,7 +242,7 @@ def explain_cached(requests: DataFrame, cache_path: str, explain, explained_at:
     """Serve explanations for a table of requests from a cache.
 
     ``requests`` holds one row per key (plus the attributes ``explain``
-    needs); ``explain(rows)`` returns long rows (instance_id, feature,
+    needs); ``explain(rows, keys)`` returns long rows (keys, feature,
     shap_value) for the requests the cache lacks.  For a key explained more
     than once, the newest explanation is served.  New explanations are
     appended to the cache, so a repeated request is computed once.
@@ -258,7 +258,7 @@ def explain_cached(requests: DataFrame, cache_path: str, explain, explained_at:
         newest = wanted.groupBy(*keys).agg(F.max("explained_at").alias("explained_at"))
         served = wanted.join(newest, [*keys, "explained_at"], "left_semi")
         missing = requests.join(newest.select(*keys), keys, "left_anti")
-    fresh = explain(missing).join(missing.select(*keys), "instance_id").select(
+    fresh = explain(missing.dropDuplicates(keys), keys).select(
         *keys, "feature", "shap_value", F.lit(explained_at).cast("timestamp").alias("explained_at"))
     fresh = sinks.materialize(fresh, f"{cache_path}_staging")
     fresh.write.mode("append").partitionBy("model_version").parquet(cache_path)
@@ -277,6 +277,5 @@ def explain_cached_job(spark: SparkSession, data_dir: str, threshold: float = TH
     requests = scored.where(F.col("probability") >= threshold).select(
         F.col("party_id").alias("instance_id"), F.lit(MODEL_VERSION).alias("model_version"),
         F.to_date(F.lit(EXPLAIN_DATE)).alias("explain_date"), *forest.attributes)
-    out = explain_cached(requests, job.out("explanation_cache"), lambda rows: explainer.explain(rows, ["instance_id"]),
-                         RUN_AT)
+    out = explain_cached(requests, job.out("explanation_cache"), explainer.explain, RUN_AT)
     return out.select("instance_id", "model_version", "explain_date", "feature", "shap_value")

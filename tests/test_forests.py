@@ -147,10 +147,16 @@ def test_explanation_cache_serves_repeats(spark, sf_small):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/cache"
     calls = []
 
-    def explain(rows):
+    def explain(rows, keys):
         calls.append(rows.count())
-        return explainer.explain(rows, ["instance_id"])
-
+        return explainer.explain(rows, keys)
+
+    # The same instances asked for on a second date are new requests.
+    twice = requests.unionByName(requests.withColumn("explain_date", F.to_date(F.lit("2021-01-09"))))
+    both = FM.explain_cached(twice, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/c2", explain,
+                             "2021-01-02 00:00:00")
+    assert both.count() == 2 * requests.count() * len(forest.attributes)
+    calls.clear()
     first = FM.explain_cached(requests, path, explain, "2021-01-02 00:00:00").toPandas()
     second = FM.explain_cached(requests, path, explain, "2021-01-03 00:00:00").toPandas()
     assert calls[0] == requests.count() and calls[1] == 0
