@@ -113,7 +113,7 @@ def forest_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = (base.join(summary, "g", "left").join(counts, "g", "left")
            .select("auc", "gini", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                     for c in ("tp", "fp", "tn", "fn")]))
-    out = sinks.materialize(out, job.out("evaluation", f"forest_{MODEL_VERSION}"))
+    out = sinks.materialize(out, job.out("forest_evaluation", MODEL_VERSION))
     metrics = out.select(F.explode(F.array(*[
         F.struct(F.lit(c.upper() if c in ("auc", "gini") else c).alias("metric_name"),
                  F.col(c).cast("double").alias("value")) for c in out.columns])).alias("m")).select("m.*")
