@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from sentrix.functions.expressions import (deterministic_id, entity_text, euclidean_similarity,
                                            json_number, ledger_key, priority_band)
-from sentrix.sources.tables import SNAPSHOT_KEY
 
 REASON_MUTED = "end_user_custom"
 REASON_OPEN = "already open"
@@ -263,5 +262,3 @@ def suppression_audit(decisions: DataFrame, run: AlertRun, entity_col: str = "ac
         entity_text(entity_col).alias("object_id"), F.lit(run.crime_type).alias("crime_type"),
         "suppression_reason", "mute_start", "mute_end", "recency_value", "similarity_value")
 
-
-DISTINCT_SNAPSHOT_KEY = SNAPSHOT_KEY

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentrix.functions.expressions import col
-from sentrix.sources.tables import SNAPSHOT_NUMERIC
 
 #: Catalog codes.
 ML_ID, ML_FEATURE, ML_LABEL = 1, 2, 3
@@ -343,5 +342,3 @@ def trailing_features(parties: DataFrame, txns: DataFrame, as_of_dates: list, da
                     F.coalesce("amount_max", F.lit(0.0)).alias("amount_max"),
                     F.coalesce("cash_advance_sum", F.lit(0.0)).alias("cash_advance_sum")))
 
-
-NUMERIC_SNAPSHOT_FEATURES = SNAPSHOT_NUMERIC

@@ -25,7 +25,7 @@ from sentrix.operators.features import FeatureSpec, Scaler, fill_missing, fit_sc
 from sentrix.operators.frames import small_frame
 from sentrix.plans.context import Job
 from sentrix.sources import sinks
-from sentrix.sources.lineage import load_model, registered, save_model
+from sentrix.sources.lineage import registered, save_model
 
 SET_ID, SET_VERSION = 101, 1
 AS_OF = "2020-12-31"
@@ -239,5 +239,3 @@ def cluster_importance_job(spark: SparkSession, data_dir: str, model_version: st
                              job.out("cluster_importance"), ["model_version"])
     return out
 
-
-__all__ = ["load_model"]
