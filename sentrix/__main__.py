@@ -5,7 +5,8 @@
 
 The job is ``<module>.<function>`` of ``sentrix.plans`` or
 ``sentrix.streaming``, called with (spark, data_dir).  Its result is
-written as Parquet to ``--output``, or its first rows are shown.
+written as Parquet to ``--output`` (which must not exist yet), or its
+first rows are shown.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m sentrix", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="<module>.<function>, e.g. peer_anomaly.peer_anomaly_scores_job")
     parser.add_argument("data_dir", help="folder holding one Parquet data set per input table")
-    parser.add_argument("--output", help="write the result here as Parquet (replacing it)")
+    parser.add_argument("--output", help="write the result here as Parquet (a new folder)")
     parser.add_argument("--show", type=int, default=20, help="rows to show when no output is given")
     args = parser.parse_args(argv)
 
@@ -42,7 +43,7 @@ def main(argv=None) -> None:
     spark = build_session()
     result = job(spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 

@@ -60,7 +60,7 @@ def append_transactions(valid: DataFrame, path: str) -> None:
 def load_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
     valid, rejects = clean_transactions(job.table("party_txn"))
-    sinks.overwrite(rejects, job.out("quarantine", "party_txn"))
+    sinks.write_quarantine(rejects, job.out("quarantine", "party_txn"))
     append_transactions(valid, job.out("transactions"))
     return spark.read.parquet(job.out("transactions")).select(*TXN_COLUMNS)
 
@@ -89,7 +89,7 @@ def parse_model_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = sinks.materialize(parsed, job.out("staging", "parsed_scores"))
     bad = parsed.where(F.col("probability_1").isNull()).withColumn(
         "reject_reason", F.when(F.col("score_result").isNull(), "no score").otherwise("unreadable score"))
-    sinks.overwrite(bad, job.out("quarantine", "model_scores"))
+    sinks.write_quarantine(bad, job.out("quarantine", "model_scores"))
     return parsed.select("acct_no", "fc_agg_summary_date", "model_version", "probability_1",
                          (F.lit(1.0) - F.col("probability_1")).alias("probability_0"))
 
@@ -102,7 +102,7 @@ def load_parties_job(spark: SparkSession, data_dir: str) -> DataFrame:
     reason = (F.when(F.col("party_id").isNull(), "missing party_id").when(F.col("open_date").isNull(), "missing open_date")
               .when(dup, "repeated party_id"))
     valid, rejects = sinks.split_valid(party, reason)
-    sinks.overwrite(rejects, job.out("quarantine", "party"))
+    sinks.write_quarantine(rejects, job.out("quarantine", "party"))
     dim = valid.withColumn("segment_key", segment_key("segment"))
     path = job.out("party_dim")
     sinks.write_version(dim, path)

@@ -61,7 +61,7 @@ def binned_roc_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC and Gini over 100 grid thresholds per version; ROC points are written."""
     job = Job(spark, data_dir)
     points, summary = E.binned_roc(labelled_scores(job, None), ["model_version"], 100)
-    sinks.overwrite(points, job.out("roc_points"))
+    sinks.replace_partitions(points, job.out("roc_points"), ["model_version"])
     return summary
 
 

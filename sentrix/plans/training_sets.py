@@ -72,8 +72,8 @@ def standardize_features_job(spark: SparkSession, data_dir: str, as_of: str = AS
     feats = sorted(spec.cluster_numeric, key=order.index)
     rows = FE.fill_missing(job.snapshots(as_of).select("acct_no", *feats), feats)
     scaler = FE.fit_scaler(rows, feats)
-    sinks.overwrite(spark.createDataFrame(scaler.to_rows(), "feature string, mean double, std double"),
-                    job.out("scalers", "fs101_v1"))
+    sinks.write_version(spark.createDataFrame(scaler.to_rows(), "feature string, mean double, std double"),
+                        job.out("scalers", "fs101_v1"))
     return scaler.transform(rows)
 
 

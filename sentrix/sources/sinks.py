@@ -105,13 +105,6 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
-def overwrite(df: DataFrame, path: str, partition_by: list | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 # --------------------------------------------------------------------------
 # Versioned tables
 
@@ -131,13 +124,20 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(p) if p else None
 
 
-def write_version(df: DataFrame, path: str, partition_by: list | None = None) -> str:
-    """Write ``df`` as the next version of the table at ``path`` and return its folder."""
-    spark = df.sparkSession
+def _next_version(spark: SparkSession, path: str) -> str:
     vs = _versions(spark, path)
     nxt = int(vs[-1][2:]) + 1 if vs else 1
-    target = f"{path}/v={nxt:08d}"
-    overwrite(df, target, partition_by)
+    return f"{path}/v={nxt:08d}"
+
+
+def write_version(df: DataFrame, path: str, partition_by: list | None = None) -> str:
+    """Write ``df`` as the next version of the table at ``path`` and return
+    its folder.  Earlier versions are left in place."""
+    target = _next_version(df.sparkSession, path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
     return target
 
 
@@ -169,18 +169,27 @@ def split_valid(df: DataFrame, reason) -> tuple:
             tagged.where(F.col("reject_reason").isNotNull()))
 
 
-def write_quarantine(rejects: DataFrame, path: str, run_id: str | None = None) -> None:
-    """Append rejected rows with the run that found them."""
-    (rejects.withColumn("quarantine_run", F.lit(run_id or uuid.uuid4().hex))
-     .write.mode("append").parquet(path))
+def write_quarantine(rejects: DataFrame, path: str) -> None:
+    """Append rejected rows to the quarantine table at ``path``, each once:
+    a row already quarantined by an earlier run (same content and reason)
+    is not added again."""
+    key = F.sha2(F.to_json(F.struct(*[F.col(c) for c in rejects.columns])), 256)
+    append_new(rejects.withColumn("row_key", key), path, ["row_key"])
 
 
 def write_json_object(metrics: DataFrame, path: str, name_col: str = "metric_name",
-                      value_col: str = "value") -> None:
-    """Write name/value rows as one JSON object in one text file."""
+                      value_col: str = "value") -> str:
+    """Write name/value rows (a bounded set of metrics) as one JSON object in
+    one text file, as the next version under ``path``; returns its folder."""
     obj = metrics.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct(name_col, value_col)))).alias("value"))
-    obj.coalesce(1).write.mode("overwrite").text(path)
+    target = _next_version(metrics.sparkSession, path)
+    obj.coalesce(1).write.mode("errorifexists").text(target)
+    return target
 
 
 def read_json_object(spark: SparkSession, path: str) -> dict:
-    return json.loads(spark.read.text(path).first()["value"])
+    """The newest JSON object written by ``write_json_object`` under ``path``."""
+    current = current_version_path(spark, path)
+    if current is None:
+        raise LookupError(f"no metrics written under {path}")
+    return json.loads(spark.read.text(current).first()["value"])
