@@ -143,69 +143,118 @@ def centroids_frame(spark, fit: KMeansFit, features: list) -> DataFrame:
 # Silhouette
 
 
-def silhouette(points: DataFrame, features: list, group_col: str, cell: float = 0.0) -> DataFrame:
+#: Up to this many distinct points, the reference set is broadcast (a few
+#: MB); beyond it, distance sums are computed block against block.
+SILHOUETTE_BROADCAST_POINTS = 200_000
+#: Rows per block of the block-against-block path.
+SILHOUETTE_BLOCK_ROWS = 20_000
+
+
+def _reduced_points(points: DataFrame, features: list, group_col: str, cell: float) -> DataFrame:
+    """(g, x0.., w): distinct coordinates per group with their multiplicity."""
+    coords = [F.col(f).cast("double") for f in features]
+    if cell > 0:
+        coords = [F.round(c / cell) * cell for c in coords]
+    xs = [f"x{i}" for i in range(len(features))]
+    return (points.select(F.col(group_col).alias("g"), *[c.alias(x) for c, x in zip(coords, xs)])
+            .groupBy("g", *xs).agg(F.count(F.lit(1)).cast("double").alias("w")))
+
+
+def _silhouette_from_sums(sums: DataFrame, reduced: DataFrame) -> DataFrame:
+    """Mean silhouette from (point, group, summed weighted distance) rows."""
+    sizes = small_frame(reduced.groupBy("g").agg(F.sum("w").alias("n")), MAX_GROUPS, "group sizes")
+    per = sums.join(sizes.withColumnRenamed("g", "other"), "other")
+    own = F.col("other") == F.col("g")
+    a = F.max(F.when(own & (F.col("n") > 1), F.col("s") / (F.col("n") - 1)))
+    b = F.min(F.when(~own, F.col("s") / F.col("n")))
+    per_point = per.groupBy("pid", "g", "w").agg(a.alias("a"), b.alias("b"))
+    s = (F.when(F.col("a").isNull() | F.col("b").isNull(), F.lit(0.0))
+         .when(F.greatest("a", "b") == 0, F.lit(0.0))
+         .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b")))
+    n_groups = sizes.count()
+    return (per_point.agg((F.sum(s * F.col("w")) / F.sum("w")).alias("silhouette"))
+            .select("silhouette", F.lit(n_groups).cast("bigint").alias("n_groups")))
+
+
+def silhouette(points: DataFrame, features: list, group_col: str, cell: float = 0.0,
+               broadcast_points: int = SILHOUETTE_BROADCAST_POINTS) -> DataFrame:
     """Mean silhouette over Euclidean distance, and the number of groups.
 
     For each point, a = mean distance to the other members of its group and
     b = the smallest mean distance to another group's members;
     s = (b - a) / max(a, b), 0 for a singleton or when max(a, b) = 0.
 
-    Mean distances need every pair, which this does without pairing rows:
-    the points of each group are first reduced to distinct coordinates with
-    multiplicities (``cell`` > 0 snaps them to a grid of that width first,
-    trading exactness for size), that reduced set is size-checked and
-    broadcast, and each task sums distances from its own points to it with
-    NumPy.  With ``cell`` = 0 the result is exact.
+    Mean distances need every pair of points, so the work is quadratic;
+    rows are never paired in a join.  Points are first reduced to distinct
+    coordinates per group with multiplicities (``cell`` > 0 snaps them to a
+    grid of that width first, trading exactness for size).  A reduced set of
+    at most ``broadcast_points`` is broadcast and each task sums distances
+    from its points to it with NumPy.  A larger one is split into blocks;
+    every (query block, reference block) pair meets in one co-grouped task,
+    which sums the distances with NumPy, and the sums are added up per
+    point.  With ``cell`` = 0 both paths are exact.
     """
     import numpy as np
     import pandas as pd
 
     spark = points.sparkSession
-    coords = [F.col(f).cast("double") for f in features]
-    if cell > 0:
-        coords = [F.round(c / cell) * cell for c in coords]
-    reduced = (points.select(F.col(group_col).alias("g"), *[c.alias(f"x{i}") for i, c in enumerate(coords)])
-               .groupBy("g", *[f"x{i}" for i in range(len(features))]).agg(F.count(F.lit(1)).alias("w")))
-    ref = collect_small(reduced, 2_000_000, "distinct points for silhouette")
-    groups = sorted({r["g"] for r in ref})
-    gidx = {g: i for i, g in enumerate(groups)}
-    ref_x = np.array([[r[f"x{i}"] for i in range(len(features))] for r in ref], dtype=float)
-    ref_w = np.array([r["w"] for r in ref], dtype=float)
-    ref_g = np.array([gidx[r["g"]] for r in ref], dtype=int)
-    sizes = np.bincount(ref_g, weights=ref_w, minlength=len(groups))
-    bc = spark.sparkContext.broadcast((ref_x, ref_w, ref_g, sizes))
-
-    def per_batch(batches):
-        rx, rw, rg, sz = bc.value
-        for pdf in batches:
-            x = pdf[[f"x{i}" for i in range(len(features))]].to_numpy(dtype=float)
-            g = pdf["g"].map(gidx).to_numpy()
-            w = pdf["w"].to_numpy(dtype=float)
-            out_s = np.zeros(len(pdf))
-            for start in range(0, len(pdf), 512):
-                xb = x[start:start + 512]
-                d = np.sqrt(((xb[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2))
-                sums = np.zeros((len(xb), len(sz)))
-                for gi in range(len(sz)):
-                    m = rg == gi
-                    sums[:, gi] = (d[:, m] * rw[m]).sum(axis=1)
-                for r in range(len(xb)):
-                    own = g[start + r]
-                    n_own = sz[own]
-                    if n_own <= 1:
-                        continue
-                    a = sums[r, own] / (n_own - 1)
-                    others = [sums[r, gi] / sz[gi] for gi in range(len(sz)) if gi != own and sz[gi] > 0]
-                    if not others:
-                        continue
-                    b = min(others)
-                    m_ab = max(a, b)
-                    out_s[start + r] = 0.0 if m_ab == 0 else (b - a) / m_ab
-            yield pd.DataFrame({"s": out_s * w, "w": w})
-
-    parts = reduced.mapInPandas(per_batch, "s double, w double")
-    return parts.agg((F.sum("s") / F.sum("w")).alias("silhouette")).select(
-        "silhouette", F.lit(len(groups)).cast("bigint").alias("n_groups"))
+    d = len(features)
+    xs = [f"x{i}" for i in range(d)]
+    reduced = _reduced_points(points, features, group_col, cell)
+    reduced = reduced.withColumn("pid", F.xxhash64("g", *xs))
+    n_reduced = reduced.count()
+    group_ids = sorted(r["g"] for r in collect_small(reduced.select("g").distinct(), MAX_GROUPS, "groups"))
+    gidx = {g: i for i, g in enumerate(group_ids)}
+    g_type = reduced.schema["g"].dataType.simpleString()
+    sum_schema = f"pid bigint, g {g_type}, w double, other {g_type}, s double"
+
+    def sums_against(qx, ref_x, ref_w, ref_g):
+        """(len(qx), groups) summed weighted distances, in chunks."""
+        out = np.zeros((len(qx), len(group_ids)))
+        for start in range(0, len(qx), 512):
+            dist = np.sqrt(((qx[start:start + 512, None, :] - ref_x[None, :, :]) ** 2).sum(axis=2))
+            for gi in range(len(group_ids)):
+                m = ref_g == gi
+                if m.any():
+                    out[start:start + 512, gi] = (dist[:, m] * ref_w[m]).sum(axis=1)
+        return out
+
+    def rows_out(q: pd.DataFrame, sums: np.ndarray) -> pd.DataFrame:
+        n_g = len(group_ids)
+        return pd.DataFrame({"pid": np.repeat(q["pid"].to_numpy(), n_g), "g": np.repeat(q["g"].to_numpy(), n_g),
+                             "w": np.repeat(q["w"].to_numpy(dtype=float), n_g),
+                             "other": np.tile(np.array(group_ids, dtype=object), len(q)),
+                             "s": sums.reshape(-1)})
+
+    if n_reduced <= broadcast_points:
+        ref = collect_small(reduced, broadcast_points, "distinct points for silhouette")
+        bc = spark.sparkContext.broadcast((
+            np.array([[r[x] for x in xs] for r in ref], dtype=float).reshape(-1, d),
+            np.array([r["w"] for r in ref], dtype=float), np.array([gidx[r["g"]] for r in ref], dtype=int)))
+
+        def per_batch(batches):
+            rx, rw, rg = bc.value
+            for q in batches:
+                if len(q):
+                    yield rows_out(q, sums_against(q[xs].to_numpy(dtype=float), rx, rw, rg))
+
+        sums = reduced.mapInPandas(per_batch, sum_schema)
+    else:
+        blocks = max(1, -(-n_reduced // SILHOUETTE_BLOCK_ROWS))
+        part = F.pmod(F.col("pid"), F.lit(blocks))
+        queries = reduced.select("*", part.alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("rb"))
+        refs = reduced.select("*", part.alias("rb"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("qb"))
+
+        def per_pair(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+            if q.empty or r.empty:
+                return pd.DataFrame({c: [] for c in ("pid", "g", "w", "other", "s")})
+            rg = r["g"].map(gidx).to_numpy(dtype=int)
+            return rows_out(q, sums_against(q[xs].to_numpy(dtype=float), r[xs].to_numpy(dtype=float),
+                                            r["w"].to_numpy(dtype=float), rg))
+
+        partial = queries.groupBy("qb", "rb").cogroup(refs.groupBy("qb", "rb")).applyInPandas(per_pair, sum_schema)
+        sums = partial.groupBy("pid", "g", "w", "other").agg(F.sum("s").alias("s"))
+    return _silhouette_from_sums(sums, reduced)
 
 
 # --------------------------------------------------------------------------

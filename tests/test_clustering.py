@@ -143,3 +143,18 @@ def test_recluster_modes(spark, sf_small):
     assert every.count() == dec.count()
     current = CL.current_assignments(spark, sf_small, version)
     assert current.count() == nov.select("acct_no").union(dec.select("acct_no")).distinct().count()
+
+
+def test_silhouette_block_path_matches_pairwise(spark):
+    rng = np.random.default_rng(11)
+    x = np.round(rng.normal(size=(150, 2)), 1)
+    g = rng.integers(0, 4, size=150)
+    df = spark.createDataFrame([(int(i), float(a), float(b), int(c)) for i, ((a, b), c) in enumerate(zip(x, g))],
+                               "acct_no long, f1 double, f2 double, cluster_id int")
+    P.SILHOUETTE_BLOCK_ROWS, saved = 40, P.SILHOUETTE_BLOCK_ROWS
+    try:
+        got = P.silhouette(df, ["f1", "f2"], "cluster_id", broadcast_points=0).first()
+    finally:
+        P.SILHOUETTE_BLOCK_ROWS = saved
+    assert got["silhouette"] == pytest.approx(_silhouette(x, g), abs=1e-9)
+    assert got["n_groups"] == 4
