@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sentrix.operators.explain import tree_shapley
 from sentrix.plans import forest_models as FM
 from sentrix.plans.context import Job
-from tests.shapley_reference import coalition_shapley
+from tests.shapley_enumeration import coalition_shapley
 
 
 def _walk(node, row):
