@@ -54,7 +54,8 @@ def append_transactions(valid: DataFrame, path: str) -> None:
         months = [r[0] for r in batch.select("txn_month").distinct().collect()]
         existing = current.where(F.col("txn_month").isin(months)).select("txn_id", "txn_month")
         batch = batch.join(existing, ["txn_id", "txn_month"], "left_anti")
-    batch.write.mode("append").partitionBy("txn_month").parquet(path)
+    (sinks.for_partitioned_write(batch, ["txn_month"], ["party_id", "txn_id"])
+     .write.mode("append").partitionBy("txn_month").parquet(path))
 
 
 def load_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,8 @@ def load_feature_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     if conflicts:
         raise ValueError(f"conflicting snapshot rows for key {tuple(conflicts[0])[:2]}")
     path = job.out("feature_snapshot")
-    sinks.replace_partitions(rows, path, ["fc_agg_summary_date"])
+    sinks.replace_partitions(sinks.for_partitioned_write(rows, ["fc_agg_summary_date"], ["acct_no"]), path,
+                             ["fc_agg_summary_date"])
     return spark.read.parquet(path).select(*job.table("feature_snapshot").columns)
 
 

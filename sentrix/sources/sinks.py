@@ -99,6 +99,16 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(target)
 
 
+def for_partitioned_write(df: DataFrame, partition_by: list, sort_by: list) -> DataFrame:
+    """Rows laid out for a write partitioned by ``partition_by``: rebalanced
+    by the partition columns (adaptive execution splits a large partition
+    value over several tasks and merges small ones to the advisory size, so
+    each value gets a few right-sized files instead of one file per task),
+    then sorted by ``sort_by`` within files so Parquet statistics on the key
+    let readers skip row groups."""
+    return df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list) -> None:
     """Overwrite only the partitions that ``df`` has rows for."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
