@@ -104,7 +104,8 @@ class KMeansFit:
 CONCURRENT_FITS = 4
 
 
-def _in_parallel(fn, items: list) -> list:
+def in_parallel(fn, items: list) -> list:
+    """``fn`` over ``items`` from a few driver threads, results in order."""
     from concurrent.futures import ThreadPoolExecutor
 
     with ThreadPoolExecutor(max_workers=max(1, min(CONCURRENT_FITS, len(items)))) as pool:
@@ -125,7 +126,7 @@ def kmeans_fit(points: DataFrame, features: list, k: int = 8, max_iter: int = 30
         return float(model.summary.trainingCost), i, model
 
     try:
-        fits = _in_parallel(run, list(range(n_init)))
+        fits = in_parallel(run, list(range(n_init)))
     finally:
         vec.unpersist()
     cost, _, model = min(fits, key=lambda f: (f[0], f[1]))
@@ -324,7 +325,7 @@ def cluster_importance(rows: DataFrame, features: list, group_ids: list, group_c
         return [(int(g), f, float(imp[i])) for i, f in enumerate(features)]
 
     try:
-        out = [row for rows in _in_parallel(fit, list(group_ids)) for row in rows]
+        out = [row for rows in in_parallel(fit, list(group_ids)) for row in rows]
     finally:
         data.unpersist()
     return spark.createDataFrame(out, "cluster_id int, feature string, feature_importance double")

@@ -192,13 +192,16 @@ def select_k(points: DataFrame, features: list, max_clusters: int, n_init: int =
     """(k, silhouette, chosen) for k = 2 .. max_clusters - 1; the first k
     with the highest positive silhouette is chosen (none: k = 1)."""
     spark = points.sparkSession
-    results = []
-    for k in range(2, max_clusters):
+
+    def evaluate(k):
         fit = P.kmeans_fit(points, features, k, MAX_ITER, n_init, seed)
         assigned = P.assign_clusters(points, features, fit.centroids, "acct_no")
         with_group = points.join(assigned.select("acct_no", "cluster_id"), "acct_no")
         s = P.silhouette(with_group, features, "cluster_id").first()["silhouette"]
-        results.append((k, float(s) if s is not None else None))
+        return k, float(s) if s is not None else None
+
+    # Each k is independent: fit and measure them together.
+    results = P.in_parallel(evaluate, list(range(2, max_clusters)))
     best = None
     for k, s in results:
         if s is not None and s > 0 and (best is None or s > best[1]):
