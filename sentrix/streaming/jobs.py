@@ -128,7 +128,7 @@ def alert_candidates(spark: SparkSession, source: str, target: str, quarantine:
         sinks.write_quarantine(bad, quarantine)
         cands = parsed.where(F.col("probability") >= threshold).select(
             "acct_no", F.col("fc_agg_summary_date").alias("as_of_date"), "model_version", "probability")
-        keyed_append(cands, target, ["acct_no", "as_of_date", "model_version"])
+        keyed_append(cands, target, ["acct_no", "as_of_date", "model_version"], "as_of_date")
 
     run_until_done(stream_source(spark, source, max_files), checkpoint, process)
 
@@ -152,7 +152,7 @@ def score_snapshots(spark: SparkSession, source: str, party: DataFrame, forest:
                         *[F.col(f"p__{a}" if a in own else f"s__{a}").alias(a) for a in forest.attributes])
         scored = rows.select("acct_no", "fc_agg_summary_date",
                              F.bround(T.forest_probability(forest), 2).alias("probability"))
-        keyed_append(scored, target, ["acct_no", "fc_agg_summary_date"])
+        keyed_append(scored, target, ["acct_no", "fc_agg_summary_date"], "fc_agg_summary_date")
 
     run_until_done(stream_source(spark, source, max_files), checkpoint, process)
 
@@ -161,7 +161,10 @@ def score_logins(spark: SparkSession, source: str, model: PipelineModel, target:
                  max_files: int | None = None) -> None:
     """Login events scored for takeover with a model loaded once."""
     def process(batch):
-        keyed_append(supervised.score_logins(model, batch.dropDuplicates(["event_id"])), target, ["event_id"])
+        scored = supervised.score_logins(model, batch.dropDuplicates(["event_id"]))
+        # A redelivery repeats its event time, so the event date keeps the
+        # key check to the days a batch touches.
+        keyed_append(scored.withColumn("event_date", F.to_date("event_ts")), target, ["event_id"], "event_date")
 
     run_until_done(stream_source(spark, source, max_files), checkpoint, process)
 
@@ -203,7 +206,7 @@ def stream_score_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target = job.out("streams", "forest_scores")
     score_snapshots(spark, table_path(data_dir, "feature_snapshot"), job.table("party"), FM.load_forest(job),
                     target, job.out("streams", "_checkpoints", "forest_scores"))
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).select("acct_no", "fc_agg_summary_date", "probability")
 
 
 def takeover_stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,4 +214,4 @@ def takeover_stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame
     target = job.out("streams", "takeover_scores")
     score_logins(spark, table_path(data_dir, "login_events"), supervised.takeover_model(spark, data_dir), target,
                  job.out("streams", "_checkpoints", "takeover_scores"))
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).select("event_id", "acct_no", "event_ts", "probability")

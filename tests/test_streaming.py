@@ -68,7 +68,7 @@ def test_takeover_stream_equals_batch(spark, sf_small):
     src = os.path.join(sf_small, "login_events.parquet")
     J.score_logins(spark, src, model, f"{out}/t", f"{out}/cp")
     J.score_logins(spark, src, model, f"{out}/t", f"{out}/cp")
-    got = spark.read.parquet(f"{out}/t")
+    got = spark.read.parquet(f"{out}/t").select("event_id", "acct_no", "event_ts", "probability")
     batch = supervised.score_logins(model, spark.read.parquet(src).dropDuplicates(["event_id"]))
     assert got.count() == batch.count()
     assert got.exceptAll(batch.select(*got.columns)).count() == 0
