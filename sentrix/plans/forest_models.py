@@ -144,9 +144,15 @@ def outcome_cohorts_job(spark: SparkSession, data_dir: str, groups=("TP", "FN",
 # Explanations
 
 
-def tn_cohort(job: Job, forest: T.Forest) -> DataFrame:
+def stored_predictions(job: Job, forest: T.Forest) -> DataFrame:
+    """Test-split predictions computed once and read back, for jobs that use
+    them both as a background set and to pick a cohort."""
+    return sinks.materialize(predictions(job, forest), job.out("staging", f"predictions_{MODEL_VERSION}"))
+
+
+def tn_cohort(preds: DataFrame) -> DataFrame:
     """The ten most confident true negatives with their attribute values."""
-    return C.true_negative_extremes(predictions(job, forest), "count", 10, ("top",))
+    return C.true_negative_extremes(preds, "count", 10, ("top",))
 
 
 def explain_forest_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,9 +160,9 @@ def explain_forest_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     attribution table of the model version is replaced."""
     job = Job(spark, data_dir)
     forest = load_forest(job)
-    background = predictions(job, forest)
-    explainer = tree_shapley(background, forest)
-    values = explainer.explain(tn_cohort(job, forest), ["instance_id"])
+    preds = stored_predictions(job, forest)
+    explainer = tree_shapley(preds, forest)
+    values = explainer.explain(tn_cohort(preds), ["instance_id"])
     out = values.select("instance_id", "feature", "shap_value",
                         F.lit(MODEL_VERSION).alias("model_version"))
     sinks.replace_partitions(out, job.out("shap_values"), ["model_version"])
@@ -168,7 +174,7 @@ def global_shapley_job(spark: SparkSession, data_dir: str) -> DataFrame:
     split, against the TN cohort as background."""
     job = Job(spark, data_dir)
     forest = load_forest(job)
-    explainer = tree_shapley(tn_cohort(job, forest), forest)
+    explainer = tree_shapley(tn_cohort(predictions(job, forest)), forest)
     train = job.table("train_split").where(F.col("is_in_train") == 1).select(F.col("instance_id").alias("party_id"))
     rows = feature_rows(job, forest.attributes).join(train, "party_id", "left_semi")
     values = explainer.explain(rows, ["party_id"])
@@ -181,7 +187,7 @@ def explain_high_risk_job(spark: SparkSession, data_dir: str, threshold: float =
     (filtered before the costly step), stored with version and run time."""
     job = Job(spark, data_dir)
     forest = load_forest(job)
-    explainer = tree_shapley(tn_cohort(job, forest), forest)
+    explainer = tree_shapley(tn_cohort(predictions(job, forest)), forest)
     risky = scored_rows(job, forest).where(F.col("probability") >= threshold)
     values = explainer.explain(risky, ["party_id", "probability"])
     out = values.select("party_id", "probability", "feature", "shap_value")
@@ -221,9 +227,9 @@ def unpack_explanations(packed: DataFrame, id_col: str = "instance_id") -> DataF
 def pack_explanations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
     forest = load_forest(job)
-    background = predictions(job, forest)
-    explainer = tree_shapley(background, forest)
-    cohort = tn_cohort(job, forest)
+    preds = stored_predictions(job, forest)
+    explainer = tree_shapley(preds, forest)
+    cohort = tn_cohort(preds)
     values = explainer.explain(cohort, ["instance_id"])
     party_cols = set(job.table("party").columns)
     cats = [a for a in forest.attributes if a in forest.categorical_attributes()]
