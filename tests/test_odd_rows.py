@@ -117,3 +117,23 @@ def test_label_codes_trim_and_unseen(spark):
     enc = {"c": ["a", "b"]}
     out = [r["c"] for r in FE.apply_label_codes(df, enc).collect()]
     assert out == [1, 0, None, None]
+
+
+def test_recency_within_rule(spark):
+    from dataclasses import replace
+
+    cands = spark.createDataFrame([(3, 0.55), (4, 0.8)], "acct_no long, probability double")
+    alerts = spark.createDataFrame([
+        ("c3", "closed", "bust_out", "3", d("2020-11-30"), ts("2020-12-03 00:00:00")),  # 30 days old
+        ("c4", "closed", "bust_out", "4", d("2020-11-30"), ts("2020-12-28 00:00:00")),  # 5 days old
+    ], ALERT_COLS)
+    supp = spark.createDataFrame([], SUPP_COLS)
+    snaps = spark.createDataFrame([
+        (3, d("2020-11-30"), 10.0, 1.0), (3, d("2020-12-31"), 10.0, 1.0),
+        (4, d("2020-11-30"), 10.0, 1.0), (4, d("2020-12-31"), 10.0, 1.0),
+    ], "acct_no long, fc_agg_summary_date date, f1 double, f2 double")
+    run = replace(RUN, recency_rule="within")
+    out = {r["acct_no"]: r for r in L.alert_cascade(cands, alerts, supp, snaps, run, "probability").collect()}
+    assert out[3]["status"] == "open"
+    assert out[4]["suppression_reason"] == L.REASON_SIMILAR and out[4]["recency_value"] == 5
+    assert out[4]["similarity_value"] == pytest.approx(1.0)
