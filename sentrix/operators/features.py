@@ -182,6 +182,8 @@ def yes_no_label(c) -> "F.Column":
 # --------------------------------------------------------------------------
 # Categorical encodings
 
+
+
 #: More distinct levels than this in one categorical column is an error.
 MAX_LEVELS = 100_000
 
@@ -195,6 +197,12 @@ def category_levels(df: DataFrame, columns: list, trim: bool = True) -> DataFram
         part = df.select(F.lit(c).alias("column_name"), v.cast("string").alias("value")) \
                  .where(F.col("value").isNotNull()).distinct()
         parts = part if parts is None else parts.unionByName(part)
+    # Numbering runs one task per column, so refuse a column with more levels
+    # than an encoding may hold before any task has to sort them all.
+    too_many = (parts.groupBy("column_name").count().where(F.col("count") > MAX_LEVELS)
+                .select("column_name").limit(1).collect())
+    if too_many:
+        raise ValueError(f"column {too_many[0][0]} has more than {MAX_LEVELS} levels to encode")
     w = Window.partitionBy("column_name").orderBy("value")
     return parts.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 

@@ -137,3 +137,10 @@ def test_recency_within_rule(spark):
     assert out[3]["status"] == "open"
     assert out[4]["suppression_reason"] == L.REASON_SIMILAR and out[4]["recency_value"] == 5
     assert out[4]["similarity_value"] == pytest.approx(1.0)
+
+
+def test_too_many_levels_refused_early(spark, monkeypatch):
+    monkeypatch.setattr(FE, "MAX_LEVELS", 3)
+    df = spark.createDataFrame([(str(i),) for i in range(5)], "c string")
+    with pytest.raises(ValueError):
+        FE.category_levels(df, ["c"])
