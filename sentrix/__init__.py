@@ -5,13 +5,17 @@ model evaluation and explanation, and alerting with auditable suppression,
 written as DataFrame, Spark ML and Structured Streaming jobs.
 
 Layout:
-    sources/    reading raw tables, validated loads, sinks, model registry, lineage
+    sources/    reading raw tables, sinks (idempotent appends, partition
+                replacement, versioned tables), model registry, run lineage
     functions/  column expressions shared by the operators
     operators/  DataFrame -> DataFrame building blocks (features, datasets,
                 peer groups, anomaly scores, forests, models, evaluation,
-                explanation, alerts)
-    plans/      jobs composed from operators; each takes (spark, data_dir)
+                cohorts, explanation, alerts)
+    plans/      jobs composed from operators; each takes (spark, data_dir);
+                ``lifecycle`` holds the train / evaluate / score entry points
     streaming/  Structured Streaming ingestion and scoring
+
+Run a job from the command line with ``python -m sentrix <module>.<job> <data_dir>``.
 """
 
 __version__ = "0.1.0"
