@@ -72,3 +72,29 @@ def test_takeover_stream_equals_batch(spark, sf_small):
     batch = supervised.score_logins(model, spark.read.parquet(src).dropDuplicates(["event_id"]))
     assert got.count() == batch.count()
     assert got.exceptAll(batch.select(*got.columns)).count() == 0
+
+
+def test_candidate_stream_quarantines_unreadable_scores(spark):
+    import datetime as dt
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = dt.date(2020, 12, 31)
+    at = dt.datetime(2021, 1, 1, 3, 0, 0)
+    # Scorer output made up for the test: good, low, malformed, key missing, null, repeated.
+    rows = [
+        (1, day, "v1", at, '{"predicted_bust_out": "1", "probability(0)": "0.2", "probability(1)": "0.8"}'),
+        (2, day, "v1", at, '{"probability(1)": "0.1"}'),
+        (3, day, "v1", at, '{"probability(1)": '),
+        (4, day, "v1", at, '{"probability(0)": "0.4"}'),
+        (5, day, "v1", at, None),
+        (1, day, "v1", at, '{"predicted_bust_out": "1", "probability(0)": "0.2", "probability(1)": "0.8"}'),
+    ]
+    src = f"{out}/scores"
+    spark.createDataFrame(rows, "acct_no long, fc_agg_summary_date date, model_version string, scored_at timestamp, "
+                                "score_result string").coalesce(1).write.parquet(src)
+    for _ in range(2):
+        J.alert_candidates(spark, src, f"{out}/cands", f"{out}/quarantine", f"{out}/cp", "v1", "2020-12-31", 0.5)
+    cands = spark.read.parquet(f"{out}/cands").collect()
+    assert [(r["acct_no"], r["probability"]) for r in cands] == [(1, 0.8)]
+    bad = {r["acct_no"]: r["reject_reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert bad == {3: "unreadable score", 4: "unreadable score", 5: "no score"}
