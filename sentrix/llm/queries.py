@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sentrix.llm import ngram_join
+from sentrix.llm import ngram_join, packing, token_counts
 from sentrix.session import apply_defaults
 from sentrix.sources.tables import table_path
 
@@ -14,6 +17,23 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _tokenizer() -> str:
+    """The word tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def ngram_jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document: five-word shingles, Jaccard index of 0.8 or more."""
     return ngram_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document packed into sequences of 4096 tokens beside its nearest neighbours."""
+    pieces = packing.pack_documents(_table(spark, data_dir, "documents"), _tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is over 2048 tokens."""
+    return token_counts.token_counts(_table(spark, data_dir, "documents"), _tokenizer())
