@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentrix.llm.pieces import Pieces
+from sentrix.llm.workers import per_worker
 
 #: A shard is closed at so many tokens or documents.
 SHARD_TOKENS, SHARD_DOCS = 3_000_000, 4_000
@@ -98,7 +99,8 @@ def _pack(tokenizer_file: str, window: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        pieces, end = Pieces(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        pieces = per_worker(("pieces", tokenizer_file), lambda: Pieces(tokenizer_file))
+        end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 32
         doc_ids, docs, held = [], [], 0
 

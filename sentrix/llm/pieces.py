@@ -44,28 +44,36 @@ class Pieces(dict):
         self.cut = regex.compile(_CUTS).findall
         self.letters = _byte_letters()
         self.parts: dict[str, bytes] = {}
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
 
     def whole(self, text: str) -> bytes:
         """Ids of any text by the library alone."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _part(self, part: str) -> bytes:
-        if not part.isascii():
-            part = "".join(map(self.letters.__getitem__, part.encode()))
-        return b"".join([x.id.to_bytes(4, "little") for x in self.merge(part)])
+    def part(self, part: str) -> bytes:
+        """Ids of one cut of a word, in lower case."""
+        own = self.parts.get(part)
+        if own is None:
+            letters = part if part.isascii() else "".join(map(self.letters.__getitem__, part.encode()))
+            own = b"".join([self.packed[x.id] for x in self.merge(letters)])
+            if len(self.parts) < REMEMBERED:
+                self.parts[part] = own
+        return own
+
+    def encode(self, word: str) -> bytes:
+        """Ids of a word not met before."""
+        if not word.isascii() and max(word) >= _SIMPLE_BELOW:
+            return self.whole(word)
+        if word.isalpha():
+            return self.part(word.lower())
+        if word[:-1].isalpha() and word[-1] in ".,;:!?":
+            return self.part(word[:-1].lower()) + self.part(word[-1])
+        if "<|" in word or not word.isprintable():
+            return self.whole(word)
+        return b"".join(map(self.part, self.cut(word.lower())))
 
     def __missing__(self, word: str) -> bytes:
-        if "<|" in word or not word.isascii() and max(word) >= _SIMPLE_BELOW or not word.isprintable():
-            ids = self.whole(word)
-        else:
-            ids, parts = b"", self.parts
-            for part in self.cut(word.lower()):
-                own = parts.get(part)
-                if own is None:
-                    own = self._part(part)
-                    if len(parts) < REMEMBERED:
-                        parts[part] = own
-                ids += own
+        ids = self.encode(word)
         if len(self) < REMEMBERED:
             self[word] = ids
         return ids

@@ -1,7 +1,7 @@
 """Token counts of documents without their token ids.
 
 Each distinct pre-token (a run of characters without white space) is cut into
-pieces once per task; a document's count is the sum over its pre-token
+pieces once per worker; a document's count is the sum over its pre-token
 frequencies times the pieces of each.  The join of pre-tokens with their piece
 counts happens inside the task: as a shuffle it would move several times the
 text itself.
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentrix.llm.pieces import _SEPARATORS, REMEMBERED, Pieces
+from sentrix.llm.workers import per_worker
 
 
 class _PieceCounts(dict):
@@ -27,8 +28,7 @@ class _PieceCounts(dict):
         self.pieces = Pieces(tokenizer_file)
 
     def __missing__(self, word: str) -> int:
-        count = len(self.pieces.__missing__(word)) // 4
-        self.pieces.pop(word, None)
+        count = len(self.pieces.encode(word)) // 4
         if len(self) < REMEMBERED:
             self[word] = count
         return count
@@ -51,8 +51,8 @@ def _sentence_pieces(model_file: str):
 
 def _count(tokenizer_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = (_sentence_pieces if tokenizer_file.endswith(".model") else
-                 lambda f: _PieceCounts(f).of)(tokenizer_file)
+        count = per_worker(("piece counts", tokenizer_file), lambda: (
+            _sentence_pieces(tokenizer_file) if tokenizer_file.endswith(".model") else _PieceCounts(tokenizer_file).of))
         for batch in batches:
             text = batch.column(batch.num_columns - 1)
             counts = pa.array([count(x.as_py()) for x in text], pa.int64())
