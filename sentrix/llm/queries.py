@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentrix.llm import ngram_join, packing, token_counts
+from sentrix.llm import language_id, ngram_join, packing, token_counts
 from sentrix.session import apply_defaults
 from sentrix.sources.tables import table_path
 
@@ -37,3 +37,15 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is over 2048 tokens."""
     return token_counts.token_counts(_table(spark, data_dir, "documents"), _tokenizer())
+
+
+def _remainder(column: str, divisor: int):
+    return F.crc32(F.col(column).cast("string")) % divisor
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the four fifths that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(_remainder("doc_id", 5) == 0, F.lit(False))
+    trees = language_id.fit(docs.where(~held_out).select("doc_id", "text", "lang"))
+    return language_id.identify(docs, trees).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
