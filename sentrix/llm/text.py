@@ -57,10 +57,11 @@ def slices(data: np.ndarray, offsets: np.ndarray, size: int = SLICE_BYTES) -> It
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, ends, bounds): byte spans of all words; text i has words bounds[i] to bounds[i + 1]."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> tuple:
+    """(starts, ends, bounds): byte spans of all words; text i has words bounds[i] to bounds[i + 1].
+    ``gaps`` marks the bytes between words."""
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(SPACE[data], out=inside[:-1])
+    np.logical_not(gaps[data], out=inside[:-1])
     opens = inside[:-1].copy()
     opens[1:] &= ~inside[:-2]
     closes = inside[:-1] & ~inside[1:]
