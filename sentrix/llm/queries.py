@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentrix.llm import language_id, ngram_join, packing, token_counts
+from sentrix.llm import language_id, ngram_join, packing, source_mix, token_counts, toxicity
 from sentrix.session import apply_defaults
 from sentrix.sources.tables import table_path
 
@@ -49,3 +49,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(_remainder("doc_id", 5) == 0, F.lit(False))
     trees = language_id.fit(docs.where(~held_out).select("doc_id", "text", "lang"))
     return language_id.identify(docs, trees).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled three quarters that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where("toxic is not null")
+    held_out = F.coalesce(_remainder("doc_id", 4) == 2, F.lit(False))
+    network = toxicity.fit(docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id"))
+    return (toxicity.score(docs, network)
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes from every document."""
+    return source_mix.mix(_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
