@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentrix.llm import language_id, ngram_join, packing, source_mix, token_counts, toxicity
+from sentrix.llm import (html_text, language_id, ngram_join, packing, source_mix, token_counts, toxicity,
+                         vector_search)
 from sentrix.session import apply_defaults
 from sentrix.sources.tables import table_path
 
@@ -64,3 +65,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes from every document."""
     return source_mix.mix(_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by exact integer inner product."""
+    return vector_search.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract(_table(spark, data_dir, "pages"))
