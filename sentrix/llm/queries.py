@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentrix.llm import (html_text, language_id, ngram_join, packing, source_mix, token_counts, toxicity,
-                         vector_search)
+from sentrix.llm import (fingerprints, html_text, language_id, ngram_join, packing, source_mix, token_counts, toxicity,
+                         vector_search, warc)
+from sentrix.llm.storage import scratch_path
 from sentrix.session import apply_defaults
 from sentrix.sources.tables import table_path
 
@@ -75,3 +76,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract(_table(spark, data_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back: payload size, digest and deduplication."""
+    path = warc.new_folder(scratch_path(spark, "warc"))
+    warc.write(_table(spark, data_dir, "pages"), path)
+    number = lambda c: F.when(F.length(c) > 0, F.col(c)).cast("long")
+    return warc.read(spark, path).select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest",
+                                         "record_type", number("refers_to").alias("refers_to"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash-tree fingerprints of every document and of an edited copy, with their likeness."""
+    return fingerprints.compare_with_edits(_table(spark, data_dir, "documents"))
