@@ -21,7 +21,7 @@ from sentrix.llm.pieces import Pieces
 from sentrix.llm.workers import per_worker
 
 #: A shard is closed at so many tokens or documents.
-SHARD_TOKENS, SHARD_DOCS = 3_000_000, 4_000
+SHARD_TOKENS, SHARD_DOCS = 1_500_000, 4_000
 #: A seed is looked up by so many of its highest-weighted terms.
 QUERY_TERMS = 16
 K1, B = 1.2, 0.75

@@ -12,7 +12,7 @@ import os
 import numpy as np
 
 #: Words whose pieces a task remembers; beyond, new words are encoded each time.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 #: Where the tokenizer file cuts a word before merging.
 _CUTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"

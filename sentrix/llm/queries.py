@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from sentrix.llm import (fingerprints, html_text, language_id, ngram_join, packing, source_mix, token_counts, toxicity,
                          vector_search, warc)
-from sentrix.llm.storage import scratch_path
-from sentrix.session import apply_defaults
+from sentrix.llm.storage import prepare, scratch_path
 from sentrix.sources.tables import table_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    apply_defaults(spark)
+    prepare(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
