@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: Lines summed on each side of a line, and the share of the highest sum that counts as text.
 REACH, SURGE = 1, 0.2
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|</?[a-zA-Z!?][^<>]*\Z|[^<]+|<", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 #: Elements whose content is never text.
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
