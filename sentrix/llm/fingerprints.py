@@ -22,7 +22,9 @@ _STEPS = 32
 
 def leaves(text: Column) -> Column:
     """Leaf codes of each paragraph: 24-bit hashes of its pieces."""
-    cut = lambda p, n: F.regexp_extract_all(p, F.lit("(?s).{1,%d}" % n), F.lit(0))
+    def cut(paragraph, size):
+        return F.regexp_extract_all(paragraph, F.lit("(?s).{1,%d}" % size), F.lit(0))
+
     return F.transform(F.split(text, "\n"), lambda p: F.transform(
         F.when(F.char_length(p) <= SHORT, cut(p, SHORT_PIECE)).otherwise(cut(p, PIECE)),
         lambda piece: F.xxhash64(piece).bitwiseAND(0xFFFFFF)))

@@ -81,9 +81,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to WARC archives and read back: payload size, digest and deduplication."""
     path = warc.new_folder(scratch_path(spark, "warc"))
     warc.write(_table(spark, data_dir, "pages"), path)
-    number = lambda c: F.when(F.length(c) > 0, F.col(c)).cast("long")
-    return warc.read(spark, path).select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest",
-                                         "record_type", number("refers_to").alias("refers_to"))
+    page_id, refers_to = (F.when(F.length(c) > 0, F.col(c)).cast("long") for c in ("record_id", "refers_to"))
+    return warc.read(spark, path).select(page_id.alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                                         refers_to.alias("refers_to"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

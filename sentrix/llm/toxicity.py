@@ -94,7 +94,10 @@ class Network:
     @classmethod
     def fresh(cls, seed: int = 5) -> "Network":
         rng = np.random.Generator(np.random.PCG64(seed))
-        normal = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[-2])).astype(np.float32)
+
+        def normal(*shape):
+            return (rng.standard_normal(shape) / np.sqrt(shape[-2])).astype(np.float32)
+
         return cls({"word": np.zeros((WORDS, WORD_SIZE), np.float32), "char": np.float32(0.1) * rng.standard_normal((TRIGRAMS, CHAR_SIZE), np.float32),
                     "input": normal(WORD_SIZE + CHAR_SIZE, 6 * HIDDEN), "bias": np.zeros(6 * HIDDEN, np.float32),
                     "state": normal(2, HIDDEN, 3 * HIDDEN), "attention": normal(2 * HIDDEN, 1)[:, 0],
