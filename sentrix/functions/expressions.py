@@ -49,10 +49,11 @@ def json_number(c, key: str) -> Column:
     """Number stored under ``key`` of a JSON object held as text.
 
     Null when the text is null or not JSON, the key is missing, or the value
-    does not read as a number.
+    does not read as a finite number.
     """
     parsed = F.from_json(col(c), "map<string,string>")
-    return F.try_element_at(parsed, F.lit(key)).try_cast("double")
+    number = F.try_element_at(parsed, F.lit(key)).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def deterministic_id(*parts) -> Column:

@@ -133,8 +133,7 @@ class Member:
 
 
 def resolve_members(membership: DataFrame, metadata: DataFrame, set_id: str) -> list:
-    rows = (feature_set_members(membership, metadata, set_id)
-            .limit(MAX_SET_COLUMNS + 1).collect())
+    rows = feature_set_members(membership, metadata, set_id).collect()
     if not rows:
         raise ValueError(f"feature set {set_id} has no members")
     return sorted((Member(r["feature_id"], r["feature"], r["source"], r["status"], r["ds_type"])
@@ -227,7 +226,9 @@ def apply_label_codes(df: DataFrame, encoders: dict, trim: bool = True, strict:
     for c, values in encoders.items():
         mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
         v = F.trim(F.col(c)) if trim else F.col(c)
-        coded = F.try_element_at(mapping, v) if not strict else F.element_at(mapping, v)
+        coded = F.try_element_at(mapping, v)
+        if strict:
+            coded = F.coalesce(coded, F.raise_error(F.concat(F.lit(f"value of {c} not seen before: "), v)).cast("int"))
         out = out.withColumn(c, F.when(v.isNull(), F.lit(None).cast("int")).otherwise(coded))
     return out
 
@@ -264,9 +265,11 @@ def one_hot(df: DataFrame, encoders: dict, drop_source: bool = True) -> DataFram
 
 
 def infer_feature_types(df: DataFrame, exclude: list) -> DataFrame:
-    """'numeric' when every non-null value of a column parses as a number, else 'categorical'."""
+    """'numeric' when every non-null value of a column parses as a number, else
+    'categorical'.  Type suffixes of literals, as in ``7F`` or ``1D``, are not numbers."""
     columns = [c for c in df.columns if c not in exclude]
-    aggs = [F.count_if(F.col(c).isNotNull() & F.col(c).cast("string").try_cast("double").isNull())
+    aggs = [F.count_if(F.col(c).isNotNull() & (F.col(c).cast("string").try_cast("double").isNull()
+                                               | F.col(c).cast("string").rlike(r"[0-9.][dDfF]\s*$")))
             .alias(c) for c in columns]
     counts = df.agg(*aggs)
     stacked = counts.select(F.explode(F.array(*[

@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentrix.session import checkpoint_dir
+from sentrix.sources.sinks import materialize
+
 
 def cumulative_before(df: DataFrame, group_cols: list, order_cols, value_cols: list,
                       prefix: str = "before_", ranges: int | None = None,
@@ -27,8 +30,10 @@ def cumulative_before(df: DataFrame, group_cols: list, order_cols, value_cols: l
     order_cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
-    ranged = (df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order)
-              .withColumn("_range", F.spark_partition_id()))
+    # Range borders are sampled anew each time the plan runs, so the rows are
+    # stored once with their range; sums and offsets then agree on it.
+    ranged = materialize(df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order)
+                         .withColumn("_range", F.spark_partition_id()), f"{checkpoint_dir(spark)}/running-sums")
     keys = [*group_cols, "_range"]
     w_local = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     w_total = Window.partitionBy(*keys)

@@ -62,13 +62,12 @@ def training_set(spark: SparkSession, data_dir: str, rate: float = RATE, horizon
     chosen = D.balance_classes(labels, rate, seed, spec.id_column, spec.label)
     history = D.sampled_history(snaps.select(*KEYS, *spec.features, spec.label), chosen, spec.id_column)
     shifted = D.forward_label(history, horizon, spec.id_column, "fc_agg_summary_date", spec.label, "target_yn")
-    # Each account's latest snapshot is the one to score: its future label
-    # is unknown.  It is held out first; the rest must be complete, target
-    # included, to train on.  (Dropping incomplete rows first would hold out
-    # the latest *labelled* row instead, which takes the last months before
-    # a bust-out, where its signal is, away from training.)
-    held = D.holdout_latest(shifted, spec.id_column, "fc_agg_summary_date")
-    scoring = held.where(F.col("is_holdout")).na.drop(how="any", subset=spec.features)
+    # Rows that lack a feature or their current label are dropped; a future
+    # label may be unknown.  Each account's latest remaining snapshot is the
+    # one to score, and the rest need their future label to train on.
+    complete = shifted.na.drop(how="any", subset=[*spec.features, spec.label])
+    held = D.holdout_latest(complete, spec.id_column, "fc_agg_summary_date")
+    scoring = held.where(F.col("is_holdout"))
     training = FE.clean_rows(held.where(~F.col("is_holdout")), dedupe=True)
     flagged = sinks.materialize(training.unionByName(scoring.dropDuplicates()),
                                 job.out("staging", "bustout_prepared"))
@@ -106,7 +105,8 @@ def train(spark: SparkSession, data_dir: str, model_version: str = MODEL_VERSION
     holdout rows with their probability of a future bust-out."""
     job = Job(spark, data_dir)
     rows, encoders, inputs = training_set(spark, data_dir)
-    rows = sinks.materialize(rows, job.out("training_sets", model_version))
+    # Each training is a version of its own; readers take the newest.
+    rows = spark.read.parquet(sinks.write_version(rows, job.out("training_sets", model_version)))
     train_rows = rows.where(F.col("split") == "train")
     model = M.train_random_forest(train_rows, inputs, "target", FOREST)
     save_model(job, model, MODEL_ID, model_version, SET_ID, SET_VERSION,
@@ -155,7 +155,7 @@ def evaluate(spark: SparkSession, data_dir: str, model_version: str = MODEL_VERS
     split; appended to the evaluation table and filled into the lineage."""
     job = Job(spark, data_dir)
     model, _ = registered_model(spark, data_dir, model_version)
-    rows = spark.read.parquet(job.out("training_sets", model_version)).where(F.col("split") == "test")
+    rows = sinks.read_current(spark, job.out("training_sets", model_version)).where(F.col("split") == "test")
     scored = M.positive_probability(model, rows, [*KEYS, "target"]).select(
         F.lit(model_version).alias("model_version"), F.col("probability").alias("p"), F.col("target").alias("label"))
     report = sinks.materialize(E.classification_report(scored, ["model_version"]),
@@ -180,7 +180,7 @@ def explain_high_risk(spark: SparkSession, data_dir: str, as_of: str = AS_OF, mo
     rows = encode_for_scoring(job.snapshots(as_of), spec_of(job), extras["encoders"], inputs)
     scored = model.transform(rows).select(*KEYS, *inputs, vector_to_array("probability")[1].alias("probability"))
     risky = scored.where(F.col("probability") >= threshold)
-    train_rows = spark.read.parquet(job.out("training_sets", model_version)).where(F.col("split") == "train")
+    train_rows = sinks.read_current(spark, job.out("training_sets", model_version)).where(F.col("split") == "train")
     forest = collect_forest(M.spark_forest_table(spark, registered(job, model_version)["model_path"], inputs))
     explainer = tree_shapley(background(train_rows), forest, inputs)
     values = sinks.materialize(explainer.explain(risky, ["acct_no", "probability"]),

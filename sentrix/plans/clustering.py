@@ -31,9 +31,9 @@ SET_ID, SET_VERSION = 101, 1
 AS_OF = "2020-12-31"
 SCORE_DATE = "2021-01-02"
 MODEL_ID = "peer_group_kmeans"
-MODEL_VERSION = "pg_kmeans_v2"
+MODEL_VERSION = "pg_kmeans_v3"
 K, MAX_ITER, N_INIT, SEED = 8, 300, 10, 7
-ASSIGNMENT_KEY = ["model_version", "object_type", "object_id", "score_date"]
+ASSIGNMENT_KEY = ["model_version", "object_type", "object_id", "as_of_date", "score_date"]
 
 
 def spec_of(job: Job, set_id=SET_ID, set_version=SET_VERSION) -> FeatureSpec:

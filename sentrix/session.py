@@ -26,7 +26,7 @@ LAKE_CONF = "spark.sentrix.lake.dir"
 
 #: Layout of the output tables; a new layout writes to a new folder, so
 #: tables of an older layout are never appended to with another schema.
-LAKE_LAYOUT = "layout-6"
+LAKE_LAYOUT = "layout-7"
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
@@ -91,7 +91,9 @@ class Lake:
             # warehouse folder, which a cluster points at shared storage.
             base = f"{cp.rstrip('/')}/sentrix-lake" if cp else \
                 f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/sentrix-lake"
-        tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+        # A path with a scheme (hdfs://, s3a://) is complete as it is.
+        full = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+        tag = hashlib.sha1(full.encode()).hexdigest()[:12]
         return cls(f"{base.rstrip('/')}/{LAKE_LAYOUT}/{tag}")
 
     def path(self, *parts: str) -> str:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from sentrix.sources.sinks import read_current
 from sentrix.operators import evaluation as E
 from sentrix.operators import models as M
 from sentrix.operators.explain import tree_shapley
@@ -31,7 +32,8 @@ def test_training_set_rules(spark, sf_mid):
     latest = pool.groupby("acct_no").fc_agg_summary_date.max()
     joined = score.set_index("acct_no").join(latest, rsuffix="_pool", how="inner")
     assert (joined.fc_agg_summary_date > joined.fc_agg_summary_date_pool).all()
-    snaps = Job(spark, sf_mid).snapshots().toPandas()
+    spec = B.spec_of(Job(spark, sf_mid))
+    snaps = Job(spark, sf_mid).snapshots().toPandas().dropna(subset=[*spec.features, spec.label])
     newest = snaps.groupby("acct_no").fc_agg_summary_date.max()
     assert (score.set_index("acct_no").fc_agg_summary_date == newest.reindex(score.acct_no)).all()
     assert pool.target.isin([0, 1]).all()
@@ -46,7 +48,7 @@ def test_forest_training_scoring_and_registry(spark, sf_mid):
     assert held.probability.between(0, 1).all()
     job = Job(spark, sf_mid)
     model, extras = load_model(job, B.MODEL_VERSION, PipelineModel)
-    test = spark.read.parquet(job.out("training_sets", B.MODEL_VERSION)).where(F.col("split") == "test")
+    test = read_current(spark, job.out("training_sets", B.MODEL_VERSION)).where(F.col("split") == "test")
     scored = M.positive_probability(model, test, ["target"]).select(F.col("probability").alias("p"),
                                                                     F.col("target").alias("label"))
     if scored.where(F.col("label") == 1).count() >= 30:
@@ -67,7 +69,7 @@ def test_spark_forest_nodes_reproduce_probability(spark, sf_mid):
     model, extras = B.registered_model(spark, sf_mid)
     inputs = extras["inputs"]
     forest = collect_forest(M.spark_forest_table(spark, registered(job, B.MODEL_VERSION)["model_path"], inputs))
-    rows = spark.read.parquet(job.out("training_sets", B.MODEL_VERSION)).limit(200)
+    rows = read_current(spark, job.out("training_sets", B.MODEL_VERSION)).limit(200)
     from sentrix.operators.forests import forest_probability
     got = model.transform(rows).select(
         M.vector_to_array("probability")[1].alias("p"), forest_probability(forest).alias("q")).toPandas()
@@ -78,7 +80,7 @@ def test_high_risk_explanations_add_up(spark, sf_mid):
     values = B.explain_high_risk(spark, sf_mid, threshold=0.3)
     job = Job(spark, sf_mid)
     model, extras = B.registered_model(spark, sf_mid)
-    train_rows = spark.read.parquet(job.out("training_sets", B.MODEL_VERSION)).where(F.col("split") == "train")
+    train_rows = read_current(spark, job.out("training_sets", B.MODEL_VERSION)).where(F.col("split") == "train")
     bg = M.positive_probability(model, B.background(train_rows), ["acct_no"]).agg(F.avg("probability")).first()[0]
     sums = values.groupBy("acct_no").agg(F.sum("shap_value").alias("s"), F.count("*").alias("n"))
     rows = B.encode_for_scoring(job.snapshots(B.AS_OF), B.spec_of(job), extras["encoders"], extras["inputs"])
@@ -112,7 +114,7 @@ def test_explainer_on_spark_forest_matches_law(spark, sf_small):
     model, extras = B.registered_model(spark, sf_small)
     inputs = extras["inputs"]
     forest = collect_forest(M.spark_forest_table(spark, registered(job, B.MODEL_VERSION)["model_path"], inputs))
-    rows = spark.read.parquet(job.out("training_sets", B.MODEL_VERSION))
+    rows = read_current(spark, job.out("training_sets", B.MODEL_VERSION))
     bg = rows.limit(7)
     explainer = tree_shapley(bg, forest, inputs)
     values = explainer.explain(rows.limit(20), B.KEYS).groupBy(*B.KEYS).agg(F.sum("shap_value").alias("s"))
