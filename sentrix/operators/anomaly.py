@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from sentrix.operators.frames import small_frame, unpivot
 from sentrix.operators.ordered import cumulative_before
+from sentrix.session import checkpoint_dir
+from sentrix.sources.sinks import materialize
 
 #: Upper bound on peer groups whose statistics are broadcast.
 MAX_GROUPS = 100_000
@@ -182,6 +184,8 @@ def rank_anomaly_scores(distances: DataFrame, id_col: str, group_col: str) -> Da
     """accumulated_score = 100 x mean distance; anomaly_score is its min-max
     scaling over all entities (null when every entity scores the same)."""
     acc = distances.groupBy(id_col, group_col).agg((F.avg("distance") * 100.0).alias("accumulated_score"))
+    # Stored once: the range and the result both need it.
+    acc = materialize(acc, f"{checkpoint_dir(distances.sparkSession)}/accumulated-scores")
     rng = acc.agg(F.min("accumulated_score").alias("lo"), F.max("accumulated_score").alias("hi")).first()
     lo, hi = rng["lo"], rng["hi"]
     scaled = (F.lit(None).cast("double") if lo is None or hi == lo

@@ -33,6 +33,11 @@ def labelled_scores(job: Job, version: str | None = VERSION, keep_unlabelled: bo
     return out if keep_unlabelled else out.where(F.col("label").isNotNull())
 
 
+def every_version(job: Job, measures: DataFrame) -> DataFrame:
+    """One row per scored model version; without labelled rows its measures are null."""
+    return job.table("model_scores").select("model_version").distinct().join(measures, "model_version", "left")
+
+
 def bustout_evaluation_job(spark: SparkSession, data_dir: str, version: str = VERSION) -> DataFrame:
     """Threshold sweep with class metrics, AUC and Gini; appended to the
     evaluation table, exported as metrics JSON and recorded in lineage."""
@@ -54,7 +59,8 @@ def roc_curve_job(spark: SparkSession, data_dir: str, version: str = VERSION) ->
 
 
 def auc_gini_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.auc_gini(labelled_scores(Job(spark, data_dir), None), ["model_version"])
+    job = Job(spark, data_dir)
+    return every_version(job, E.auc_gini(labelled_scores(job, None), ["model_version"])).fillna(0, ["n_pos", "n_neg"])
 
 
 def binned_roc_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +68,7 @@ def binned_roc_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
     points, summary = E.binned_roc(labelled_scores(job, None), ["model_version"], 100)
     sinks.replace_partitions(points, job.out("roc_points"), ["model_version"])
-    return summary
+    return every_version(job, summary)
 
 
 def confusion_matrix_job(spark: SparkSession, data_dir: str, version: str = VERSION) -> DataFrame:
