@@ -8,6 +8,8 @@ class balance, history, forward label, holdout, split).
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from sentrix.operators import datasets as D
 from sentrix.operators import features as FE
 from sentrix.plans.context import Job
 from sentrix.sources import sinks
-from sentrix.sources.tables import SNAPSHOT_NUMERIC
+from sentrix.sources.tables import SNAPSHOT_NUMERIC, table_path, with_instants
 
 AS_OF = "2020-12-31"
 SEED = 42
@@ -79,7 +81,13 @@ def standardize_features_job(spark: SparkSession, data_dir: str, as_of: str = AS
 
 def trailing_txn_features_job(spark: SparkSession, data_dir: str, year: int = 2020, days: int = 30) -> DataFrame:
     job = Job(spark, data_dir)
-    return FE.trailing_features(job.table("party"), job.table("party_txn"), FE.month_ends(year), days)
+    dates = FE.month_ends(year)
+    stored = spark.read.parquet(table_path(data_dir, "party_txn"))
+    # The windows' span is compared with the column as it is stored, so that the scan skips other files and row groups.
+    kind = stored.schema["txn_ts"].dataType
+    first, end = (F.lit(f"{d} 00:00:00").cast(kind) for d in (dates[0] - timedelta(days - 1), dates[-1] + timedelta(1)))
+    txns = with_instants(stored.where((F.col("txn_ts") >= first) & (F.col("txn_ts") < end)))
+    return FE.trailing_features(job.table("party"), txns, dates, days)
 
 
 def feature_set_members_job(spark: SparkSession, data_dir: str, set_id: str = "aml_superv_01") -> DataFrame:
