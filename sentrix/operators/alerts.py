@@ -81,21 +81,24 @@ def alert_candidates(scores: DataFrame, model_version: str, as_of: str, threshol
 
 
 def alert_id(run: AlertRun, entity_col: str = "acct_no"):
+    """Id of the run's alert for an entity; alerts of a fixed priority are events of their own."""
+    variant = [] if run.fixed_priority is None else [F.lit(run.fixed_priority)]
     return deterministic_id(F.lit(run.model_version), F.lit(run.crime_type), entity_text(entity_col),
-                            F.lit(run.as_of))
+                            F.lit(run.as_of), *variant)
+
+
+def open_decisions(cands: DataFrame, run: AlertRun, score_col: str, entity_col: str = "acct_no") -> DataFrame:
+    """The decision to open an alert for every candidate, without suppression."""
+    prio = F.lit(run.fixed_priority) if run.fixed_priority is not None else priority_band(score_col)
+    return cands.select(entity_col, score_col, F.lit("open").alias("status"), prio.alias("priority"),
+                        alert_id(run, entity_col).alias("alert_id"))
 
 
 def open_alerts(cands: DataFrame, run: AlertRun, score_col: str, entity_col: str = "acct_no") -> DataFrame:
     """One ``open`` alert per candidate."""
-    prio = F.lit(run.fixed_priority) if run.fixed_priority is not None else priority_band(score_col)
-    return cands.select(
-        alert_id(run, entity_col).alias("alert_id"),
-        entity_text(entity_col).alias("object_id"),
-        F.lit("open").alias("status"), F.lit(run.crime_type).alias("crime_type"),
-        F.lit(run.model_version).alias("model_version"), F.lit(run.object_type).alias("object_type"),
-        run.as_of_date.alias("as_of_date"), run.now_ts.alias("opened_at"),
-        F.col(score_col).cast("double").alias("score"), F.lit(float(run.threshold)).alias("decision_threshold"),
-        prio.alias("priority"))
+    return decision_alerts(open_decisions(cands, run, score_col, entity_col), run, score_col, entity_col).select(
+        "alert_id", "object_id", "status", "crime_type", "model_version", "object_type", "as_of_date", "opened_at",
+        "score", "decision_threshold", "priority")
 
 
 def _history(df: DataFrame, run: AlertRun) -> DataFrame:
@@ -153,14 +156,18 @@ def snapshot_similarity(closed: DataFrame, snapshots: DataFrame, features: list,
     alert's as-of date and at ``as_of``: 1 / (1 + Euclidean distance) over
     the unscaled features; null when either snapshot is missing or has a null.
 
-    ``snapshots`` must hold one row per (acct_no, date).
+    Rows of ``snapshots`` with equal account and date are copies.  Only the
+    snapshots that alerts ask for are kept before copies are removed.
     """
     pairs = closed.select("alert_id", ledger_key("object_id").try_cast("bigint").alias("acct_no"),
                           F.col("as_of_date").alias("_old_date"))
-    old = snapshots.select(F.col("acct_no"), F.col("fc_agg_summary_date").alias("_old_date"),
-                           *[F.col(f).alias(f"old_{f}") for f in features])
+    old = (snapshots.select("acct_no", F.col("fc_agg_summary_date").alias("_old_date"),
+                            *[F.col(f).alias(f"old_{f}") for f in features])
+           .join(pairs.select("acct_no", "_old_date").distinct(), ["acct_no", "_old_date"], "left_semi")
+           .dropDuplicates(["acct_no", "_old_date"]))
     new = (snapshots.where(F.col("fc_agg_summary_date") == F.to_date(F.lit(as_of)))
-           .select("acct_no", *[F.col(f).alias(f"new_{f}") for f in features]))
+           .select("acct_no", *[F.col(f).alias(f"new_{f}") for f in features])
+           .join(pairs.select("acct_no").distinct(), "acct_no", "left_semi").dropDuplicates(["acct_no"]))
     joined = pairs.join(old, ["acct_no", "_old_date"], "left").join(new, "acct_no", "left")
     return joined.select("alert_id", "acct_no",
                          euclidean_similarity([f"old_{f}" for f in features], [f"new_{f}" for f in features])
@@ -176,14 +183,13 @@ def closed_matches(cands: DataFrame, alerts: DataFrame, snapshots: DataFrame, ru
     qualifies when at least ``recency_days`` (or, with ``recency_rule =
     'within'``, at most).  Similarity must reach the threshold.
     """
-    closed = (_history(alerts, run).where(F.col("status") == "closed")
-              .join(_own_ids(cands, run, entity_col), "alert_id", "left_anti")
-              .join(_candidate_keys(cands, entity_col), "_key", "left_semi"))
     age = F.datediff(F.to_date(run.now_ts), F.to_date("opened_at"))
     age_ok = age >= run.recency_days if run.recency_rule == "at_least" else age <= run.recency_days
+    closed = (_history(alerts, run).where((F.col("status") == "closed") & age_ok)
+              .join(_own_ids(cands, run, entity_col), "alert_id", "left_anti")
+              .join(_candidate_keys(cands, entity_col), "_key", "left_semi"))
     sims = snapshot_similarity(closed, snapshots, list(run.similarity_features), run.as_of)
     qualifying = (closed.select("alert_id", "_key", "opened_at", age.cast("int").alias("age"))
-                  .where(age_ok)
                   .join(sims.select("alert_id", "similarity"), "alert_id")
                   .where(F.col("similarity") >= run.similarity_threshold))
     latest = F.min(F.struct((-F.unix_micros(F.col("opened_at").cast("timestamp"))).alias("k"), "alert_id", "age", "similarity"))

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from sentrix.functions.expressions import segment_key
 from sentrix.operators.frames import collect_small, small_frame, unpivot
+from sentrix.session import checkpoint_dir
+from sentrix.sources.sinks import materialize
 
 MAX_GROUPS = 100_000
 
@@ -144,11 +146,8 @@ def centroids_frame(spark, fit: KMeansFit, features: list) -> DataFrame:
 # Silhouette
 
 
-#: Up to this many distinct points, the reference set is broadcast (a few
-#: MB); beyond it, distance sums are computed block against block.
-SILHOUETTE_BROADCAST_POINTS = 200_000
-#: Rows per block of the block-against-block path.
-SILHOUETTE_BLOCK_ROWS = 20_000
+#: Distinct points in a block.
+SILHOUETTE_BLOCK_ROWS = 8_000
 
 
 def _reduced_points(points: DataFrame, features: list, group_col: str, cell: float) -> DataFrame:
@@ -177,8 +176,7 @@ def _silhouette_from_sums(sums: DataFrame, reduced: DataFrame) -> DataFrame:
             .select("silhouette", F.lit(n_groups).cast("bigint").alias("n_groups")))
 
 
-def silhouette(points: DataFrame, features: list, group_col: str, cell: float = 0.0,
-               broadcast_points: int = SILHOUETTE_BROADCAST_POINTS) -> DataFrame:
+def silhouette(points: DataFrame, features: list, group_col: str, cell: float = 0.0) -> DataFrame:
     """Mean silhouette over Euclidean distance, and the number of groups.
 
     For each point, a = mean distance to the other members of its group and
@@ -188,74 +186,43 @@ def silhouette(points: DataFrame, features: list, group_col: str, cell: float =
     Mean distances need every pair of points, so the work is quadratic;
     rows are never paired in a join.  Points are first reduced to distinct
     coordinates per group with multiplicities (``cell`` > 0 snaps them to a
-    grid of that width first, trading exactness for size).  A reduced set of
-    at most ``broadcast_points`` is broadcast and each task sums distances
-    from its points to it with NumPy.  A larger one is split into blocks;
-    every (query block, reference block) pair meets in one co-grouped task,
-    which sums the distances with NumPy, and the sums are added up per
-    point.  With ``cell`` = 0 both paths are exact.
+    grid of that width first, trading exactness for size) and split into
+    blocks.  Every (query block, reference block) pair meets in one co-grouped
+    task, which sums the distances with NumPy, and the sums are added up per
+    point.
     """
     import numpy as np
     import pandas as pd
 
-    spark = points.sparkSession
-    d = len(features)
-    xs = [f"x{i}" for i in range(d)]
-    reduced = _reduced_points(points, features, group_col, cell)
-    reduced = reduced.withColumn("pid", F.xxhash64("g", *xs))
-    n_reduced = reduced.count()
-    group_ids = sorted(r["g"] for r in collect_small(reduced.select("g").distinct(), MAX_GROUPS, "groups"))
-    gidx = {g: i for i, g in enumerate(group_ids)}
+    xs = [f"x{i}" for i in range(len(features))]
+    reduced = materialize(_reduced_points(points, features, group_col, cell).withColumn("pid", F.xxhash64("g", *xs)),
+                          f"{checkpoint_dir(points.sparkSession)}/silhouette-points")
     g_type = reduced.schema["g"].dataType.simpleString()
     sum_schema = f"pid bigint, g {g_type}, w double, other {g_type}, s double"
-
-    def sums_against(qx, ref_x, ref_w, ref_g):
-        """(len(qx), groups) summed weighted distances, in chunks."""
-        out = np.zeros((len(qx), len(group_ids)))
-        for start in range(0, len(qx), 512):
-            dist = np.sqrt(((qx[start:start + 512, None, :] - ref_x[None, :, :]) ** 2).sum(axis=2))
-            for gi in range(len(group_ids)):
-                m = ref_g == gi
-                if m.any():
-                    out[start:start + 512, gi] = (dist[:, m] * ref_w[m]).sum(axis=1)
-        return out
-
-    def rows_out(q: pd.DataFrame, sums: np.ndarray) -> pd.DataFrame:
-        n_g = len(group_ids)
-        return pd.DataFrame({"pid": np.repeat(q["pid"].to_numpy(), n_g), "g": np.repeat(q["g"].to_numpy(), n_g),
-                             "w": np.repeat(q["w"].to_numpy(dtype=float), n_g),
-                             "other": np.tile(np.array(group_ids, dtype=object), len(q)),
-                             "s": sums.reshape(-1)})
-
-    if n_reduced <= broadcast_points:
-        ref = collect_small(reduced, broadcast_points, "distinct points for silhouette")
-        bc = spark.sparkContext.broadcast((
-            np.array([[r[x] for x in xs] for r in ref], dtype=float).reshape(-1, d),
-            np.array([r["w"] for r in ref], dtype=float), np.array([gidx[r["g"]] for r in ref], dtype=int)))
-
-        def per_batch(batches):
-            rx, rw, rg = bc.value
-            for q in batches:
-                if len(q):
-                    yield rows_out(q, sums_against(q[xs].to_numpy(dtype=float), rx, rw, rg))
-
-        sums = reduced.mapInPandas(per_batch, sum_schema)
-    else:
-        blocks = max(1, -(-n_reduced // SILHOUETTE_BLOCK_ROWS))
-        part = F.pmod(F.col("pid"), F.lit(blocks))
-        queries = reduced.select("*", part.alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("rb"))
-        refs = reduced.select("*", part.alias("rb"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("qb"))
-
-        def per_pair(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-            if q.empty or r.empty:
-                return pd.DataFrame({c: [] for c in ("pid", "g", "w", "other", "s")})
-            rg = r["g"].map(gidx).to_numpy(dtype=int)
-            return rows_out(q, sums_against(q[xs].to_numpy(dtype=float), r[xs].to_numpy(dtype=float),
-                                            r["w"].to_numpy(dtype=float), rg))
-
-        partial = queries.groupBy("qb", "rb").cogroup(refs.groupBy("qb", "rb")).applyInPandas(per_pair, sum_schema)
-        sums = partial.groupBy("pid", "g", "w", "other").agg(F.sum("s").alias("s"))
-    return _silhouette_from_sums(sums, reduced)
+    blocks = max(1, -(-reduced.count() // SILHOUETTE_BLOCK_ROWS))
+    part = F.pmod(F.col("pid"), F.lit(blocks))
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    queries = reduced.select("*", part.alias("qb"), every.alias("rb"))
+    refs = reduced.select("*", part.alias("rb"), every.alias("qb"))
+    refs = refs.toDF(*refs.columns)  # columns of its own, apart from the queries'
+
+    def per_pair(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or r.empty:
+            return pd.DataFrame({c: [] for c in ("pid", "g", "w", "other", "s")})
+        groups, member = np.unique(r["g"].to_numpy(), return_inverse=True)
+        weights = np.zeros((len(r), len(groups)))
+        weights[np.arange(len(r)), member] = r["w"]
+        sums = []
+        for start in range(0, len(q), 512):
+            squares = sum((q[x].to_numpy(float)[start:start + 512, None] - r[x].to_numpy(float)[None, :]) ** 2 for x in xs)
+            sums.append(np.sqrt(squares) @ weights)
+        n = len(groups)
+        return pd.DataFrame({"pid": np.repeat(q["pid"].to_numpy(), n), "g": np.repeat(q["g"].to_numpy(), n),
+                             "w": np.repeat(q["w"].to_numpy(float), n), "other": np.tile(groups, len(q)),
+                             "s": np.concatenate(sums).reshape(-1)})
+
+    partial = queries.groupBy("qb", "rb").cogroup(refs.groupBy("qb", "rb")).applyInPandas(per_pair, sum_schema)
+    return _silhouette_from_sums(partial.groupBy("pid", "g", "w", "other").agg(F.sum("s").alias("s")), reduced)
 
 
 # --------------------------------------------------------------------------

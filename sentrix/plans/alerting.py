@@ -2,9 +2,12 @@
 
 Bust-out candidates come from the upstream scorer's JSON output; anomaly
 candidates from the peer anomaly scores.  Both go through the same
-suppression cascade.  The job writes new alerts and suppression audit rows
-to the output ledgers, skipping ids already there, so reruns add nothing.
-The decisions are checkpointed once so both appends see the same rows.
+suppression cascade.  The job writes new alerts to the alert ledger and audit
+rows to the suppression table, skipping ids already there, so reruns add
+nothing.  The decisions are stored once so both appends see the same rows.
+
+The ledger continues the input's alert history: later runs suppress against
+alerts that earlier runs raised and against what analysts decided on them.
 """
 
 from __future__ import annotations
@@ -26,6 +29,25 @@ ANOMALY = L.AlertRun(model_version="pg_kmeans_v2", crime_type="aml", as_of=AS_OF
                      threshold=0.5, model_id="peer_group_anomaly")
 
 
+#: Table of all alerts that jobs raised and all that analysts decided on.
+LEDGER = "alerts"
+
+
+def alert_ledger(job: Job, before: str | None = None, ledger: str = LEDGER) -> DataFrame:
+    """The input's alert history continued by the ledger, whose rows stand in
+    for history rows with the same id.  With ``before``, alerts raised at or
+    after that time are left out, so runs of one time don't suppress each other."""
+    history = job.table("alert_history")
+    own = sinks.read_current(job.spark, job.out(ledger), history.schema)
+    if own is None:
+        return history
+    known = own.select(F.col("alert_id").alias("known_id")).distinct()
+    earlier = history.join(known, history.alert_id.eqNullSafe(known.known_id), "left_anti")
+    if before is not None:
+        own = own.where(F.col("opened_at") < F.lit(before).cast("timestamp"))
+    return earlier.unionByName(own.select(*history.columns))
+
+
 def bustout_candidates(job: Job, run: L.AlertRun = BUSTOUT) -> DataFrame:
     return L.alert_candidates(job.table("model_scores"), run.model_version, run.as_of, run.threshold)
 
@@ -46,23 +68,25 @@ def suppress_muted_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suppress_open_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
-    return L.open_matches(bustout_candidates(job), job.table("alert_history"), BUSTOUT)
+    return L.open_matches(bustout_candidates(job), alert_ledger(job, BUSTOUT.now), BUSTOUT)
 
 
 def suppress_closed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
-    return L.closed_matches(bustout_candidates(job), job.table("alert_history"), job.snapshots(), BUSTOUT)
+    return L.closed_matches(bustout_candidates(job), alert_ledger(job, BUSTOUT.now), job.table("feature_snapshot"),
+                            BUSTOUT)
 
 
 def snapshot_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
-    closed = job.table("alert_history").where(F.col("status") == "closed")
-    return L.snapshot_similarity(closed, job.snapshots(), list(BUSTOUT.similarity_features), BUSTOUT.as_of)
+    closed = alert_ledger(job, BUSTOUT.now).where(F.col("status") == "closed")
+    return L.snapshot_similarity(closed, job.table("feature_snapshot"), list(BUSTOUT.similarity_features),
+                                 BUSTOUT.as_of)
 
 
 def first_time_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
-    fresh = L.first_time_candidates(bustout_candidates(job), job.table("alert_history"))
+    fresh = L.first_time_candidates(bustout_candidates(job), alert_ledger(job, BUSTOUT.now))
     return L.open_alerts(fresh, BUSTOUT, "probability").select("object_id", "score", "status", "priority")
 
 
@@ -74,13 +98,13 @@ def run_cascade(job: Job, cands: DataFrame, run: L.AlertRun, score_col: str, wri
     """
     if write:
         cands = sinks.materialize(cands, job.out("staging", f"candidates_{run.crime_type}_{run.model_version}_{run.as_of}"))
-    decisions = L.alert_cascade(cands, job.table("alert_history"), job.table("alert_suppression"),
-                                job.snapshots(), run, score_col)
+    decisions = L.alert_cascade(cands, alert_ledger(job, run.now), job.table("alert_suppression"),
+                                job.table("feature_snapshot"), run, score_col)
     if not write:
         return decisions
     decisions = sinks.materialize(decisions, job.out("staging", f"decisions_{run.crime_type}_{run.model_version}_{run.as_of}"))
-    sinks.append_new(L.decision_alerts(decisions, run, score_col), job.out("alerts"), ["alert_id"],
-                     ["crime_type"])
+    sinks.append_to_current(L.decision_alerts(decisions, run, score_col), job.out(LEDGER), ["alert_id"],
+                            ["crime_type"])
     sinks.append_new(L.suppression_audit(decisions, run), job.out("alert_suppression"), ["alert_id"],
                      ["crime_type"])
     record_run(job, run_type="alert", model_id=run.model_id, model_version=run.model_version,
@@ -118,22 +142,19 @@ def peer_anomaly_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from dataclasses import replace
     job = Job(spark, data_dir)
     run = replace(ANOMALY, fixed_priority="1")
-    out = L.open_alerts(anomaly_candidates(job, run), run, "anomaly_score")
-    ledger = job.out("anomaly_alerts")
-    sinks.append_new(out, ledger, ["alert_id"], ["crime_type"])
-    return out
+    cands = sinks.materialize(anomaly_candidates(job, run), job.out("staging", f"anomaly_candidates_{run.as_of}"))
+    sinks.append_to_current(L.decision_alerts(L.open_decisions(cands, run, "anomaly_score"), run, "anomaly_score"),
+                            job.out(LEDGER), ["alert_id"], ["crime_type"])
+    return L.open_alerts(cands, run, "anomaly_score")
 
 
 def apply_alert_decisions(spark: SparkSession, data_dir: str, decisions: DataFrame,
-                          columns=("status", "closed_at", "resolution", "updated_by")) -> DataFrame:
+                          columns=("status", "closed_at", "resolution", "updated_by"),
+                          ledger: str = LEDGER) -> DataFrame:
     """Apply a batch of analyst decisions (one row per alert_id) to the alert
     ledger: matching alerts take the given columns, nothing is inserted or
     removed.  The updated ledger is committed as one new version, so readers
     see either the old or the new ledger, never a mix."""
     job = Job(spark, data_dir)
-    path = job.out("alert_ledger")
-    target = sinks.read_current(spark, path)
-    if target is None:
-        target = job.table("alert_history")
-    updated = sinks.update_from(target, decisions, ["alert_id"], list(columns))
-    return spark.read.parquet(sinks.write_version(updated, path))
+    updated = sinks.update_from(alert_ledger(job, ledger=ledger), decisions, ["alert_id"], list(columns))
+    return spark.read.parquet(sinks.write_version(updated, job.out(ledger), ["crime_type"]))

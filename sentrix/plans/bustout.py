@@ -111,16 +111,14 @@ def train(spark: SparkSession, data_dir: str, model_version: str = MODEL_VERSION
     model = M.train_random_forest(train_rows, inputs, "target", FOREST)
     save_model(job, model, MODEL_ID, model_version, SET_ID, SET_VERSION,
                extras={"encoders": encoders, "inputs": inputs, "horizon": HORIZON, "rate": RATE})
-    sinks.replace_partitions(rows.where(F.col("split") == "test").select(*KEYS, "target")
-                             .withColumn("model_version", F.lit(model_version)),
-                             job.out("test_splits"), ["model_version"])
+    sinks.replace_partition(rows.where(F.col("split") == "test").select(*KEYS, "target"), job.out("test_splits"),
+                            model_version=model_version)
     forest = collect_forest(M.spark_forest_table(spark, registered(job, model_version)["model_path"], inputs))
     explainer = tree_shapley(background(train_rows), forest, inputs)
     values = explainer.explain(train_rows, KEYS)
     glob = values.groupBy("feature").agg(F.avg("shap_value").alias("mean_value"),
                                          F.avg(F.abs("shap_value")).alias("mean_abs_value"))
-    sinks.replace_partitions(glob.withColumn("model_version", F.lit(model_version)),
-                             job.out("global_shapley"), ["model_version"])
+    sinks.replace_partition(glob, job.out("global_shapley"), model_version=model_version)
     record_run(job, run_type="train", model_id=MODEL_ID, model_version=model_version, as_of=None,
                outputs=["model_registry", "training_sets", "test_splits", "global_shapley"], run_at=RUN_AT)
     holdout = rows.where(F.col("split") == "score")
@@ -152,7 +150,8 @@ def score(spark: SparkSession, data_dir: str, as_of: str = AS_OF, model_version:
 
 def evaluate(spark: SparkSession, data_dir: str, model_version: str = MODEL_VERSION) -> DataFrame:
     """Threshold sweep with class metrics, AUC and Gini on the stored test
-    split; appended to the evaluation table and filled into the lineage."""
+    split; appended to the evaluation table and filled into the lineage of
+    the training run and of this one."""
     job = Job(spark, data_dir)
     model, _ = registered_model(spark, data_dir, model_version)
     rows = sinks.read_current(spark, job.out("training_sets", model_version)).where(F.col("split") == "test")
@@ -163,9 +162,9 @@ def evaluate(spark: SparkSession, data_dir: str, model_version: str = MODEL_VERS
     sinks.append_new(report.withColumn("evaluated_at", F.lit(RUN_AT).cast("timestamp")),
                      job.out("model_evaluation"), ["model_version", "evaluated_at", "probability_threshold"])
     sinks.write_json_object(E.flatten_metrics(report), job.out("metrics", f"evaluation_{model_version}"))
-    run_id = record_run(job, run_type="evaluate", model_id=MODEL_ID, model_version=model_version, as_of=None,
-                        outputs=["model_evaluation"], run_at=RUN_AT)
-    fill_evaluation(job, run_id, "model_evaluation")
+    record_run(job, run_type="evaluate", model_id=MODEL_ID, model_version=model_version, as_of=None,
+               outputs=["model_evaluation"], run_at=RUN_AT)
+    fill_evaluation(job, model_version, "model_evaluation")
     return report
 
 
@@ -188,8 +187,7 @@ def explain_high_risk(spark: SparkSession, data_dir: str, as_of: str = AS_OF, mo
     wide = (values.groupBy("acct_no", "probability")
             .pivot("feature", inputs).agg(F.first("shap_value"))
             .select("acct_no", "probability", *[F.col(f).alias(f"{f}_exp") for f in inputs]))
-    sinks.replace_partitions(wide.withColumn("model_version", F.lit(model_version)),
-                             job.out("bustout_explanations"), ["model_version"])
+    sinks.replace_partition(wide, job.out("bustout_explanations"), model_version=model_version)
     return values.select("acct_no", "feature", "shap_value")
 
 

@@ -1,12 +1,13 @@
 """Peer-group training: k-means clusters of accounts and their profiles.
 
 Training standardises the numeric clustering features of one as-of date
-(population deviation, nulls as 0), fits k-means (k-means|| start, the best
-of several seeded runs), assigns every account to its nearest centroid,
-registers the model with its scaler, appends the assignments to the
-assignment log and writes each cluster's profile (statistics, importances,
-centroid) and histograms.  Reclustering assigns new or all accounts with a
-stored model, without refitting.
+(population deviation, nulls as 0), gives categorical ones a 0/1 column per
+level, fits k-means (k-means|| start, the best of several seeded runs),
+assigns every account to its nearest centroid, registers the model with its
+scaler and levels, appends the assignments to the assignment log and writes
+each cluster's profile (statistics, importances, centroid) and histograms.
+Reclustering assigns new or all accounts with a stored model, without
+refitting; refreshing recomputes the statistics of the stored profile.
 
 Centroids, scalers and per-cluster profiles are small (clusters x features)
 and reach the driver; accounts never do.
@@ -15,14 +16,15 @@ and reach the driver; accounts never do.
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentrix.operators import anomaly as A
 from sentrix.operators import peer_groups as P
-from sentrix.operators.features import FeatureSpec, Scaler, fill_missing, fit_scaler, resolve_feature_spec
-from sentrix.operators.frames import small_frame
+from sentrix.operators.features import (FeatureSpec, Scaler, category_levels, collect_levels, fill_missing, fit_scaler,
+                                        one_hot, one_hot_columns, resolve_feature_spec)
 from sentrix.plans.context import Job
 from sentrix.sources import sinks
 from sentrix.sources.lineage import registered, save_model
@@ -32,20 +34,30 @@ AS_OF = "2020-12-31"
 SCORE_DATE = "2021-01-02"
 MODEL_ID = "peer_group_kmeans"
 MODEL_VERSION = "pg_kmeans_v3"
+#: Version whose peer groups are the customer segments.
+SEGMENT_VERSION = "pg_kmeans_v2"
+#: Feature set whose clustering features include a category, and its model.
+MIXED_SET_VERSION, MIXED_MODEL_VERSION = 2, "pg_kmeans_mixed_v1"
 K, MAX_ITER, N_INIT, SEED = 8, 300, 10, 7
 ASSIGNMENT_KEY = ["model_version", "object_type", "object_id", "as_of_date", "score_date"]
+PROFILE_KEY = ["cluster_id", "feature"]
+PROFILE_SCHEMA = ("cluster_id int, feature string, avg_value double, min_value double, max_value double, "
+                  "std_value double, feature_importance double, centroid double")
 
 
 def spec_of(job: Job, set_id=SET_ID, set_version=SET_VERSION) -> FeatureSpec:
     return resolve_feature_spec(job.table("feature_catalog"), set_id, set_version)
 
 
-def standardized_points(rows: DataFrame, features: list, id_col: str = "acct_no", scaler: Scaler | None = None):
+def standardized_points(rows: DataFrame, features: list, id_col: str = "acct_no", scaler: Scaler | None = None,
+                        encoders: dict | None = None):
     """(scaler, points): nulls as 0, then (x - mean) / population std; a
-    constant feature becomes 0.  A given scaler is applied, not refitted."""
-    filled = fill_missing(rows.select(id_col, *features), features)
+    constant feature becomes 0.  A given scaler is applied, not refitted.
+    Columns in ``encoders`` become one 0/1 column per stored level."""
+    encoders = encoders or {}
+    filled = fill_missing(rows.select(id_col, *features, *encoders), features)
     scaler = scaler or fit_scaler(filled, features)
-    return scaler, scaler.transform(filled)
+    return scaler, one_hot(scaler.transform(filled), encoders)
 
 
 def training_points(job: Job, spec: FeatureSpec, as_of: str = AS_OF):
@@ -56,26 +68,52 @@ def training_points(job: Job, spec: FeatureSpec, as_of: str = AS_OF):
 # Profiles
 
 
-def cluster_profile(raw: DataFrame, spec: FeatureSpec, fit: P.KMeansFit, importance: DataFrame) -> DataFrame:
-    """(cluster_id, feature, avg/min/max/std of raw values, importance,
-    centroid) for the profile features of each cluster."""
-    stats = small_frame(A.group_stats_wide(raw, spec.profile_columns), A.MAX_GROUPS, "cluster statistics")
-    long = A.group_stats_long(stats, spec.profile_columns)
-    spark = raw.sparkSession
-    cents = spark.createDataFrame(
-        [(i, f, float(c[j])) for i, c in enumerate(fit.centroids) for j, f in enumerate(spec.cluster_numeric)],
+def stored_profile(job: Job, model_version: str) -> DataFrame | None:
+    """(cluster_id, feature, avg/min/max/std of raw values, importance, centroid) of a model version."""
+    table = sinks.read_if_exists(job.spark, job.out("cluster_profile"), f"{PROFILE_SCHEMA}, model_version string")
+    return None if table is None else table.where(F.col("model_version") == model_version).drop("model_version")
+
+
+def set_profile(job: Job, model_version: str, rows: DataFrame) -> DataFrame:
+    """Set the given columns in the profile of a model version, one row per
+    cluster and feature; its other rows and columns are kept."""
+    spark = job.spark
+    profile = stored_profile(job, model_version)
+    if profile is None:
+        profile = spark.createDataFrame([], PROFILE_SCHEMA)
+    given = [c for c in rows.columns if c not in PROFILE_KEY]
+    new = rows.select(*PROFILE_KEY, F.lit(True).alias("_given"), *[F.col(c).alias(f"_new_{c}") for c in given])
+    merged = profile.join(new, PROFILE_KEY, "full").select(*PROFILE_KEY, *[
+        F.when(F.col("_given"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in given else F.col(c)
+        for c in profile.columns if c not in PROFILE_KEY])
+    merged = sinks.materialize(merged, job.out("staging", f"cluster_profile_{model_version}"))
+    return sinks.replace_partition(merged.coalesce(1), job.out("cluster_profile"), model_version=model_version)
+
+
+def profile_clusters(job: Job, members: DataFrame, features: list, encoders: dict, centroids: list,
+                     profile_columns: list, model_version: str) -> DataFrame:
+    """Write the profile of a model version from its member rows (raw values
+    with ``cluster_id``): statistics of ``profile_columns``, and importance
+    and centroid of every clustering feature."""
+    inputs = features + one_hot_columns(encoders)
+    stats = A.group_stats_long(A.group_stats_wide(members, profile_columns), profile_columns)
+    importance = P.cluster_importance(one_hot(fill_missing(members, features), encoders), inputs,
+                                      list(range(len(centroids))))
+    points = job.spark.createDataFrame(
+        [(i, f, float(x)) for i, c in enumerate(centroids) for f, x in zip(inputs, c)],
         "cluster_id int, feature string, centroid double")
-    return (long.join(F.broadcast(importance), ["cluster_id", "feature"], "left")
-            .join(F.broadcast(cents), ["cluster_id", "feature"], "left"))
+    return set_profile(job, model_version, stats.join(importance, PROFILE_KEY, "full").join(points, PROFILE_KEY, "full"))
 
 
-def refresh_cluster_stats(profile: DataFrame, rows: DataFrame, features: list, group_col: str = "cluster_id",
-                          ddof: int = 0) -> DataFrame:
-    """The profile with its avg/min/max/std recomputed from ``rows`` for the
-    given features; importances, centroids and other features are kept."""
-    stats = small_frame(A.group_stats_wide(rows, features, group_col, ddof), A.MAX_GROUPS, "cluster statistics")
-    new = A.group_stats_long(stats, features, group_col)
-    return sinks.update_from(profile, new, [group_col, "feature"], ["avg_value", "min_value", "max_value", "std_value"])
+def refresh_cluster_stats(spark: SparkSession, data_dir: str, model_version: str, as_of: str,
+                          features: list | None = None, ddof: int = 0) -> DataFrame:
+    """Recompute avg/min/max/std in the stored profile from the snapshots of
+    ``as_of`` and every account's current assignment; importances, centroids
+    and other features are kept.  ``features`` default to the anomaly features."""
+    job = Job(spark, data_dir)
+    features = features or spec_of(job).anomaly
+    rows = features_with_cluster(job, model_version, as_of)
+    return set_profile(job, model_version, A.group_stats_long(A.group_stats_wide(rows, features, ddof=ddof), features))
 
 
 # --------------------------------------------------------------------------
@@ -89,24 +127,26 @@ def train_peer_groups(spark: SparkSession, data_dir: str, set_id=SET_ID, set_ver
     job = Job(spark, data_dir)
     spec = spec_of(job, set_id, set_version)
     feats = spec.cluster_numeric
-    scaler, points = training_points(job, spec, as_of)
+    columns = dict.fromkeys([*spec.profile_columns, *spec.cluster_categorical])
+    raw = sinks.materialize(job.snapshots(as_of).select("acct_no", *columns),
+                            job.out("staging", f"cluster_rows_{model_version}"))
+    encoders = collect_levels(category_levels(raw, spec.cluster_categorical, trim=False)) if spec.cluster_categorical else {}
+    scaler, points = standardized_points(raw, feats, encoders=encoders)
     points = sinks.materialize(points, job.out("staging", f"cluster_points_{model_version}"))
-    fit = P.kmeans_fit(points, feats, k, max_iter, n_init, seed)
+    inputs = feats + one_hot_columns(encoders)
+    fit = P.kmeans_fit(points, inputs, k, max_iter, n_init, seed)
     save_model(job, fit.model, MODEL_ID, model_version, set_id, set_version,
-               extras={"features": feats, "scaler": scaler.to_rows(), "centroids": fit.centroids, "cost": fit.cost},
-               deployed_at=None)
-    assigned = sinks.materialize(P.assign_clusters(points, feats, fit.centroids, "acct_no"),
+               extras={"features": feats, "encoders": encoders, "scaler": scaler.to_rows(), "centroids": fit.centroids,
+                       "cost": fit.cost})
+    assigned = sinks.materialize(P.assign_clusters(points, inputs, fit.centroids, "acct_no"),
                                  job.out("staging", f"cluster_assigned_{model_version}"))
     log = P.stamp_assignments(assigned, "acct_no", model_version, as_of, score_date)
     sinks.append_new(log, job.out("cluster_assignments"), ASSIGNMENT_KEY, ["model_version"])
-    raw = job.snapshots(as_of).select("acct_no", *spec.profile_columns).join(assigned.select("acct_no", "cluster_id"),
-                                                                              "acct_no")
-    importance = P.cluster_importance(fill_missing(raw, spec.cluster_numeric), spec.cluster_numeric, list(range(fit.k)))
-    profile = cluster_profile(raw, spec, fit, importance).withColumn("model_version", F.lit(model_version))
-    sinks.replace_partitions(profile, job.out("cluster_profile"), ["model_version"])
-    hist = P.feature_histograms(raw, spec.anomaly, 10, group_col="cluster_id")
-    sinks.replace_partitions(hist.withColumn("model_version", F.lit(model_version)),
-                             job.out("cluster_distribution"), ["model_version"])
+    members = sinks.materialize(raw.join(assigned.select("acct_no", "cluster_id"), "acct_no"),
+                                job.out("staging", f"cluster_members_{model_version}"))
+    profile_clusters(job, members, feats, encoders, fit.centroids, spec.profile_columns, model_version)
+    sinks.replace_partition(P.feature_histograms(members, spec.anomaly, 10, group_col="cluster_id"),
+                            job.out("cluster_distribution"), model_version=model_version)
     return assigned.select("acct_no", "cluster_id", "distance")
 
 
@@ -130,12 +170,41 @@ def register_centroids(spark: SparkSession, data_dir: str, model_version: str, f
                extras={"features": features, "scaler": scaler.to_rows(), "centroids": centroids})
 
 
-def stored_clusters(job: Job, model_version: str):
-    """(features, scaler, centroids) of a registered peer-group model."""
+@dataclass(frozen=True)
+class PeerModel:
+    """A registered peer-group model: raw features, stored levels of categorical ones, scaler and centroids."""
+
+    features: list
+    encoders: dict
+    scaler: Scaler
+    centroids: list
+
+    @property
+    def inputs(self) -> list:
+        return self.features + one_hot_columns(self.encoders)
+
+    def assign(self, rows: DataFrame, id_col: str = "acct_no") -> DataFrame:
+        """(id, cluster_id, distance) of snapshot rows."""
+        _, points = standardized_points(rows, self.features, id_col, self.scaler, self.encoders)
+        return P.assign_clusters(points, self.inputs, self.centroids, id_col)
+
+
+def stored_clusters(job: Job, model_version: str) -> PeerModel:
     extras = json.loads(registered(job, model_version)["extras"] or "{}")
-    rows = extras["scaler"]
-    scaler = Scaler([r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows])
-    return extras["features"], scaler, extras["centroids"]
+    return PeerModel(extras["features"], extras.get("encoders", {}), Scaler(*map(list, zip(*extras["scaler"]))),
+                     extras["centroids"])
+
+
+def centroids_of(job: Job, model_version: str) -> DataFrame:
+    """(cluster_id, feature, centroid, raw_centroid) of a registered model, in
+    the units it clusters in and in the feature's own; a level's centroid is
+    the share of members that have it."""
+    model = stored_clusters(job, model_version)
+    units = {c: (m or 0.0, s or 0.0) for c, m, s in model.scaler.to_rows()}
+    return job.spark.createDataFrame(
+        [(i, f, float(x), float(units[f][0] + x * units[f][1] if f in units else x))
+         for i, c in enumerate(model.centroids) for f, x in zip(model.inputs, c)],
+        "cluster_id int, feature string, centroid double, raw_centroid double")
 
 
 def recluster(spark: SparkSession, data_dir: str, snapshot: DataFrame, model_version: str, as_of: str,
@@ -146,18 +215,16 @@ def recluster(spark: SparkSession, data_dir: str, snapshot: DataFrame, model_ver
     if mode not in ("none", "new", "all"):
         raise ValueError("mode must be none, new or all")
     job = Job(spark, data_dir)
-    features, scaler, centroids = stored_clusters(job, model_version)
+    model = stored_clusters(job, model_version)
     log_path = job.out("cluster_assignments")
-    rows = snapshot.select("acct_no", *features)
+    rows = snapshot.select("acct_no", *model.features, *model.encoders)
     if mode == "none":
         rows = rows.limit(0)
     elif mode == "new":
         log = sinks.read_if_exists(spark, log_path)
         if log is not None:
             rows = P.unassigned(rows, log.where(F.col("model_version") == model_version), "acct_no", "object_id")
-    _, points = standardized_points(rows, features, scaler=scaler)
-    stamped = P.stamp_assignments(P.assign_clusters(points, features, centroids, "acct_no"), "acct_no",
-                                  model_version, as_of, score_date)
+    stamped = P.stamp_assignments(model.assign(rows), "acct_no", model_version, as_of, score_date)
     stamped = sinks.materialize(stamped, job.out("staging", f"recluster_{model_version}"))
     sinks.append_new(stamped, log_path, ASSIGNMENT_KEY, ["model_version"])
     return stamped
@@ -170,6 +237,12 @@ def current_assignments(spark: SparkSession, data_dir: str, model_version: str)
                                ["model_version", "object_type", "object_id"])
 
 
+def features_with_cluster(job: Job, model_version: str, as_of: str) -> DataFrame:
+    """Snapshot rows of ``as_of`` with each account's current peer group."""
+    current = current_assignments(job.spark, job.data_dir, model_version)
+    return job.snapshots(as_of).join(current.select(F.col("object_id").alias("acct_no"), "cluster_id"), "acct_no")
+
+
 # --------------------------------------------------------------------------
 # Jobs
 
@@ -178,6 +251,21 @@ def peer_group_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_peer_groups(spark, data_dir)
 
 
+def mixed_peer_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peer groups by behaviour and product: the feature set with a categorical clustering feature."""
+    return train_peer_groups(spark, data_dir, set_version=MIXED_SET_VERSION, model_version=MIXED_MODEL_VERSION)
+
+
+def cluster_centroids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centroids of the registered peer-group model, which is trained first if there is none."""
+    job = Job(spark, data_dir)
+    try:
+        return centroids_of(job, MODEL_VERSION)
+    except LookupError:
+        train_peer_groups(spark, data_dir)
+        return centroids_of(job, MODEL_VERSION)
+
+
 def kmeans_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
     spec = spec_of(job)
@@ -228,7 +316,7 @@ def silhouette_score_job(spark: SparkSession, data_dir: str, features=("cnt_txn_
     return P.silhouette(points, list(features), "cluster_id")
 
 
-def cluster_importance_job(spark: SparkSession, data_dir: str, model_version: str = "pg_segment") -> DataFrame:
+def cluster_importance_job(spark: SparkSession, data_dir: str, model_version: str = SEGMENT_VERSION) -> DataFrame:
     """One-vs-rest forest importances of the raw clustering features for each
     segment peer group; written into the cluster profile."""
     job = Job(spark, data_dir)
@@ -238,7 +326,6 @@ def cluster_importance_job(spark: SparkSession, data_dir: str, model_version: st
     rows = fill_missing(P.with_segment_groups(snaps, ids).select("cluster_id", *spec.cluster_numeric),
                         spec.cluster_numeric)
     out = P.cluster_importance(rows, spec.cluster_numeric, sorted(ids.values()))
-    sinks.replace_partitions(out.withColumn("model_version", F.lit(model_version)),
-                             job.out("cluster_importance"), ["model_version"])
+    set_profile(job, model_version, out)
     return out
 

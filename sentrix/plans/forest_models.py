@@ -163,10 +163,8 @@ def explain_forest_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = stored_predictions(job, forest)
     explainer = tree_shapley(preds, forest)
     values = explainer.explain(tn_cohort(preds), ["instance_id"])
-    out = values.select("instance_id", "feature", "shap_value",
-                        F.lit(MODEL_VERSION).alias("model_version"))
-    sinks.replace_partitions(out, job.out("shap_values"), ["model_version"])
-    return out.select("instance_id", "feature", "shap_value")
+    return sinks.replace_partition(values.select("instance_id", "feature", "shap_value"), job.out("shap_values"),
+                                   model_version=MODEL_VERSION)
 
 
 def global_shapley_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,11 +188,10 @@ def explain_high_risk_job(spark: SparkSession, data_dir: str, threshold: float =
     explainer = tree_shapley(tn_cohort(predictions(job, forest)), forest)
     risky = scored_rows(job, forest).where(F.col("probability") >= threshold)
     values = explainer.explain(risky, ["party_id", "probability"])
-    out = values.select("party_id", "probability", "feature", "shap_value")
-    stamped = out.select("*", F.lit(MODEL_VERSION).alias("model_version"),
-                         F.lit(RUN_AT).cast("timestamp").alias("explained_at"))
-    sinks.replace_partitions(stamped, job.out("high_risk_explanations"), ["model_version"])
-    return out
+    stamped = values.select("party_id", "probability", "feature", "shap_value",
+                            F.lit(RUN_AT).cast("timestamp").alias("explained_at"))
+    return sinks.replace_partition(stamped, job.out("high_risk_explanations"),
+                                   model_version=MODEL_VERSION).drop("explained_at")
 
 
 def pack_explanations(values: DataFrame, rows: DataFrame, features: list, categorical: dict,

@@ -19,12 +19,13 @@ from sentrix.operators import peer_groups as P
 from sentrix.operators.features import (fill_missing, resolve_feature_spec, snapshot_at,
                                         weights_frame, feature_roles)
 from sentrix.operators.frames import small_frame
+from sentrix.plans.clustering import SEGMENT_VERSION, set_profile
 from sentrix.plans.context import Job
 from sentrix.sources import sinks
 
 SET_ID, SET_VERSION = 101, 1
 AS_OF = "2020-12-31"
-MODEL_VERSION = "pg_kmeans_v2"
+MODEL_VERSION = SEGMENT_VERSION
 SCORE_DATE = "2021-01-02"
 
 
@@ -89,8 +90,7 @@ def cluster_feature_stats_job(spark: SparkSession, data_dir: str, as_of: str = A
     rows = segment_rows(job, as_of)
     stats = small_frame(A.group_stats_wide(rows, spec.anomaly, ddof=ddof), A.MAX_GROUPS, "group statistics")
     out = A.group_stats_long(stats, spec.anomaly)
-    sinks.replace_partitions(out.withColumn("model_version", F.lit(model_version)),
-                             job.out("cluster_profile_stats"), ["model_version"])
+    set_profile(job, model_version, out)
     return out
 
 
@@ -117,16 +117,13 @@ def peer_anomaly_scores_job(spark: SparkSession, data_dir: str, as_of: str = AS_
     scores = A.anomaly_scores(scored, bounds, spec.anomaly, ["acct_no"]).select(
         "acct_no", "cluster_id", F.to_date(F.lit(as_of)).alias("as_of_date"), "anomaly_score")
     if write:
-        stamp = [F.lit(model_version).alias("model_version"), F.lit("account").alias("object_type"),
-                 F.to_date(F.lit(score_date)).alias("score_date")]
-        results = job.out("anomaly_results")
-        sinks.replace_partitions(scores.select("*", *stamp), results, ["model_version", "as_of_date"])
+        stamp = [F.lit("account").alias("object_type"), F.to_date(F.lit(score_date)).alias("score_date")]
+        part = {"model_version": model_version, "as_of_date": as_of}
+        stored = sinks.replace_partition(scores.select("acct_no", "cluster_id", "anomaly_score", *stamp),
+                                         job.out("anomaly_results"), **part)
         details = A.feature_score_details(scored, spec.anomaly, ["acct_no"])
-        sinks.replace_partitions(details.select("*", *stamp, F.to_date(F.lit(as_of)).alias("as_of_date")),
-                                 job.out("anomaly_result_details"), ["model_version", "as_of_date"])
-        return (spark.read.parquet(results)
-                .where((F.col("model_version") == model_version) & (F.col("as_of_date") == F.to_date(F.lit(as_of))))
-                .select("acct_no", "cluster_id", "as_of_date", "anomaly_score"))
+        sinks.replace_partition(details.select("*", *stamp), job.out("anomaly_result_details"), **part)
+        return stored.select("acct_no", "cluster_id", F.to_date(F.lit(as_of)).alias("as_of_date"), "anomaly_score")
     return scores
 
 
@@ -135,10 +132,8 @@ def cluster_histograms_job(spark: SparkSession, data_dir: str, as_of: str = AS_O
     job = Job(spark, data_dir)
     spec = _spec(job)
     rows = segment_rows(job, as_of)
-    out = P.feature_histograms(rows, spec.anomaly, 10, group_col="cluster_id")
-    sinks.replace_partitions(out.withColumn("model_version", F.lit(model_version)),
-                             job.out("cluster_distribution"), ["model_version"])
-    return out
+    return sinks.replace_partition(P.feature_histograms(rows, spec.anomaly, 10, group_col="cluster_id"),
+                                   job.out("cluster_distribution"), model_version=model_version)
 
 
 def feature_histograms_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,14 +104,15 @@ def record_run(job, run_type: str, model_id, model_version: str, as_of: str | No
     return row.first()["run_id"]
 
 
-def fill_evaluation(job, run_id: str, evaluation_table: str) -> None:
-    """Set the evaluation table of an existing run."""
+def fill_evaluation(job, model_version: str, evaluation_table: str) -> None:
+    """Set the evaluation table of the runs that trained and evaluated a model version."""
     spark = job.spark
     table = job.out("run_lineage")
     current = sinks.read_current(spark, table)
     if current is None:
         raise LookupError("no lineage recorded yet")
-    upd = spark.createDataFrame([(run_id, evaluation_table)], "run_id string, evaluation_table string")
+    upd = (current.where((F.col("model_version") == model_version) & F.col("run_type").isin("train", "evaluate"))
+           .select("run_id", F.lit(evaluation_table).alias("evaluation_table")))
     sinks.write_version(sinks.update_from(current, upd, ["run_id"], ["evaluation_table"]).coalesce(1), table)
 
 

@@ -6,7 +6,8 @@ files it is reading.  So:
 * ``append_new`` appends only rows whose key is not in the table yet, which
   makes reruns add nothing;
 * ``replace_partitions`` overwrites just the partitions present in the new
-  rows (dynamic partition overwrite);
+  rows (dynamic partition overwrite), ``replace_partition`` a named one, which
+  is empty afterwards when there are no new rows;
 * ``write_version`` writes a whole new copy of a table under a fresh version
   folder; readers take the newest complete version.  Upserts and column
   updates build the merged table as a DataFrame and commit it this way, so a
@@ -17,6 +18,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,16 +74,10 @@ def append_new(df: DataFrame, path: str, key: list, partition_by: list | None =
     if current is not None:
         existing = current
         if partition_by:
-            values = df.select(*partition_by).distinct().collect()
-            if len(values) <= 1000:
-                match = None
-                for row in values:
-                    cond = None
-                    for c in partition_by:
-                        term = F.col(c).isNull() if row[c] is None else F.col(c) == F.lit(row[c])
-                        cond = term if cond is None else cond & term
-                    match = cond if match is None else match | cond
-                existing = existing.where(match) if match is not None else existing.limit(0)
+            # The join lets Spark skip partitions at run time; null values never join and are read apart.
+            no_value = reduce(or_, [F.col(c).isNull() for c in partition_by])
+            existing = (current.join(df.select(*partition_by).distinct(), partition_by, "left_semi")
+                        .select(*key).union(current.where(no_value).select(*key)))
         new = df.join(existing.select(*key).distinct(), key, "left_anti")
     writer = new.write.mode("append")
     if partition_by:
@@ -115,6 +112,25 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
+#: Characters that Spark writes as %XX in the folder names of partitions, besides controls.
+_ESCAPED = "\"#%'*/:=?\\{[]^\x7f"
+
+
+def _partition_folder(column: str, value) -> str:
+    text = "".join(f"%{ord(x):02X}" if x in _ESCAPED or x < " " else x for x in str(value))
+    return f"{column}={text}"
+
+
+def replace_partition(df: DataFrame, path: str, **partition) -> DataFrame:
+    """Make ``df`` the whole content of one partition of the table at ``path``,
+    named by its column values in order, and return the stored rows.
+
+    Rows of an earlier write go even when ``df`` is empty."""
+    target = "/".join([path, *[_partition_folder(c, v) for c, v in partition.items()]])
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 # --------------------------------------------------------------------------
 # Versioned tables
 
@@ -129,9 +145,10 @@ def current_version_path(spark: SparkSession, path: str) -> str | None:
     return f"{path}/{vs[-1]}" if vs else None
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The newest version of the table at ``path``, or None; see ``read_if_exists`` for ``schema``."""
     p = current_version_path(spark, path)
-    return spark.read.parquet(p) if p else None
+    return read_if_exists(spark, p, schema) if p else None
 
 
 def _next_version(spark: SparkSession, path: str) -> str:
@@ -151,6 +168,12 @@ def write_version(df: DataFrame, path: str, partition_by: list | None = None) ->
     return target
 
 
+def append_to_current(df: DataFrame, path: str, key: list, partition_by: list | None = None) -> None:
+    """``append_new`` to the newest version of the table at ``path``, starting its first if there is none."""
+    append_new(df, current_version_path(df.sparkSession, path) or _next_version(df.sparkSession, path), key,
+               partition_by)
+
+
 def upsert_by_key(target: DataFrame, rows: DataFrame, keys: list) -> DataFrame:
     """Target rows whose key is not in ``rows``, plus all of ``rows``."""
     return (target.join(rows.select(*keys).distinct(), keys, "left_anti")

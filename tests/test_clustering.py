@@ -46,7 +46,8 @@ def test_training_laws(spark, sf_mid):
     out = CL.peer_group_training_job(spark, sf_mid).toPandas()
     job = Job(spark, sf_mid)
     spec = CL.spec_of(job)
-    feats, scaler, centroids = CL.stored_clusters(job, CL.MODEL_VERSION)
+    model = CL.stored_clusters(job, CL.MODEL_VERSION)
+    feats, centroids = model.inputs, model.centroids
     _, points = CL.training_points(job, spec)
     pts = points.toPandas().merge(out, on="acct_no")
     x = pts[feats].to_numpy()
@@ -153,8 +154,68 @@ def test_silhouette_block_path_matches_pairwise(spark):
                                "acct_no long, f1 double, f2 double, cluster_id int")
     P.SILHOUETTE_BLOCK_ROWS, saved = 40, P.SILHOUETTE_BLOCK_ROWS
     try:
-        got = P.silhouette(df, ["f1", "f2"], "cluster_id", broadcast_points=0).first()
+        got = P.silhouette(df, ["f1", "f2"], "cluster_id").first()
     finally:
         P.SILHOUETTE_BLOCK_ROWS = saved
     assert got["silhouette"] == pytest.approx(_silhouette(x, g), abs=1e-9)
     assert got["n_groups"] == 4
+
+
+def test_kmeans_cost_close_to_best_of_ten_runs(spark, sf_mid):
+    """The kept run costs at most 5 % more than the best of ten plain Lloyd runs from random rows."""
+    fit = CL.kmeans_fit_job(spark, sf_mid).toPandas()
+    job = Job(spark, sf_mid)
+    spec = CL.spec_of(job)
+    x = CL.training_points(job, spec)[1].toPandas()[spec.cluster_numeric].to_numpy()
+    rng = np.random.default_rng(5)
+    best = np.inf
+    for _ in range(10):
+        c = x[rng.choice(len(x), CL.K, replace=False)]
+        for _ in range(100):
+            near = ((x[:, None, :] - c[None]) ** 2).sum(axis=2).argmin(axis=1)
+            c = np.array([x[near == k].mean(axis=0) if (near == k).any() else c[k] for k in range(CL.K)])
+        best = min(best, ((x[:, None, :] - c[None]) ** 2).sum(axis=2).min(axis=1).sum())
+    assert fit.cost.nunique() == 1
+    assert fit.cost[0] <= 1.05 * best
+    c = fit.pivot(index="cluster_id", columns="feature", values="centroid")[spec.cluster_numeric].to_numpy()
+    assert ((x[:, None, :] - c[None]) ** 2).sum(axis=2).min(axis=1).sum() == pytest.approx(fit.cost[0], rel=1e-3)
+
+
+def test_category_takes_part_in_clustering(spark, sf_small):
+    out = CL.mixed_peer_groups_job(spark, sf_small)
+    job = Job(spark, sf_small)
+    model = CL.stored_clusters(job, CL.MIXED_MODEL_VERSION)
+    levels = {r[0] for r in job.snapshots(CL.AS_OF).select("product_code").distinct().collect()} - {None}
+    assert set(model.encoders["product_code"]) == levels
+    again = model.assign(job.snapshots(CL.AS_OF))
+    assert out.select("acct_no", "cluster_id").exceptAll(again.select("acct_no", "cluster_id")).count() == 0
+    shares = CL.centroids_of(job, CL.MIXED_MODEL_VERSION).where(F.col("feature").startswith("product_code_")).toPandas()
+    assert (shares.groupby("cluster_id").raw_centroid.sum() <= 1 + 1e-6).all()
+    profile = CL.stored_profile(job, CL.MIXED_MODEL_VERSION).toPandas()
+    assert set(model.inputs) <= set(profile.feature)
+
+
+def test_refreshing_keeps_importances_and_centroids(spark, sf_small):
+    CL.train_peer_groups(spark, sf_small, as_of="2020-11-30", model_version="test_refresh", n_init=2)
+    job = Job(spark, sf_small)
+    key = ["cluster_id", "feature"]
+    before = CL.stored_profile(job, "test_refresh").toPandas().set_index(key).sort_index()
+    refreshed = CL.refresh_cluster_stats(spark, sf_small, "test_refresh", "2020-12-31").toPandas()
+    after = CL.stored_profile(job, "test_refresh").toPandas().set_index(key).sort_index()
+    assert len(refreshed) == len(after) == len(before)
+    assert after[["feature_importance", "centroid"]].equals(before[["feature_importance", "centroid"]])
+    rows = CL.features_with_cluster(job, "test_refresh", "2020-12-31").toPandas()
+    for f in CL.spec_of(job).anomaly:
+        for cluster, values in rows.groupby("cluster_id")[f]:
+            assert after.loc[(cluster, f), "avg_value"] == pytest.approx(values.mean())
+            assert after.loc[(cluster, f), "std_value"] == pytest.approx(values.std(ddof=0))
+
+
+def test_stats_and_importances_share_a_profile(spark, sf_small):
+    from sentrix.plans import peer_anomaly
+
+    stats = peer_anomaly.cluster_feature_stats_job(spark, sf_small)
+    importances = CL.cluster_importance_job(spark, sf_small)
+    profile = CL.stored_profile(Job(spark, sf_small), CL.SEGMENT_VERSION)
+    assert profile.where("avg_value is not null").count() == stats.where("avg_value is not null").count()
+    assert profile.where("feature_importance is not null").count() == importances.count()

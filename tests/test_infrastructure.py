@@ -70,3 +70,21 @@ def test_runner_resolves_jobs():
     assert resolve("jobs.stream_ingest_logins_job").__name__ == "stream_ingest_logins_job"
     with pytest.raises(SystemExit):
         resolve("peer_anomaly.no_such_job")
+
+
+def test_replacing_a_partition_with_nothing_empties_it(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    rows = spark.range(3)
+    sinks.replace_partition(rows, path, version="a:1", day="2020-12-31")
+    sinks.replace_partition(rows, path, version="b", day="2020-12-31")
+    assert sinks.replace_partition(rows.limit(0), path, version="b", day="2020-12-31").count() == 0
+    assert [tuple(r) for r in spark.read.parquet(path).select("version", "id").orderBy("id").collect()] == \
+        [("a:1", 0), ("a:1", 1), ("a:1", 2)]
+
+
+def test_keyed_append_with_null_partition_value(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ledger"
+    rows = spark.createDataFrame([("a", None), ("b", "x")], "alert_id string, crime_type string")
+    sinks.append_new(rows, path, ["alert_id"], ["crime_type"])
+    sinks.append_new(rows, path, ["alert_id"], ["crime_type"])
+    assert spark.read.parquet(path).count() == 2

@@ -2,6 +2,7 @@
 grouping, reuse and idempotent reruns."""
 
 import math
+from dataclasses import replace
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from sentrix.operators import features as FE
 from sentrix.plans import alerting, peer_anomaly, training_sets
 from sentrix.plans.context import Job
+from sentrix.sources import sinks
 
 
 def test_approx_percentiles_within_bound_and_monotone(spark, sf_mid):
@@ -64,10 +66,10 @@ def test_one_hot_reuses_stored_levels(spark, sf_small):
 def test_cascade_rerun_adds_nothing(spark, sf_mid):
     first = alerting.bustout_alert_cascade_job(spark, sf_mid).toPandas()
     job = Job(spark, sf_mid)
-    alerts = spark.read.parquet(job.out("alerts")).count()
+    alerts = sinks.read_current(spark, job.out(alerting.LEDGER)).count()
     audit = spark.read.parquet(job.out("alert_suppression")).count()
     second = alerting.bustout_alert_cascade_job(spark, sf_mid).toPandas()
-    assert spark.read.parquet(job.out("alerts")).count() == alerts
+    assert sinks.read_current(spark, job.out(alerting.LEDGER)).count() == alerts
     assert spark.read.parquet(job.out("alert_suppression")).count() == audit
     assert first.sort_values("acct_no").reset_index(drop=True).equals(second.sort_values("acct_no").reset_index(drop=True))
     assert first.acct_no.is_unique
@@ -77,8 +79,35 @@ def test_cascade_rerun_adds_nothing(spark, sf_mid):
 def test_peer_alerts_rerun_adds_nothing(spark, sf_mid):
     out = alerting.peer_anomaly_alerts_job(spark, sf_mid)
     n = out.count()
-    ledger = Job(spark, sf_mid).out("anomaly_alerts")
-    before = spark.read.parquet(ledger).count()
+
+    def in_ledger():
+        ledger = sinks.read_current(spark, Job(spark, sf_mid).out(alerting.LEDGER))
+        return ledger.join(out.select("alert_id"), "alert_id", "left_semi").count(), ledger.count()
+
+    before = in_ledger()
     alerting.peer_anomaly_alerts_job(spark, sf_mid).count()
-    assert spark.read.parquet(ledger).count() == before == n
+    assert in_ledger() == before
+    assert before[0] == n
     assert out.where(F.col("priority") != "1").count() == 0
+
+
+def test_later_runs_see_earlier_alerts_and_decisions(spark, sf_small):
+    """An alert raised by one run suppresses the account in the next, until an analyst closes it."""
+    job = Job(spark, sf_small)
+    # Made-up candidates; the accounts have no history.
+    cands = spark.createDataFrame([(900001, 0.9), (900002, 0.7)], "acct_no long, probability double")
+    run = replace(alerting.BUSTOUT, model_version="ledger_test", as_of="2021-02-28", now="2021-03-02 00:00:00")
+    first = alerting.run_cascade(job, cands, run, "probability").collect()
+    assert {r["status"] for r in first} == {"open"}
+    later = replace(run, as_of="2021-03-31", now="2021-04-02 00:00:00")
+    second = {r["acct_no"]: r for r in alerting.run_cascade(job, cands, later, "probability").collect()}
+    ids = {r["acct_no"]: r["alert_id"] for r in first}
+    assert {a: r["parent_alert_id"] for a, r in second.items()} == ids
+    decisions = spark.createDataFrame([(ids[900001], "closed", "false_positive")],
+                                      "alert_id string, status string, resolution string")
+    size = alerting.alert_ledger(job).count()
+    updated = alerting.apply_alert_decisions(spark, sf_small, decisions, ("status", "resolution"))
+    assert updated.count() == size == alerting.alert_ledger(job).count()
+    last = replace(run, as_of="2021-04-30", now="2021-05-02 00:00:00")
+    third = {r["acct_no"]: r["status"] for r in alerting.run_cascade(job, cands, last, "probability").collect()}
+    assert third == {900001: "open", 900002: "suppressed"}
