@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentrix.operators import cohorts as C
 from sentrix.operators import evaluation as E
 from sentrix.operators import forests as T
-from sentrix.operators.explain import tree_shapley
+from sentrix.operators.explain import class_shapley, tree_shapley
 from sentrix.operators.features import category_levels, collect_levels
 from sentrix.plans.context import Job
 from sentrix.sources import sinks
@@ -194,6 +194,15 @@ def explain_high_risk_job(spark: SparkSession, data_dir: str, threshold: float =
                                    model_version=MODEL_VERSION).drop("explained_at")
 
 
+def explain_high_risk_class_job(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """What puts parties in the high-risk class: Shapley values of the decision
+    itself rather than the probability, against the TN cohort."""
+    job = Job(spark, data_dir)
+    forest = load_forest(job)
+    risky = scored_rows(job, forest).where(F.col("probability") >= threshold)
+    return class_shapley(risky, forest, tn_cohort(predictions(job, forest)), ["party_id"], threshold)
+
+
 def pack_explanations(values: DataFrame, rows: DataFrame, features: list, categorical: dict,
                       id_col: str = "instance_id") -> DataFrame:
     """One row per instance: ``attributions`` maps '<feature>_attrb' to its

@@ -132,6 +132,20 @@ def test_class_shapley_matches_enumeration(spark, sf_small):
         for f in features:
             assert got[f] == pytest.approx(want[f], abs=1e-9), f
         assert got.sum() == pytest.approx(cls(x) - base, abs=1e-9)
+    sampled = class_shapley(spark.createDataFrame(explained), forest, spark.createDataFrame(background), ["party_id"],
+                            permutations=400).toPandas()
+    both = values.merge(sampled, on=["party_id", "feature"], suffixes=("", "_sampled"))
+    assert len(both) == len(values)
+    assert (both.shap_value - both.shap_value_sampled).abs().max() < 0.15
+    assert both.groupby("party_id").shap_value_sampled.sum().to_numpy() == pytest.approx(
+        both.groupby("party_id").shap_value.sum().to_numpy(), abs=1e-9)
+
+
+def test_high_risk_class_values_add_up(spark, sf_small):
+    """Parties in the class, explained against parties outside it: values sum to 1."""
+    out = FM.explain_high_risk_class_job(spark, sf_small).toPandas()
+    assert len(out)
+    assert out.groupby("party_id").shap_value.sum().to_numpy() == pytest.approx(1.0, abs=1e-9)
 
 
 def test_explanation_cache_serves_repeats(spark, sf_small):

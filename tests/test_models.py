@@ -62,6 +62,10 @@ def test_forest_training_scoring_and_registry(spark, sf_mid):
     assert ((batch.probability >= 0.5).astype(int) == batch.prediction).all()
     runs = lineage(job).toPandas()
     assert {"train", "score"} <= set(runs.run_type)
+    B.evaluate(spark, sf_mid)
+    runs = lineage(job).toPandas()
+    own = runs[(runs.model_version == B.MODEL_VERSION) & (runs.run_type == "train")]
+    assert (own.evaluation_table == "model_evaluation").all() and len(own)
 
 
 def test_spark_forest_nodes_reproduce_probability(spark, sf_mid):
