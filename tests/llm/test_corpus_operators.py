@@ -100,6 +100,26 @@ def test_packing_puts_like_documents_together():
     assert sum(len(m) == 1 for m in mates.values()) >= 0.8 * len(mates)
 
 
+def test_packing_finds_like_documents_anywhere(spark, tokenizer, monkeypatch):
+    """Pairs that stand in different partitions, in more documents than fit in one shard, meet in a shard."""
+    prepare(spark)
+    monkeypatch.setattr(packing, "SHARD_DOCS", 100)
+    rng = random.Random(8)
+    topics = [[made_up(rng, 1).strip(",.") + str(i) for i in range(12)] for _ in range(8)]
+    firsts = [" ".join(rng.choices(topics[i % 8], k=20)) for i in range(300)]
+    rows = list(enumerate(firsts + [t + " end" for t in firsts]))
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2), tokenizer, window=512)
+    shard = {p["doc_id"]: p["sequence_id"] >> 32 for p in pieces.collect()}
+    assert len(shard) == 600 and len(set(shard.values())) >= 6
+    assert sum(shard[i] == shard[i + 300] for i in range(300)) > 240
+
+
+def test_packing_splits_hot_leaves():
+    limit = packing.SHARD_TOKENS
+    assert packing.shards_of_leaves({0: (limit // 2, 5), 1: (limit // 2, 5), 3: (3 * limit, 9), 4: (1, packing.SHARD_DOCS)}) == \
+        {0: (0, 1), 1: (0, 1), 3: (1, 3), 4: (4, 1)}
+
+
 def test_fingerprints(docs, texts):
     own = [t or "" for t in texts]
     got = sorted(fingerprints.compare_with_edits(docs).collect(), key=lambda r: r["doc_id"])
