@@ -4,8 +4,8 @@ Documents are weighed by BM25 with the document frequencies and the mean
 length of all documents.  A tree that splits them by content deals them to
 shards, so that like documents share a shard wherever they stood in the input.
 Each shard has an inverted index over its token ids.  A window starts with a
-document not yet used; the index returns its nearest unused neighbours,
-and these fill the window in order of score.  The document that
+document not yet used; the index returns its nearest unused neighbours under
+all its terms, and these fill the window in order of score.  The document that
 crosses the window's end is cut there, and its rest seeds the next window, so
 windows are full.  What remains at the end of a shard is cut into sequences
 whose lengths are powers of two, which need no padding.
@@ -28,8 +28,6 @@ from sentrix.llm.workers import per_worker
 SHARD_TOKENS, SHARD_DOCS = 3_000_000, 8_000
 #: Terms of more than one in so many documents of a shard have a full row there.
 COMMON = 8
-#: A seed is looked up by so many of its highest-weighted terms.
-QUERY_TERMS = 16
 K1, B = 1.2, 0.75
 #: Numbers in a document's sketch; leaves of the content tree per shard; documents per leaf that the tree is fitted on.
 SKETCH, LEAVES, FITTED = 64, 4, 16
@@ -75,9 +73,7 @@ class ShardIndex:
     def __init__(self, docs: list[np.ndarray], weights: Weights):
         self.size = len(docs)
         doc, term, weight = weights.terms(docs)
-        by_weight = np.lexsort((-weight, doc))
-        first = np.searchsorted(doc, np.arange(self.size + 1))
-        self.terms = [term[by_weight[a:min(b, a + QUERY_TERMS)]] for a, b in zip(first[:-1], first[1:])]
+        self.terms = np.split(term, np.searchsorted(doc, np.arange(1, self.size)))
         by_term = np.argsort(term, kind="stable")
         self.docs, self.weights = doc[by_term], weight[by_term]
         df = np.bincount(term)
@@ -92,7 +88,7 @@ class ShardIndex:
             row[self.docs[a:b]] = self.weights[a:b]
 
     def scores(self, seed: int) -> np.ndarray:
-        """BM25 score of every document of the shard for the seed's query terms."""
+        """BM25 score of every document of the shard for all terms of the seed."""
         terms = self.terms[seed]
         rows = self.row[terms]
         asked = np.zeros(len(self.rows), np.float32)
@@ -104,7 +100,7 @@ class ShardIndex:
         return scores
 
     def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share a query term with the seed, best first; of equals, the first."""
+        """Unused documents that share a term with the seed, best first; of equals, the first."""
         scores = self.scores(seed)
         scores[used] = 0
         found = np.flatnonzero(scores)

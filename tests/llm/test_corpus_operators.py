@@ -100,6 +100,26 @@ def test_packing_puts_like_documents_together():
     assert sum(len(m) == 1 for m in mates.values()) >= 0.8 * len(mates)
 
 
+def test_packing_scores_all_terms():
+    """Neighbours come in the order of their BM25 score for every term of a long document."""
+    rng = np.random.default_rng(4)
+    shard = [rng.zipf(1.3, n).clip(max=900).astype("<u4") for n in rng.integers(30, 400, 60)]
+    sets, mean = [set(d.tolist()) for d in shard], np.mean([len(d) for d in shard])
+    df = {t: sum(t in s for s in sets) for t in set().union(*sets)}
+
+    def score(seed, doc):
+        tf = {t: np.sum(shard[doc] == t) for t in sets[seed] & sets[doc]}
+        return sum(np.log1p((60 - df[t] + 0.5) / (df[t] + 0.5)) * n * 2.2
+                   / (n + 1.2 * (0.25 + 0.75 * len(shard[doc]) / mean)) for t, n in tf.items())
+
+    index, used = packing.ShardIndex(shard, packing.Weights.of(shard)), np.arange(60) % 7 == 0
+    for seed in range(0, 60, 7):
+        found = index.neighbours(seed, used)
+        assert sorted(found) == [d for d in range(60) if not used[d] and sets[seed] & sets[d]]
+        scores = [score(seed, d) for d in found]
+        assert scores == pytest.approx(sorted(scores, reverse=True), rel=1e-5)
+
+
 def test_packing_finds_like_documents_anywhere(spark, tokenizer, monkeypatch):
     """Pairs that stand in different partitions, in more documents than fit in one shard, meet in a shard."""
     prepare(spark)
