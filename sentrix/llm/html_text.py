@@ -1,12 +1,12 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped so that each block element becomes a line.  Elements that by
-name, class, id or role hold menus, notices, adverts, comments and the like
-count as lines without text, as does link text.  The lengths are summed over
-a sliding window of lines; the text runs from the point where the sum surges
-to the point where it dives for good.  Where the page marks its article, only
-lines inside it have a length, so surge and dive fall on its ends and short
-paragraphs stay.
+name, class, id or role hold menus, notices, adverts, comments and the like are
+left out; those that frame a page leave a line without text, and link text has
+no length.  The lengths are summed over a sliding window of lines; the text
+runs from the point where the sum surges to the point where it dives for good,
+and on over short lines of text that adjoin.  Where the page marks its article,
+that mark decides: all lines inside it adjoin, and no others have a length.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Lines summed on each side of a line, and the share of the highest sum that counts as text.
-REACH, SURGE = 1, 0.2
+#: Lines summed on each side of a line, and the characters from which on the sum counts as text:
+#: a fixed number, which no long paragraph raises.
+REACH, SURGE = 1, 40
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|</?[a-zA-Z!?][^<>]*\Z|[^<]+|<", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -39,13 +40,16 @@ _ASIDE_WORDS = {
     "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "promoted",
     "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "widget"}
+#: Of these, what frames a page; adverts and the like also stand amid the text.
+_FRAME = {"comments", "footer", "header", "masthead", "menu", "nav", "navbar", "navigation", "sidebar"}
 _WHOLE = {"html", "body", "main", "article"}
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
            "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
 def lines(html: str) -> Iterator[tuple[str, int, bool]]:
-    """(text, characters outside links, inside the article) of each block with text, in page order."""
+    """(text, characters outside links, inside the article) of each block with text, in page order;
+    an empty text where something that frames the page is left out."""
     open_, parts, plain = [], [], 0  # open_: (tag, beside the article, article)
     aside = article = links = at = 0
     while at < len(html):
@@ -89,6 +93,8 @@ def lines(html: str) -> Iterator[tuple[str, int, bool]]:
             beside = False  # an article's own heading
         if tag == "article" and words & {"comment", "comments", "reply", "replies", "related", "promo"}:
             beside = True
+        if beside and not aside and ({tag} | words) & _FRAME:
+            yield "", 0, article > 0
         main = tag in ("article", "main") or "articlebody" in token[3].lower()
         open_.append((tag, beside, main))
         aside, article, links = aside + beside, article + main, links + (tag == "a")
@@ -99,14 +105,20 @@ def lines(html: str) -> Iterator[tuple[str, int, bool]]:
 def main_text(html: str) -> str:
     """The text between surge and dive, one block per line; empty if there is none."""
     found = list(lines(html))
-    marked = any(inside for _, _, inside in found)
-    sizes = [(len(text) if inside else 0) if marked else plain for text, plain, inside in found]
-    sums = [sum(sizes[max(0, i - REACH):i + REACH + 1]) for i in range(len(sizes))]
-    level = 0 if marked else SURGE * max(sums, default=0)
-    high = [i for i, (total, own) in enumerate(zip(sums, sizes)) if own and total > level]
-    if not high:
+    if any(inside and text for text, _, inside in found):
+        found = [(text, len(text), inside) for text, _, inside in found if inside and text]
+    sizes = [plain for _, plain, _ in found]
+    if not any(sizes):
         return ""
-    return "\n".join(text for (text, _, _), own in list(zip(found, sizes))[high[0]:high[-1] + 1] if own)
+    sums = [sum(sizes[max(0, i - REACH):i + REACH + 1]) for i in range(len(sizes))]
+    level = min(SURGE, max(sums))
+    high = [i for i, (total, own) in enumerate(zip(sums, sizes)) if own and total >= level] or [sizes.index(max(sizes))]
+    first, last = high[0], high[-1]
+    while first and sizes[first - 1]:
+        first -= 1
+    while last + 1 < len(sizes) and sizes[last + 1]:
+        last += 1
+    return "\n".join(text for text, own, _ in found[first:last + 1] if own)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

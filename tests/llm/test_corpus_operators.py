@@ -189,6 +189,14 @@ def test_main_text():
     assert html_text.main_text("") == html_text.main_text("<p") == ""
 
 
+def test_short_paragraphs_beside_a_long_one():
+    """Pages without an article mark keep them; what stands beyond a menu or link line is left out."""
+    text = ["Title", "By us.", "Short.", "A long paragraph. " * 200, "Brief.", "Ok.", "End."]
+    body = "".join(f"<p>{t}</p>" for t in text)
+    page = f"<div>Site</div><nav>Menu</nav><div>{body}</div><p><a href=x>Next page</a></p><div>(c)</div>"
+    assert html_text.main_text(page) == "\n".join(t.strip() for t in text)
+
+
 def test_languages(spark):
     rng = random.Random(5)
     say = {"aa": "lorem dolor amet sit", "bb": "zwölf boxkämpfer jagen", None: "lorem"}
