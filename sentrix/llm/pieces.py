@@ -20,6 +20,8 @@ _CUTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 #: Below this character, texts are in composed form already and case mapping is per character.
 _SIMPLE_BELOW = "ɐ"
+#: The exception: in lower case it is an i and a combining dot, where the tokenizer cuts.
+_DOTTED = "İ"
 
 
 def _byte_letters() -> dict[int, str]:
@@ -62,7 +64,7 @@ class Pieces(dict):
 
     def encode(self, word: str) -> bytes:
         """Ids of a word not met before."""
-        if not word.isascii() and max(word) >= _SIMPLE_BELOW:
+        if not word.isascii() and (max(word) >= _SIMPLE_BELOW or _DOTTED in word):
             return self.whole(word)
         if word.isalpha():
             return self.part(word.lower())

@@ -27,7 +27,7 @@ def made_up(rng, n):
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(3)
-    out = [None, "", "  \n", "one", "one two", "one two", "É ß 東京\x1c <|endoftext|> don't", made_up(rng, 9000)]
+    out = [None, "", "  \n", "one", "one two", "one two", "É ß 東京\x1c <|endoftext|> don't", "İstanbul İyi. Dİ-x", made_up(rng, 9000)]
     for _ in range(12):
         words = made_up(rng, 120).split()
         out += [" ".join(words), " ".join(words).upper(), " ".join(words[:115] + ["x"] * 5), " ".join(words[:60])]
