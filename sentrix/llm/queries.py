@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentrix.llm import (fingerprints, html_text, language_id, ngram_join, packing, source_mix, token_counts, toxicity,
-                         vector_search, warc)
+from sentrix.llm import (centroid_clusters, decontamination, fingerprints, html_text, language_id, ngram_join, packing,
+                         phrase_mining, source_mix, token_counts, toxicity, vector_search, warc)
 from sentrix.llm.storage import prepare, scratch_path
 from sentrix.sources.tables import table_path
 
@@ -89,3 +89,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash-tree fingerprints of every document and of an edited copy, with their likeness."""
     return fingerprints.compare_with_edits(_table(spark, data_dir, "documents"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return phrase_mining.collocations(_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of ten words of a benchmark item, and the items they come from."""
+    found = decontamination.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    digest = F.sha2(F.array_join("items", ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), "contaminated")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster after three rounds around 16 centroids, with the distances within the clusters."""
+    return centroid_clusters.cluster(_table(spark, data_dir, "embeddings"))
