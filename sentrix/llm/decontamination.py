@@ -29,13 +29,17 @@ GAPS = np.ones(256, bool)
 GAPS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
 #: Phrases looked up in one pass over the index, and starts checked at once.
-BLOCK, STARTS = 200_000, 1 << 20
+BLOCK, STARTS = 200_000, 1 << 18
+
+#: Bytes of text in a shard, unless one document alone is longer.  Lists of small
+#: shards are short-lived small objects for the JVM.
+SHARD_BYTES = 1 << 18
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = string_buffers(batch.column("text"))
-        for first, last, part, at in slices(data, offsets):
+        for first, last, part, at in slices(data, offsets, SHARD_BYTES):
             starts, ends, bounds = word_spans(part, at, GAPS)
             words = span_hashes(part, starts, ends)
             order = np.argsort(words, kind="stable")
