@@ -325,26 +325,36 @@ def month_ends(year: int) -> list:
     return [dt.date(year, m, calendar.monthrange(year, m)[1]) for m in range(1, 13)]
 
 
-def trailing_features(parties: DataFrame, txns: DataFrame, as_of_dates: list, days: int = 30) -> DataFrame:
+def in_windows(txns: DataFrame, as_of_dates: list, days: int = 30, extra: tuple = ()) -> DataFrame:
+    """Every distinct transaction once for each as-of date whose window covers its event date."""
+    dates = F.array(*[F.lit(d) for d in as_of_dates])
+    columns = ["party_id", "amount", "txn_type", *extra]
+    return (txns.dropDuplicates(["txn_id"]).select(*columns, F.to_date("txn_ts").alias("d"))
+            .select(*columns, F.explode(F.filter(dates, lambda a: (a >= F.col("d")) & (F.date_sub(a, days) < F.col("d"))))
+                    .alias("as_of_date")))
+
+
+def _window_totals() -> list:
+    return [F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("amount_sum"), F.max("amount").alias("amount_max"),
+            F.sum(F.when(F.col("txn_type") == "cash_advance", F.col("amount")).otherwise(0.0)).alias("cash_advance_sum")]
+
+
+def trailing_features(parties: DataFrame, txns: DataFrame, as_of_dates: list, days: int = 30,
+                      posted_within: int | None = None) -> DataFrame:
     """Per party and as-of date: count, sum, max and cash-advance sum of amounts
     of transactions whose event date lies in (as_of - days, as_of]; zero-filled.
+    With ``posted_within``, only what was posted so many days after the as-of date.
 
     Each transaction is expanded to the (at most a few) as-of dates whose
     window covers it, so no join against the date list is needed, and the
     aggregate combines map-side before its shuffle.
     """
+    if posted_within is None:
+        windowed = in_windows(txns, as_of_dates, days)
+    else:
+        windowed = in_windows(txns, as_of_dates, days, ("posted_ts",)).where(posted_in_time(F.col("as_of_date"), posted_within))
+    agg = windowed.groupBy("party_id", "as_of_date").agg(*_window_totals())
     dates = F.array(*[F.lit(d) for d in as_of_dates])
-    d = F.to_date("txn_ts")
-    windowed = (txns.dropDuplicates(["txn_id"])
-                .select("party_id", "amount", "txn_type", d.alias("d"))
-                .select("party_id", "amount", "txn_type",
-                        F.explode(F.filter(dates, lambda a: (a >= F.col("d")) & (F.date_sub(a, days) < F.col("d"))))
-                        .alias("as_of_date")))
-    agg = windowed.groupBy("party_id", "as_of_date").agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        F.sum("amount").alias("amount_sum"),
-        F.max("amount").alias("amount_max"),
-        F.sum(F.when(F.col("txn_type") == "cash_advance", F.col("amount")).otherwise(0.0)).alias("cash_advance_sum"))
     grid = parties.select("party_id").distinct().select("party_id", F.explode(dates).alias("as_of_date"))
     return (grid.join(agg, ["party_id", "as_of_date"], "left")
             .select("party_id", "as_of_date",
@@ -353,3 +363,23 @@ def trailing_features(parties: DataFrame, txns: DataFrame, as_of_dates: list, da
                     F.coalesce("amount_max", F.lit(0.0)).alias("amount_max"),
                     F.coalesce("cash_advance_sum", F.lit(0.0)).alias("cash_advance_sum")))
 
+
+def posted_in_time(as_of, grace_days: int):
+    """Whether a transaction had been posted when the features of its as-of date were computed."""
+    return F.coalesce(F.to_date("posted_ts") <= F.date_add(as_of, grace_days), F.lit(False))
+
+
+def restated_features(parties: DataFrame, txns: DataFrame, as_of_dates: list, days: int = 30,
+                      grace_days: int = 3) -> DataFrame:
+    """``trailing_features`` of the (party, as-of date) pairs that late postings made wrong.
+
+    The features of a date are first computed ``grace_days`` later; what is
+    posted after that is late.  ``late_count`` counts a pair's late
+    transactions and ``first_amount_sum`` is its amount as first computed.
+    Event and posting time are compared in one aggregate, combined map-side.
+    """
+    known = posted_in_time(F.col("as_of_date"), grace_days)
+    agg = in_windows(txns, as_of_dates, days, ("posted_ts",)).groupBy("party_id", "as_of_date").agg(
+        F.count_if(~known).alias("late_count"),
+        F.sum(F.when(known, F.col("amount")).otherwise(0.0)).alias("first_amount_sum"), *_window_totals())
+    return agg.where("late_count > 0").join(parties.select("party_id").distinct(), "party_id", "left_semi")

@@ -8,10 +8,17 @@ nothing.  The decisions are stored once so both appends see the same rows.
 
 The ledger continues the input's alert history: later runs suppress against
 alerts that earlier runs raised and against what analysts decided on them.
+Past runs can be replayed in order on a ledger of their own; each then sees the
+ledger as it stood at its own time, so running one again changes nothing.
 """
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +55,27 @@ def alert_ledger(job: Job, before: str | None = None, ledger: str = LEDGER) -> D
     return earlier.unionByName(own.select(*history.columns))
 
 
+def raised_alerts(job: Job, now: str, ledger: str = LEDGER) -> DataFrame:
+    """The ledger's own alerts from before ``now``; those closed later are open."""
+    schema = job.table("alert_history").schema
+    own = sinks.read_current(job.spark, job.out(ledger), schema)
+    if own is None:
+        return job.spark.createDataFrame([], schema)
+    at = F.lit(now).cast("timestamp")
+    undone = F.coalesce(F.col("closed_at") > at, F.lit(False))
+    return own.where(F.col("opened_at") < at).select(*[
+        F.when(undone, F.lit("open" if c == "status" else None)).otherwise(F.col(c)).alias(c)
+        if c in ("status", "closed_at", "resolution") else F.col(c) for c in schema.names])
+
+
+def ledger_at(job: Job, now: str, ledger: str = LEDGER) -> DataFrame:
+    """The input's alert history and the ledger as they stood at ``now``.  The
+    history keeps the statuses it has; only its later alerts are left out."""
+    own = raised_alerts(job, now, ledger)
+    history = job.table("alert_history").where(F.col("opened_at") <= F.lit(now).cast("timestamp"))
+    return history.join(own.select("alert_id"), "alert_id", "left_anti").select(*own.columns).unionByName(own)
+
+
 def bustout_candidates(job: Job, run: L.AlertRun = BUSTOUT) -> DataFrame:
     return L.alert_candidates(job.table("model_scores"), run.model_version, run.as_of, run.threshold)
 
@@ -90,28 +118,77 @@ def first_time_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.open_alerts(fresh, BUSTOUT, "probability").select("object_id", "score", "status", "priority")
 
 
-def run_cascade(job: Job, cands: DataFrame, run: L.AlertRun, score_col: str, write: bool = True) -> DataFrame:
-    """Decide, then append alerts and audit rows and record the run.
+def audit_table(ledger: str) -> str:
+    """Table of the suppressions behind a ledger's alerts."""
+    return "alert_suppression" if ledger == LEDGER else f"{ledger}_suppression"
+
+
+def run_cascade(job: Job, cands: DataFrame, run: L.AlertRun, score_col: str, write: bool = True,
+                ledger: str = LEDGER, alerts: DataFrame | None = None) -> DataFrame:
+    """Decide against ``alerts`` (by default the ledger before the run), then
+    append alerts and audit rows and record the run.
 
     The candidates feed every rule, so they are computed once and read back
     rather than re-derived from the score table by each rule.
     """
     if write:
         cands = sinks.materialize(cands, job.out("staging", f"candidates_{run.crime_type}_{run.model_version}_{run.as_of}"))
-    decisions = L.alert_cascade(cands, alert_ledger(job, run.now), job.table("alert_suppression"),
-                                job.table("feature_snapshot"), run, score_col)
+    alerts = alert_ledger(job, run.now, ledger) if alerts is None else alerts
+    decisions = L.alert_cascade(cands, alerts, job.table("alert_suppression"), job.table("feature_snapshot"), run,
+                                score_col)
     if not write:
         return decisions
     decisions = sinks.materialize(decisions, job.out("staging", f"decisions_{run.crime_type}_{run.model_version}_{run.as_of}"))
-    sinks.append_to_current(L.decision_alerts(decisions, run, score_col), job.out(LEDGER), ["alert_id"],
+    sinks.append_to_current(L.decision_alerts(decisions, run, score_col), job.out(ledger), ["alert_id"],
                             ["crime_type"])
-    sinks.append_new(L.suppression_audit(decisions, run), job.out("alert_suppression"), ["alert_id"],
-                     ["crime_type"])
+    sinks.append_new(L.suppression_audit(decisions, run), job.out(audit_table(ledger)), ["alert_id"], ["crime_type"])
     record_run(job, run_type="alert", model_id=run.model_id, model_version=run.model_version,
-               as_of=run.as_of, outputs=["alerts", "alert_suppression"], run_at=run.now)
+               as_of=run.as_of, outputs=[ledger, audit_table(ledger)], run_at=run.now)
     return decisions
 
 
+def monthly_runs(run: L.AlertRun, months: int, delay_days: int = 2) -> list:
+    """``run`` at its own as-of date and at the month ends before it, oldest
+    first, each running ``delay_days`` after its as-of date."""
+    last = dt.date.fromisoformat(run.as_of)
+    out = []
+    for back in reversed(range(months)):
+        year, month = divmod(last.year * 12 + last.month - 1 - back, 12)
+        as_of = dt.date(year, month + 1, calendar.monthrange(year, month + 1)[1])
+        out.append(replace(run, as_of=str(as_of), now=f"{as_of + dt.timedelta(delay_days)} 00:00:00"))
+    return out
+
+
+def replay_runs(spark: SparkSession, data_dir: str, runs: list, ledger: str,
+                review: Callable[[DataFrame, L.AlertRun], DataFrame] | None = None) -> DataFrame:
+    """Run bust-out alerting for ``runs`` in order on one ledger and return it.
+
+    Each run suppresses against the alert history and what earlier runs raised,
+    as they stood at its time.  Before every run but the first,
+    ``review(alerts, run)`` may return decisions (alert_id, status, closed_at,
+    resolution) on the alerts raised so far.  Runs that are already in the
+    ledger add nothing.
+
+    Rows: the history and all raised alerts, each with the reason and the
+    parent of its suppression, if it was suppressed.
+    """
+    job = Job(spark, data_dir)
+    for i, run in enumerate(runs):
+        if review is not None and i:
+            decisions = sinks.materialize(review(raised_alerts(job, run.now, ledger), run),
+                                          job.out("staging", f"reviews_{run.as_of}"))
+            apply_alert_decisions(spark, data_dir, decisions, ("status", "closed_at", "resolution"), ledger)
+        run_cascade(job, bustout_candidates(job, run), run, "probability", ledger=ledger, alerts=ledger_at(job, run.now, ledger))
+    why = ["alert_id", "suppression_reason", "parent_alert_id"]
+    audit = job.table("alert_suppression").select(*why)
+    own = sinks.read_if_exists(spark, job.out(audit_table(ledger)))
+    if own is not None:
+        audit = audit.unionByName(own.select(*why))
+    return (alert_ledger(job, ledger=ledger).join(audit.dropDuplicates(["alert_id"]), "alert_id", "left")
+            .select("alert_id", "object_id", "crime_type", "model_version", "as_of_date", "status", "opened_at", "closed_at",
+                    "resolution", "score", "priority", "suppression_reason", "parent_alert_id"))
+
+
 def bustout_alert_cascade_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
     d = run_cascade(job, bustout_candidates(job), BUSTOUT, "probability")
@@ -139,7 +216,6 @@ def anomaly_alert_cascade_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_anomaly_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open alerts for every account at or above the threshold, no suppression
     (priority fixed at '1'); appended to the ledger, reruns add nothing."""
-    from dataclasses import replace
     job = Job(spark, data_dir)
     run = replace(ANOMALY, fixed_priority="1")
     cands = sinks.materialize(anomaly_candidates(job, run), job.out("staging", f"anomaly_candidates_{run.as_of}"))
@@ -153,8 +229,16 @@ def apply_alert_decisions(spark: SparkSession, data_dir: str, decisions: DataFra
                           ledger: str = LEDGER) -> DataFrame:
     """Apply a batch of analyst decisions (one row per alert_id) to the alert
     ledger: matching alerts take the given columns, nothing is inserted or
-    removed.  The updated ledger is committed as one new version, so readers
-    see either the old or the new ledger, never a mix."""
+    removed.  Of the input's history, only alerts with a decision move into the
+    ledger.  It is committed as one new version, so readers see either the old
+    or the new ledger, never a mix.  Returns all alerts."""
     job = Job(spark, data_dir)
-    updated = sinks.update_from(alert_ledger(job, ledger=ledger), decisions, ["alert_id"], list(columns))
-    return spark.read.parquet(sinks.write_version(updated, job.out(ledger), ["crime_type"]))
+    history = job.table("alert_history")
+    own = sinks.read_current(spark, job.out(ledger), history.schema)
+    reviewed = alert_ledger(job, ledger=ledger).join(decisions.select("alert_id"), "alert_id", "left_semi")
+    if own is not None:
+        own = own.select(*history.columns)
+        reviewed = own.unionByName(reviewed.join(own.select("alert_id"), "alert_id", "left_anti").select(*own.columns))
+    updated = sinks.update_from(reviewed, decisions, ["alert_id"], list(columns))
+    sinks.write_version(updated, job.out(ledger), ["crime_type"])
+    return alert_ledger(job, ledger=ledger)

@@ -4,10 +4,11 @@ Training standardises the numeric clustering features of one as-of date
 (population deviation, nulls as 0), gives categorical ones a 0/1 column per
 level, fits k-means (k-means|| start, the best of several seeded runs),
 assigns every account to its nearest centroid, registers the model with its
-scaler and levels, appends the assignments to the assignment log and writes
-each cluster's profile (statistics, importances, centroid) and histograms.
-Reclustering assigns new or all accounts with a stored model, without
-refitting; refreshing recomputes the statistics of the stored profile.
+scaler and levels, starts the version's part of the assignment log anew and
+writes each cluster's profile (statistics, importances, centroid) and
+histograms.  Reclustering assigns new or all accounts with a stored model,
+without refitting, and adds to the log; refreshing recomputes the statistics
+of the stored profile.
 
 Centroids, scalers and per-cluster profiles are small (clusters x features)
 and reach the driver; accounts never do.
@@ -40,6 +41,7 @@ SEGMENT_VERSION = "pg_kmeans_v2"
 MIXED_SET_VERSION, MIXED_MODEL_VERSION = 2, "pg_kmeans_mixed_v1"
 K, MAX_ITER, N_INIT, SEED = 8, 300, 10, 7
 ASSIGNMENT_KEY = ["model_version", "object_type", "object_id", "as_of_date", "score_date"]
+ASSIGNMENT_PARTITIONS = ["model_version", "as_of_date"]
 PROFILE_KEY = ["cluster_id", "feature"]
 PROFILE_SCHEMA = ("cluster_id int, feature string, avg_value double, min_value double, max_value double, "
                   "std_value double, feature_importance double, centroid double")
@@ -140,8 +142,9 @@ def train_peer_groups(spark: SparkSession, data_dir: str, set_id=SET_ID, set_ver
                        "cost": fit.cost})
     assigned = sinks.materialize(P.assign_clusters(points, inputs, fit.centroids, "acct_no"),
                                  job.out("staging", f"cluster_assigned_{model_version}"))
-    log = P.stamp_assignments(assigned, "acct_no", model_version, as_of, score_date)
-    sinks.append_new(log, job.out("cluster_assignments"), ASSIGNMENT_KEY, ["model_version"])
+    # Groups of an earlier model of this version mean nothing under the new one.
+    log = P.stamp_assignments(assigned, "acct_no", model_version, as_of, score_date).drop("model_version")
+    sinks.replace_partition(log, job.out("cluster_assignments"), ["as_of_date"], model_version=model_version)
     members = sinks.materialize(raw.join(assigned.select("acct_no", "cluster_id"), "acct_no"),
                                 job.out("staging", f"cluster_members_{model_version}"))
     profile_clusters(job, members, feats, encoders, fit.centroids, spec.profile_columns, model_version)
@@ -153,13 +156,13 @@ def train_peer_groups(spark: SparkSession, data_dir: str, set_id=SET_ID, set_ver
 def log_assignments(spark: SparkSession, data_dir: str, points: DataFrame, features: list, centroids: list,
                     model_version: str, as_of: str, score_date: str, id_col: str = "acct_no") -> DataFrame:
     """Assign points to the nearest of the given centroids (ties to the lower
-    id), stamp them and append them to the assignment log; returns the
-    stamped rows."""
+    id), stamp them and add them to the assignment log, in place of rows with
+    the same dates; returns the stamped rows."""
     job = Job(spark, data_dir)
     stamped = P.stamp_assignments(P.assign_clusters(points, features, centroids, id_col), id_col,
                                   model_version, as_of, score_date)
     stamped = sinks.materialize(stamped, job.out("staging", f"assign_{model_version}"))
-    sinks.append_new(stamped, job.out("cluster_assignments"), ASSIGNMENT_KEY, ["model_version"])
+    sinks.upsert_partitions(stamped, job.out("cluster_assignments"), ASSIGNMENT_KEY, ASSIGNMENT_PARTITIONS)
     return stamped
 
 
@@ -211,7 +214,8 @@ def recluster(spark: SparkSession, data_dir: str, snapshot: DataFrame, model_ver
               score_date: str, mode: str = "new") -> DataFrame:
     """Assign accounts of ``snapshot`` with a stored model, without refitting:
     ``new`` only accounts the model has never assigned, ``all`` everyone,
-    ``none`` nobody.  New assignments are appended to the log and returned."""
+    ``none`` nobody.  The assignments are returned and added to the log, in
+    place of rows with the same dates."""
     if mode not in ("none", "new", "all"):
         raise ValueError("mode must be none, new or all")
     job = Job(spark, data_dir)
@@ -226,7 +230,7 @@ def recluster(spark: SparkSession, data_dir: str, snapshot: DataFrame, model_ver
             rows = P.unassigned(rows, log.where(F.col("model_version") == model_version), "acct_no", "object_id")
     stamped = P.stamp_assignments(model.assign(rows), "acct_no", model_version, as_of, score_date)
     stamped = sinks.materialize(stamped, job.out("staging", f"recluster_{model_version}"))
-    sinks.append_new(stamped, log_path, ASSIGNMENT_KEY, ["model_version"])
+    sinks.upsert_partitions(stamped, log_path, ASSIGNMENT_KEY, ASSIGNMENT_PARTITIONS)
     return stamped
 
 

@@ -194,13 +194,17 @@ def explain_high_risk_job(spark: SparkSession, data_dir: str, threshold: float =
                                    model_version=MODEL_VERSION).drop("explained_at")
 
 
-def explain_high_risk_class_job(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def explain_decisions_job(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """What puts parties in the high-risk class: Shapley values of the decision
-    itself rather than the probability, against the TN cohort."""
+    itself rather than the probability, against the TN cohort; stored with
+    version and run time."""
     job = Job(spark, data_dir)
     forest = load_forest(job)
-    risky = scored_rows(job, forest).where(F.col("probability") >= threshold)
-    return class_shapley(risky, forest, tn_cohort(predictions(job, forest)), ["party_id"], threshold)
+    risky = sinks.materialize(scored_rows(job, forest).where(F.col("probability") >= threshold),
+                              job.out("staging", f"high_risk_rows_{MODEL_VERSION}"))
+    values = class_shapley(risky, forest, tn_cohort(predictions(job, forest)), ["party_id"], threshold)
+    return sinks.replace_partition(values.withColumn("explained_at", F.lit(RUN_AT).cast("timestamp")),
+                                   job.out("decision_explanations"), model_version=MODEL_VERSION).drop("explained_at")
 
 
 def pack_explanations(values: DataFrame, rows: DataFrame, features: list, categorical: dict,

@@ -117,16 +117,18 @@ def upsert_feature_snapshots(spark: SparkSession, data_dir: str, batch: DataFram
     """Merge corrected snapshot rows into the snapshot table by (account, date):
     keys in the batch take the batch row, other rows stay, new keys are added.
 
-    The merged table is committed as one new version, so a failed run leaves
-    the previous version intact and a rerun with the same batch gives the
-    same table.  ``initial`` seeds the table when it does not exist yet.
+    The table is partitioned by as-of date, and only the dates in the batch are
+    written again.  A rerun with the same batch gives the same table.
+    ``initial`` seeds the table when it does not exist yet.
     """
     job = Job(spark, data_dir)
     path = job.out("snapshot_table")
-    current = sinks.read_current(spark, path)
-    if current is None:
+    if sinks.read_if_exists(spark, path, batch.schema) is None:
         if initial is None:
             raise LookupError(f"no snapshot table at {path} and no initial rows given")
-        current = initial
-    merged = sinks.upsert_by_key(current, batch.dropDuplicates(SNAPSHOT_KEY), SNAPSHOT_KEY)
-    return spark.read.parquet(sinks.write_version(merged, path))
+        sinks.replace_partitions(sinks.for_partitioned_write(initial, ["fc_agg_summary_date"], ["acct_no"]), path,
+                                 ["fc_agg_summary_date"])
+    # Stored once, as the merge reads the batch several times.
+    batch = sinks.materialize(batch.dropDuplicates(SNAPSHOT_KEY), job.out("staging", "snapshot_batch"))
+    sinks.upsert_partitions(batch, path, SNAPSHOT_KEY, ["fc_agg_summary_date"])
+    return spark.read.schema(batch.schema).parquet(path)

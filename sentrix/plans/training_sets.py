@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentrix.operators import datasets as D
+from sentrix.operators import drift as DR
 from sentrix.operators import features as FE
 from sentrix.plans.context import Job
 from sentrix.sources import sinks
@@ -90,6 +91,33 @@ def trailing_txn_features_job(spark: SparkSession, data_dir: str, year: int = 20
     return FE.trailing_features(job.table("party"), txns, dates, days)
 
 
+def restate_late_features_job(spark: SparkSession, data_dir: str, year: int = 2020, grace_days: int = 3) -> DataFrame:
+    """Party features that late postings changed, restated in the stored feature table.
+
+    The table holds a row per party and month end.  It starts with the features
+    as first computed, from what was posted ``grace_days`` after each month
+    end; only restated rows change after that."""
+    job = Job(spark, data_dir)
+    dates, parties, txns = FE.month_ends(year), job.table("party"), job.table("party_txn")
+    path, key = job.out("party_features"), ["party_id", "as_of_date"]
+    restated = sinks.materialize(FE.restated_features(parties, txns, dates, grace_days=grace_days),
+                                 job.out("staging", "restated_features"))
+    if sinks.read_if_exists(spark, path, restated.schema) is None:
+        first = FE.trailing_features(parties, txns, dates, posted_within=grace_days)
+        sinks.replace_partitions(sinks.for_partitioned_write(first, ["as_of_date"], ["party_id"]), path, ["as_of_date"])
+    sinks.upsert_partitions(restated.drop("late_count", "first_amount_sum"), path, key, ["as_of_date"])
+    return restated.select(*key, "late_count", "first_amount_sum", "txn_count", "amount_sum", "amount_max", "cash_advance_sum")
+
+
+def feature_drift_job(spark: SparkSession, data_dir: str, baseline: str = "2020-06-30", set_id: int = 201,
+                      set_version: int = 1) -> DataFrame:
+    """How far every model feature has moved since the date its model was trained on."""
+    job = Job(spark, data_dir)
+    spec = FE.resolve_feature_spec(job.table("feature_catalog"), set_id, set_version)
+    rows = job.snapshots().where(F.col("fc_agg_summary_date") >= F.to_date(F.lit(baseline)))
+    return DR.feature_drift(rows, spec.numeric, spec.categorical, baseline, "fc_agg_summary_date")
+
+
 def feature_set_members_job(spark: SparkSession, data_dir: str, set_id: str = "aml_superv_01") -> DataFrame:
     job = Job(spark, data_dir)
     return FE.feature_set_members(job.table("feature_membership"), job.table("feature_metadata"), set_id)

@@ -26,7 +26,7 @@ LAKE_CONF = "spark.sentrix.lake.dir"
 
 #: Layout of the output tables; a new layout writes to a new folder, so
 #: tables of an older layout are never appended to with another schema.
-LAKE_LAYOUT = "layout-8"
+LAKE_LAYOUT = "layout-9"
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,

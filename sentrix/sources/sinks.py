@@ -8,10 +8,12 @@ files it is reading.  So:
 * ``replace_partitions`` overwrites just the partitions present in the new
   rows (dynamic partition overwrite), ``replace_partition`` a named one, which
   is empty afterwards when there are no new rows;
+* ``upsert_partitions`` merges rows by key into a partitioned table and
+  rewrites only the partitions that they fall in;
 * ``write_version`` writes a whole new copy of a table under a fresh version
-  folder; readers take the newest complete version.  Upserts and column
-  updates build the merged table as a DataFrame and commit it this way, so a
-  failed job leaves the previous version intact.
+  folder; readers take the newest complete version.  Column updates build the
+  merged table as a DataFrame and commit it this way, so a failed job leaves
+  the previous version intact.
 """
 
 from __future__ import annotations
@@ -121,16 +123,46 @@ def _partition_folder(column: str, value) -> str:
     return f"{column}={text}"
 
 
-def replace_partition(df: DataFrame, path: str, **partition) -> DataFrame:
+def replace_partition(df: DataFrame, path: str, partition_by: list | None = None, **partition) -> DataFrame:
     """Make ``df`` the whole content of one partition of the table at ``path``,
     named by its column values in order, and return the stored rows.
+    ``partition_by`` names columns that divide the partition further.
 
     Rows of an earlier write go even when ``df`` is empty."""
     target = "/".join([path, *[_partition_folder(c, v) for c, v in partition.items()]])
-    df.write.mode("overwrite").parquet(target)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
+def upsert_partitions(rows: DataFrame, path: str, key: list, partition_by: list) -> None:
+    """Merge ``rows`` into the table at ``path``: a stored row with the same
+    ``key`` is replaced, new keys are added, everything else stays.
+
+    Only the partitions that ``rows`` fall in are read and written again; the
+    files of all others stay as they are.  So ``partition_by`` must be part of
+    the key, whose columns must not be null.  ``rows`` must hold one row per
+    key and be deterministic (or materialised).  The merged partitions are
+    complete in a folder of their own before any stored one is replaced.
+    """
+    if not set(partition_by) <= set(key):
+        raise ValueError("the partition columns must belong to the key")
+    if rows.where(reduce(or_, [F.col(c).isNull() for c in key])).limit(1).count():
+        raise ValueError(f"rows with a null in their key {key}")
+    current = read_if_exists(rows.sparkSession, path, rows.schema)
+    if current is None:
+        replace_partitions(rows, path, partition_by)
+        return
+    touched = current.join(rows.select(*partition_by).distinct(), partition_by, "left_semi")
+    staged = f"{path}_merging/run={uuid.uuid4().hex}"
+    upsert_by_key(touched.select(*rows.columns), rows, key).write.mode("errorifexists").parquet(staged)
+    replace_partitions(rows.sparkSession.read.schema(rows.schema).parquet(staged), path, partition_by)
+    fs, folder = _fs(rows.sparkSession, staged)
+    fs.delete(folder, True)
+
+
 # --------------------------------------------------------------------------
 # Versioned tables
 

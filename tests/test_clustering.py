@@ -63,6 +63,7 @@ def test_training_laws(spark, sf_mid):
     log = spark.read.parquet(job.out("cluster_assignments"))
     assert log.where(F.col("model_version") == CL.MODEL_VERSION).count() == len(out)
     CL.peer_group_training_job(spark, sf_mid)
+    log = spark.read.parquet(job.out("cluster_assignments"))
     assert log.where(F.col("model_version") == CL.MODEL_VERSION).count() == len(out)
 
 
@@ -219,3 +220,26 @@ def test_stats_and_importances_share_a_profile(spark, sf_small):
     profile = CL.stored_profile(Job(spark, sf_small), CL.SEGMENT_VERSION)
     assert profile.where("avg_value is not null").count() == stats.where("avg_value is not null").count()
     assert profile.where("feature_importance is not null").count() == importances.count()
+
+
+def test_retraining_a_version_replaces_its_groups(spark, sf_small):
+    job = Job(spark, sf_small)
+    CL.train_peer_groups(spark, sf_small, model_version="test_retrained", k=3, n_init=1)
+    second = CL.train_peer_groups(spark, sf_small, model_version="test_retrained", k=8, n_init=1)
+    current = CL.features_with_cluster(job, "test_retrained", CL.AS_OF).select("acct_no", "cluster_id")
+    assert current.select("cluster_id").distinct().count() > 3
+    assert sorted(map(tuple, current.collect())) == sorted(map(tuple, second.select("acct_no", "cluster_id").collect()))
+
+
+def test_reclustering_everyone_stores_what_it_returns(spark, sf_small):
+    """Also when the same dates were assigned before, with other results."""
+    feats = ["cnt_txn_30", "util_ratio"]
+    dec = Job(spark, sf_small).snapshots("2020-12-31")
+    scaler, points = CL.standardized_points(dec, feats)
+    version, dates = "test_restated", ("2020-12-31", "2021-01-02")
+    CL.log_assignments(spark, sf_small, points, feats, [[0.0, 0.0]], version, *dates)
+    CL.register_centroids(spark, sf_small, version, feats, scaler, [[1.0, 1.0], [-1.0, -1.0]])
+    returned = CL.recluster(spark, sf_small, dec, version, *dates, "all").select("object_id", "cluster_id")
+    stored = CL.current_assignments(spark, sf_small, version).select("object_id", "cluster_id")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, returned.collect()))
+    assert returned.select("cluster_id").distinct().count() == 2

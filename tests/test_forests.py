@@ -141,9 +141,27 @@ def test_class_shapley_matches_enumeration(spark, sf_small):
         both.groupby("party_id").shap_value.sum().to_numpy(), abs=1e-9)
 
 
+def test_rows_of_a_cell_share_one_explanation(spark, sf_small):
+    """Repeated rows, rows in one cell and nulls; no background, no rows."""
+    from sentrix.operators.explain import class_shapley
+
+    job = Job(spark, sf_small)
+    forest = FM.load_forest(job)
+    rows = FM.scored_rows(job, forest).orderBy("party_id").limit(20)
+    background = rows.limit(5)
+    base = class_shapley(rows, forest, background, ["party_id"]).toPandas()
+    nudged = rows.withColumn("amt_sum_30", F.col("amt_sum_30") + 1e-9)
+    twice = class_shapley(nudged.unionByName(rows), forest, background, ["party_id"]).toPandas()
+    assert len(twice) == 2 * len(base)
+    assert twice.groupby(["party_id", "feature"]).shap_value.agg(lambda v: v.max() - v.min()).max() == 0
+    empty = rows.select("party_id", *[F.lit(None).cast(rows.schema[a].dataType).alias(a) for a in forest.attributes])
+    assert class_shapley(empty, forest, background, ["party_id"]).count() == 20 * len(forest.attributes)
+    assert class_shapley(rows, forest, background.limit(0), ["party_id"]).count() == 0
+
+
 def test_high_risk_class_values_add_up(spark, sf_small):
     """Parties in the class, explained against parties outside it: values sum to 1."""
-    out = FM.explain_high_risk_class_job(spark, sf_small).toPandas()
+    out = FM.explain_decisions_job(spark, sf_small).toPandas()
     assert len(out)
     assert out.groupby("party_id").shap_value.sum().to_numpy() == pytest.approx(1.0, abs=1e-9)
 

@@ -82,6 +82,24 @@ def test_replacing_a_partition_with_nothing_empties_it(spark):
         [("a:1", 0), ("a:1", 1), ("a:1", 2)]
 
 
+def test_upsert_rewrites_only_touched_partitions(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    schema = "id long, day string, value double"
+    rows = spark.createDataFrame([(1, "mon", 1.0), (2, "mon", 2.0), (1, "tue", 3.0)], schema)
+    sinks.upsert_partitions(rows, path, ["id", "day"], ["day"])
+    files = {f for f in spark.read.parquet(path).inputFiles() if "day=mon" in f}
+    batch = spark.createDataFrame([(1, "tue", 4.0), (5, "tue", 5.0), (6, "wed", 6.0)], schema)
+    for _ in range(2):
+        sinks.upsert_partitions(batch, path, ["id", "day"], ["day"])
+        now = spark.read.parquet(path)
+        assert sorted(map(tuple, now.select("id", "day", "value").collect())) == [
+            (1, "mon", 1.0), (1, "tue", 4.0), (2, "mon", 2.0), (5, "tue", 5.0), (6, "wed", 6.0)]
+        assert {f for f in now.inputFiles() if "day=mon" in f} == files
+    for key, bad in ((["id"], batch), (["id", "day"], batch.withColumn("id", F.lit(None).cast("long")))):
+        with pytest.raises(ValueError):
+            sinks.upsert_partitions(bad, path, key, ["day"])
+
+
 def test_keyed_append_with_null_partition_value(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ledger"
     rows = spark.createDataFrame([("a", None), ("b", "x")], "alert_id string, crime_type string")
