@@ -22,6 +22,7 @@ so a rerun produces the same ids and appending skips what exists.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -268,3 +269,47 @@ def suppression_audit(decisions: DataFrame, run: AlertRun, entity_col: str = "ac
         entity_text(entity_col).alias("object_id"), F.lit(run.crime_type).alias("crime_type"),
         "suppression_reason", "mute_start", "mute_end", "recency_value", "similarity_value")
 
+
+# --------------------------------------------------------------------------
+# Reviews
+
+
+def case_file(flagged: DataFrame, details: DataFrame, alerts: DataFrame, reasons: int = 3) -> DataFrame:
+    """One row per flagged account and reason, the strongest first.
+
+    ``flagged`` holds (acct_no, anomaly_score), ``details`` the features of
+    these accounts with value, score and peer mean.  Only positive scores are
+    reasons, ties by feature name; an account without any has one row with
+    nulls.  ``prior_alerts`` and ``open_alerts`` count its alerts of any type."""
+    why = F.struct((-F.col("feature_score")).alias("order"), "feature", "feature_value", "peer_avg", "feature_score")
+    best = (details.where("feature_score > 0").groupBy("acct_no")
+            .agg(F.slice(F.array_sort(F.collect_list(why)), 1, reasons).alias("reasons")))  # a value per anomaly feature
+    history = (alerts.select(ledger_key("object_id").alias("_key"), "status")
+               .join(_candidate_keys(flagged, "acct_no"), "_key", "left_semi").groupBy("_key")
+               .agg(F.count(F.lit(1)).alias("prior_alerts"), F.count_if(F.col("status") == "open").alias("open_alerts")))
+    return (flagged.select("acct_no", "anomaly_score", entity_text("acct_no").alias("_key"))
+            .join(best, "acct_no", "left").join(history, "_key", "left").fillna(0, ["prior_alerts", "open_alerts"])
+            .select("acct_no", "anomaly_score", "prior_alerts", "open_alerts", F.posexplode_outer("reasons").alias("at", "why"))
+            .select("acct_no", (F.coalesce("at", F.lit(0)) + 1).alias("reason_rank"), "anomaly_score", "why.feature",
+                    "why.feature_value", "why.peer_avg", "why.feature_score", "prior_alerts", "open_alerts"))
+
+
+def threshold_review(alerts: DataFrame, thresholds: list) -> DataFrame:
+    """Per crime type, model version and threshold: resolved alerts at or above
+    it, how many were true positives, and the precision and recall they give.
+
+    Alerts are counted once per (model, highest threshold reached); thresholds
+    below it are added up from these few rows."""
+    keys = ["crime_type", "model_version"]
+    hit = (F.col("resolution") == "true_positive").cast("long")
+    reached = reduce(lambda n, t: n + (F.col("score") >= F.lit(t)).cast("int"), sorted(thresholds), F.lit(0))
+    counts = (alerts.where("status = 'closed' and resolution is not null")
+              .groupBy(*keys, F.coalesce(reached, F.lit(0)).alias("reached"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(hit).alias("hits")))
+    steps = F.array(*[F.struct(F.lit(i + 1).alias("i"), F.lit(t).alias("threshold")) for i, t in enumerate(sorted(thresholds))])
+    above = F.col("reached") >= F.col("t.i")
+    sums = (counts.select("*", F.explode(steps).alias("t")).groupBy(*keys, F.col("t.threshold").alias("threshold"))
+            .agg(F.sum(F.when(above, F.col("n")).otherwise(0)).alias("alerts"),
+                 F.sum(F.when(above, F.col("hits")).otherwise(0)).alias("true_positives"), F.sum("hits").alias("all_hits")))
+    return sums.select(*keys, "threshold", "alerts", "true_positives", F.try_divide("true_positives", "alerts").alias("precision"),
+                       F.try_divide("true_positives", "all_hits").alias("recall"))

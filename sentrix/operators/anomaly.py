@@ -149,27 +149,43 @@ def peer_percentiles(rows: DataFrame, features: list, id_col: str, group_col: st
     return long.join(pct, [group_col, "feature", "value"])
 
 
-def approx_peer_percentiles(rows: DataFrame, features: list, id_col: str, group_col: str,
-                            grid: int = 1000, accuracy: int = 1_000_000) -> DataFrame:
-    """Approximate ``peer_percentiles`` from per-group quantile sketches.
-
-    For each (group, feature) a sketch gives the values at ``grid`` evenly
-    spaced quantiles.  A value's share of smaller and of not-larger values is
-    read off that grid, and their midpoint plus 1 / (2 n) estimates the
-    average-rank percentile.  The error is about 1 / grid plus the sketch's
-    relative error, and larger values never get smaller estimates.
+#: Steps of the binary search over a group's quantiles, of which there are 2 ** SEARCH_STEPS - 1.
+SEARCH_STEPS = 10
+
+
+def approx_peer_percentiles(rows: DataFrame, features: list, id_col: str, group_col: str, k: int = 1600) -> DataFrame:
+    """Approximate ``peer_percentiles`` from a mergeable rank sketch per group and feature.
+
+    Tasks sketch their own rows and only sketches are shuffled, so a group that
+    holds a third of the rows, or a value that fills a group, weighs no more
+    than others.  Evenly spaced quantiles are read off each merged sketch, and
+    a value finds its place among them by binary search.  The midpoint between
+    the shares of smaller and of not-larger values estimates its average rank.
+
+    The error is about 0.2 % of the group for ``k`` = 1600 (it shrinks as ``k``
+    grows) plus half the quantiles' spacing.  Larger values never get smaller
+    estimates.
     """
     long = unpivot(rows.select(id_col, group_col, *features), [id_col, group_col], features)
-    levels = F.array(*[F.lit(i / grid) for i in range(1, grid + 1)])
-    sketches = small_frame(
-        long.groupBy(group_col, "feature").agg(
-            F.percentile_approx("value", levels, accuracy).alias("q"), F.count(F.lit(1)).alias("n_group")),
-        MAX_GROUPS, "quantile sketches")
-    j = long.join(sketches, [group_col, "feature"])
-    below = F.size(F.filter("q", lambda q: q < F.col("value")))
-    not_above = F.size(F.filter("q", lambda q: q <= F.col("value")))
-    est = (below + not_above) / (2.0 * grid) + 1.0 / (2.0 * F.col("n_group"))
-    return j.select(id_col, group_col, "feature", "value", F.least(F.lit(1.0), est).alias("pct"))
+    n = 1 << SEARCH_STEPS
+    ranks = F.array(*[F.lit(i / n) for i in range(1, n)])
+    sketches = long.groupBy(group_col, "feature").agg(F.kll_sketch_agg_double("value", k).alias("sketch"),
+                                                      F.count(F.lit(1)).alias("n_group"))
+    # Stored once: a sketch made anew, after a lost task, could rank values a little differently.
+    quantiles = materialize(sketches.select(group_col, "feature", "n_group",
+                                            F.kll_sketch_get_quantile_double("sketch", ranks).alias("q")),
+                            f"{checkpoint_dir(rows.sparkSession)}/peer-quantiles")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(SEARCH_STEPS))])
+
+    def passed(smaller):
+        """Number of leading quantiles for which ``smaller`` holds."""
+        return F.aggregate(steps, F.lit(0), lambda at, step: F.when(smaller(F.element_at("q", at + step)), at + step).otherwise(at))
+
+    value = F.col("value")
+    both = passed(lambda q: q < value) + passed(lambda q: q <= value)
+    est = both / (2.0 * n) + 1.0 / (2.0 * F.col("n_group"))
+    return (long.join(quantiles, [group_col, "feature"])
+            .select(id_col, group_col, "feature", "value", F.least(F.lit(1.0), est).alias("pct")))
 
 
 def rank_distances(percentiles: DataFrame, weights: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentrix.operators import alerts as L
+from sentrix.operators import anomaly as A
 from sentrix.plans.context import Job
 from sentrix.sources import sinks
 from sentrix.sources.lineage import record_run
@@ -224,6 +225,25 @@ def peer_anomaly_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.open_alerts(cands, run, "anomaly_score")
 
 
+def anomaly_case_file_job(spark: SparkSession, data_dir: str, reasons: int = 3) -> DataFrame:
+    """Why each account's anomaly score is high: the features that raised it
+    most, beside the peer group's mean, and the account's alerts so far."""
+    from sentrix.plans import peer_anomaly
+    job = Job(spark, data_dir)
+    rows = sinks.materialize(peer_anomaly.segment_rows(job, ANOMALY.as_of), job.out("staging", "case_file_rows"))
+    spec, scored, stats = peer_anomaly.scored_rows(job, grouped=rows)
+    flagged = peer_anomaly.anomaly_scores(job, rows).where(F.col("anomaly_score") >= ANOMALY.threshold)
+    means = A.group_stats_long(stats, spec.anomaly).select("cluster_id", "feature", F.col("avg_value").alias("peer_avg"))
+    details = A.feature_score_details(scored.join(flagged.select("acct_no"), "acct_no", "left_semi"), spec.anomaly,
+                                      ["acct_no", "cluster_id"])
+    return L.case_file(flagged, details.join(F.broadcast(means), ["cluster_id", "feature"]), job.table("alert_history"), reasons)
+
+
+def alert_threshold_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What alert thresholds from 0.5 to 0.95 would have cost and caught, by the analysts' resolutions."""
+    return L.threshold_review(Job(spark, data_dir).table("alert_history"), [i / 20 for i in range(10, 20)])
+
+
 def apply_alert_decisions(spark: SparkSession, data_dir: str, decisions: DataFrame,
                           columns=("status", "closed_at", "resolution", "updated_by"),
                           ledger: str = LEDGER) -> DataFrame:

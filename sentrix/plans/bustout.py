@@ -148,19 +148,24 @@ def score(spark: SparkSession, data_dir: str, as_of: str = AS_OF, model_version:
     return scored.select("acct_no", "probability", (F.col("probability") >= threshold).cast("int").alias("prediction"))
 
 
+def tested_rows(spark: SparkSession, data_dir: str, model_version: str = MODEL_VERSION) -> DataFrame:
+    """The test rows stored at the version's latest training, with ``target`` and ``probability``."""
+    model, _ = registered_model(spark, data_dir, model_version)
+    rows = sinks.read_current(spark, Job(spark, data_dir).out("training_sets", model_version)).where(F.col("split") == "test")
+    return M.positive_probability(model, rows, [*KEYS, "target"])
+
+
 def evaluate(spark: SparkSession, data_dir: str, model_version: str = MODEL_VERSION) -> DataFrame:
     """Threshold sweep with class metrics, AUC and Gini on the stored test
-    split; appended to the evaluation table and filled into the lineage of
-    the training run and of this one."""
+    split; takes the version's place in the evaluation table and is filled into
+    the lineage of the training run and of this one."""
     job = Job(spark, data_dir)
-    model, _ = registered_model(spark, data_dir, model_version)
-    rows = sinks.read_current(spark, job.out("training_sets", model_version)).where(F.col("split") == "test")
-    scored = M.positive_probability(model, rows, [*KEYS, "target"]).select(
+    scored = tested_rows(spark, data_dir, model_version).select(
         F.lit(model_version).alias("model_version"), F.col("probability").alias("p"), F.col("target").alias("label"))
     report = sinks.materialize(E.classification_report(scored, ["model_version"]),
                                job.out("staging", f"evaluation_{model_version}"))
-    sinks.append_new(report.withColumn("evaluated_at", F.lit(RUN_AT).cast("timestamp")),
-                     job.out("model_evaluation"), ["model_version", "evaluated_at", "probability_threshold"])
+    sinks.replace_partition(report.drop("model_version").withColumn("evaluated_at", F.lit(RUN_AT).cast("timestamp")),
+                            job.out("model_evaluation"), model_version=model_version)
     sinks.write_json_object(E.flatten_metrics(report), job.out("metrics", f"evaluation_{model_version}"))
     record_run(job, run_type="evaluate", model_id=MODEL_ID, model_version=model_version, as_of=None,
                outputs=["model_evaluation"], run_at=RUN_AT)
@@ -211,6 +216,13 @@ def bustout_forest_training_job(spark: SparkSession, data_dir: str) -> DataFrame
     return train(spark, data_dir)
 
 
+def bustout_model_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered model's scores of its stored test rows, each with the AUC over all of them."""
+    auc = evaluate(spark, data_dir).select("auc").limit(1)
+    rows = tested_rows(spark, data_dir).withColumn("prediction", (F.col("probability") >= THRESHOLD).cast("int"))
+    return E.join_per_group(rows, auc, []).select(*KEYS, "target", "probability", "prediction", "auc")
+
+
 def bustout_batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(spark, data_dir)
 

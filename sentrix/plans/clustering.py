@@ -37,6 +37,9 @@ MODEL_ID = "peer_group_kmeans"
 MODEL_VERSION = "pg_kmeans_v3"
 #: Version whose peer groups are the customer segments.
 SEGMENT_VERSION = "pg_kmeans_v2"
+#: Month before the newest one, and the versions trained on it.
+LAST_MONTH = "2020-11-30"
+MONTHLY_VERSION, RETRAINED_VERSION = "pg_kmeans_monthly", "pg_kmeans_retrained"
 #: Feature set whose clustering features include a category, and its model.
 MIXED_SET_VERSION, MIXED_MODEL_VERSION = 2, "pg_kmeans_mixed_v1"
 K, MAX_ITER, N_INIT, SEED = 8, 300, 10, 7
@@ -199,15 +202,23 @@ def stored_clusters(job: Job, model_version: str) -> PeerModel:
 
 
 def centroids_of(job: Job, model_version: str) -> DataFrame:
-    """(cluster_id, feature, centroid, raw_centroid) of a registered model, in
-    the units it clusters in and in the feature's own; a level's centroid is
+    """(cluster_id, feature, scaled_centroid, raw_centroid, member_count) of a
+    registered model: each centroid in the units it clusters in and in the
+    feature's own, and the accounts now in the cluster.  A level's centroid is
     the share of members that have it."""
     model = stored_clusters(job, model_version)
     units = {c: (m or 0.0, s or 0.0) for c, m, s in model.scaler.to_rows()}
-    return job.spark.createDataFrame(
+    points = job.spark.createDataFrame(
         [(i, f, float(x), float(units[f][0] + x * units[f][1] if f in units else x))
          for i, c in enumerate(model.centroids) for f, x in zip(model.inputs, c)],
-        "cluster_id int, feature string, centroid double, raw_centroid double")
+        "cluster_id int, feature string, scaled_centroid double, raw_centroid double")
+    return with_member_counts(points, current_assignments(job.spark, job.data_dir, model_version))
+
+
+def with_member_counts(rows: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Add ``member_count``, the number of assignments to each row's cluster."""
+    members = assignments.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("member_count"))
+    return rows.join(members, "cluster_id", "left").fillna(0, ["member_count"])
 
 
 def recluster(spark: SparkSession, data_dir: str, snapshot: DataFrame, model_version: str, as_of: str,
@@ -260,6 +271,28 @@ def mixed_peer_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_peer_groups(spark, data_dir, set_version=MIXED_SET_VERSION, model_version=MIXED_MODEL_VERSION)
 
 
+def monthly_refresh(spark: SparkSession, data_dir: str, model_version: str, as_of: str, score_date: str) -> DataFrame:
+    """Carry a registered model's peer groups into the month of ``as_of``.
+
+    Every account is assigned to the stored centroids and the anomaly features
+    of the stored profile are described anew from these members.  A cluster
+    that has none keeps its earlier description.  Returns the profile with each
+    cluster's ``member_count`` in that month."""
+    job = Job(spark, data_dir)
+    assigned = recluster(spark, data_dir, job.snapshots(as_of), model_version, as_of, score_date, "all")
+    refresh_cluster_stats(spark, data_dir, model_version, as_of)
+    profile = stored_profile(job, model_version).withColumnRenamed("centroid", "scaled_centroid")
+    return with_member_counts(profile, assigned).select(
+        "cluster_id", "feature", "feature_importance", "scaled_centroid", "member_count", "avg_value", "min_value",
+        "max_value", "std_value")
+
+
+def monthly_peer_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peer groups trained a month earlier, carried into the newest month."""
+    train_peer_groups(spark, data_dir, as_of=LAST_MONTH, score_date="2020-12-02", model_version=MONTHLY_VERSION)
+    return monthly_refresh(spark, data_dir, MONTHLY_VERSION, AS_OF, SCORE_DATE)
+
+
 def cluster_centroids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centroids of the registered peer-group model, which is trained first if there is none."""
     job = Job(spark, data_dir)

@@ -125,3 +125,23 @@ def test_explainer_on_spark_forest_matches_law(spark, sf_small):
     probs = M.positive_probability(model, rows.limit(20), B.KEYS)
     for r in values.join(probs, B.KEYS).collect():
         assert r["s"] == pytest.approx(r["probability"] - explainer.expected_value, abs=1e-9)
+
+
+def test_boosted_trees_have_at_most_31_leaves(spark, sf_small):
+    S.train_boosted(spark, sf_small)
+    model, _ = load_model(Job(spark, sf_small), S.BOOSTED_VERSION, PipelineModel)
+    trees = M.forest_stage(model).trees
+    assert len(trees) == S.BOOSTED.rounds
+    assert max((t.numNodes + 1) // 2 for t in trees) <= 31
+
+
+def test_evaluated_rows_are_those_of_the_latest_training(spark, sf_mid):
+    first = B.bustout_model_evaluation_job(spark, sf_mid).orderBy(*B.KEYS).toPandas()
+    assert first.equals(B.bustout_model_evaluation_job(spark, sf_mid).orderBy(*B.KEYS).toPandas())
+    assert first.probability.between(0, 1).all() and ((first.probability >= 0.5) == first.prediction).all()
+    pos, neg = (first.probability[first.target == t].to_numpy() for t in (1, 0))
+    wins = (pos[:, None] > neg).mean() + (pos[:, None] == neg).mean() / 2
+    assert first.auc.to_numpy() == pytest.approx(wins)
+    snaps = Job(spark, sf_mid).snapshots().select(*B.KEYS, "bust_out").toPandas().sort_values(B.KEYS)
+    snaps["target"] = snaps.groupby("acct_no").bust_out.shift(-1).map({"Y": 1, "N": 0})
+    assert len(first.merge(snaps, on=[*B.KEYS, "target"])) == len(first)
