@@ -270,6 +270,27 @@ def suppression_audit(decisions: DataFrame, run: AlertRun, entity_col: str = "ac
         "suppression_reason", "mute_start", "mute_end", "recency_value", "similarity_value")
 
 
+# --------------------------------------------------------------------------
+# Events that raise alerts as they arrive
+
+
+def event_suppressions(events: DataFrame, alerts: DataFrame, suppressions: DataFrame, crime_type: str,
+                       at_col: str = "received_ts", id_col: str = "event_id", entity_col: str = "acct_no") -> DataFrame:
+    """``events`` with ``muted_by``, the mute window of the entity that covers
+    the event's own time, and ``open_alert``, its open alert of the crime type.
+    Windows and alerts are chosen as in ``mute_matches`` and ``open_matches``."""
+    keyed = events.withColumn("_key", entity_text(entity_col))
+    at = F.col(at_col)
+    windows = (suppressions.where((F.col("crime_type") == crime_type) & F.col("mute_end").isNotNull())
+               .select(ledger_key("object_id").alias("_key"), "mute_start", "mute_end", "alert_id"))
+    muted = (keyed.select(id_col, "_key", at_col).join(windows, "_key").where(at.between(F.col("mute_start"), F.col("mute_end")))
+             .groupBy(id_col).agg(F.min(F.struct("mute_start", "alert_id"))["alert_id"].alias("muted_by")))
+    opened = (alerts.where((F.col("crime_type") == crime_type) & (F.col("status") == "open"))
+              .groupBy(ledger_key("object_id").alias("_key"))
+              .agg(F.min(F.struct("opened_at", "alert_id"))["alert_id"].alias("open_alert")))
+    return keyed.join(muted, id_col, "left").join(opened, "_key", "left").drop("_key")
+
+
 # --------------------------------------------------------------------------
 # Reviews
 

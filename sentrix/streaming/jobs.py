@@ -23,15 +23,23 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentrix.functions.expressions import json_number
+from sentrix.functions.expressions import deterministic_id, entity_text, json_number, priority_band
+from sentrix.operators import alerts as L
 from sentrix.operators import forests as T
 from sentrix.plans import forest_models as FM
 from sentrix.plans import ingest, supervised
+from sentrix.plans.alerting import audit_table
 from sentrix.plans.context import Job
 from sentrix.sources import sinks
 from sentrix.sources.tables import table_path, with_instants
 
 
+#: Crime type of alerts on login events, and the stream's table of decisions.
+TAKEOVER = "account_takeover"
+TAKEOVER_ALERT_SCHEMA = ("event_id long, acct_no long, alert_id string, status string, score double, priority string, "
+                         "suppression_reason string, parent_alert_id string, received_ts timestamp, event_date date")
+
+
 def stream_source(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """A file stream over the folder ``path``, with the schema of the files
     already there.  When ``path`` names one file, its folder is watched for
@@ -169,6 +177,60 @@ def score_logins(spark: SparkSession, source: str, model: PipelineModel, target:
     run_until_done(stream_source(spark, source, max_files), checkpoint, process)
 
 
+def takeover_alerts(spark: SparkSession, source: str, model: PipelineModel, alerts: DataFrame, suppressions: DataFrame,
+                    target: str, checkpoint: str, threshold: float = 0.5, max_files: int | None = None) -> None:
+    """Alert decisions on login events as they arrive, at most one open alert per account.
+
+    An event that scores at least ``threshold`` is suppressed inside a mute
+    window or while the account has an open alert, be it in ``alerts`` or
+    raised by an earlier event of the stream.  The open alerts in ``target``
+    are what the stream remembers of accounts, so its memory survives restarts
+    and doesn't grow with quiet accounts.  Of several events of an account in
+    one batch, the one with the smallest id opens the alert, so a batch that
+    is run again after a failure decides as before.  Events without an account
+    raise no alert.
+    """
+    schema = TAKEOVER_ALERT_SCHEMA
+
+    def process(batch):
+        events = batch.dropDuplicates(["event_id"])
+        scored = (supervised.score_logins(model, events.where("acct_no is not null")).where(F.col("probability") >= threshold)
+                  .join(events.select("event_id", "received_ts"), "event_id"))
+        hits = sinks.materialize(L.event_suppressions(scored, alerts, suppressions, TAKEOVER), f"{target}_staging")
+        known = sinks.read_if_exists(spark, target, schema)
+        known = spark.createDataFrame([], schema) if known is None else known
+        raised = (known.where("status = 'open'").join(hits.select("acct_no").distinct(), "acct_no", "left_semi")
+                  .select("acct_no", F.col("event_id").alias("raised_by")))
+        free = hits.where("muted_by is null and open_alert is null")
+        first = (free.join(raised, "acct_no", "left_anti").groupBy("acct_no").agg(F.min("event_id").alias("raised_by")))
+        # Decided before anything is written to the table that they depend on.
+        openers = sinks.materialize(raised.unionByName(first), f"{target}_staging")
+        ids = {c: deterministic_id(F.lit(supervised.TAKEOVER_VERSION), F.lit(TAKEOVER), F.col(c)) for c in ("event_id", "raised_by")}
+        muted, elsewhere = F.col("muted_by").isNotNull(), F.col("open_alert").isNotNull()
+        opens = ~muted & ~elsewhere & (F.col("event_id") == F.col("raised_by"))
+        rows = hits.join(openers, "acct_no", "left").select(
+            "event_id", "acct_no", ids["event_id"].alias("alert_id"), F.when(opens, "open").otherwise("suppressed").alias("status"),
+            F.col("probability").alias("score"), F.when(opens, priority_band("probability")).alias("priority"),
+            F.when(muted, L.REASON_MUTED).when(~opens, L.REASON_OPEN).alias("suppression_reason"),
+            F.when(muted, F.col("muted_by")).when(elsewhere, F.col("open_alert")).when(~opens, ids["raised_by"]).alias("parent_alert_id"),
+            "received_ts", F.to_date("event_ts").alias("event_date"))
+        keyed_append(rows, target, ["event_id"], "event_date")
+
+    run_until_done(stream_source(spark, source, max_files), checkpoint, process)
+
+
+def takeover_ledger(rows: DataFrame, columns: list, threshold: float = 0.5) -> DataFrame:
+    """Alert-ledger rows of the stream's decisions."""
+    values = {
+        "alert_id": F.col("alert_id"), "status": F.col("status"), "crime_type": F.lit(TAKEOVER),
+        "model_id": F.lit(supervised.TAKEOVER_MODEL_ID), "model_version": F.lit(supervised.TAKEOVER_VERSION),
+        "object_type": F.lit("account"), "object_id": entity_text("acct_no"), "as_of_date": F.col("event_date"),
+        "opened_at": F.col("received_ts"), "score": F.col("score"), "decision_threshold": F.lit(threshold),
+        "priority": F.col("priority"), "description": F.lit("account takeover suspected at login")}
+    kinds = {"closed_at": "timestamp"}
+    return rows.select(*[values.get(c, F.lit(None).cast(kinds.get(c, "string"))).alias(c) for c in columns])
+
+
 # --------------------------------------------------------------------------
 # Jobs over the input folder
 
@@ -215,3 +277,17 @@ def takeover_stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame
     score_logins(spark, table_path(data_dir, "login_events"), supervised.takeover_model(spark, data_dir), target,
                  job.out("streams", "_checkpoints", "takeover_scores"))
     return spark.read.parquet(target).select("event_id", "acct_no", "event_ts", "probability")
+
+
+def stream_takeover_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Takeover alerts on the login events that arrived; also kept as a ledger
+    with an audit row per suppressed alert."""
+    job = Job(spark, data_dir)
+    target, history = job.out("streams", "takeover_alerts"), job.table("alert_history")
+    takeover_alerts(spark, table_path(data_dir, "login_events"), supervised.takeover_model(spark, data_dir), history,
+                    job.table("alert_suppression"), target, job.out("streams", "_checkpoints", "takeover_alerts"))
+    rows = spark.read.schema(TAKEOVER_ALERT_SCHEMA).parquet(target)
+    sinks.append_new(takeover_ledger(rows, history.columns), job.out("takeover_alerts"), ["alert_id"])
+    audit = rows.where("status = 'suppressed'").select("alert_id", "parent_alert_id", "acct_no", "suppression_reason", "received_ts")
+    sinks.append_new(audit, job.out(audit_table("takeover_alerts")), ["alert_id"])
+    return rows.drop("received_ts", "event_date")

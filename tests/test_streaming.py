@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from sentrix.plans import ingest, supervised
+from sentrix.plans.context import Job
 from sentrix.streaming import jobs as J
 
 
@@ -98,3 +99,56 @@ def test_candidate_stream_quarantines_unreadable_scores(spark):
     assert [(r["acct_no"], r["probability"]) for r in cands] == [(1, 0.8)]
     bad = {r["acct_no"]: r["reject_reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert bad == {3: "unreadable score", 4: "unreadable score", 5: "no score"}
+
+
+def test_takeover_stream_opens_one_alert_per_account(spark, sf_mid):
+    """Over several batches, restarts and redeliveries, against the rules applied to all events at once."""
+    threshold, out = 0.1, tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    model, job = supervised.takeover_model(spark, sf_mid), Job(spark, sf_mid)
+    alerts, mutes = job.table("alert_history"), job.table("alert_suppression")
+    # An attack made up for the test: one account's events arrive in every file.
+    events = spark.read.parquet(os.path.join(sf_mid, "login_events.parquet"))
+    attacked = events.where("takeover = 'Y'").first()["acct_no"]
+    events = events.withColumn("acct_no", F.when(F.col("event_id") % 5 == 0, F.lit(attacked)).otherwise(F.col("acct_no")))
+    src = f"{out}/src"
+    os.makedirs(src)
+
+    def arrive(rows, name):
+        rows.coalesce(1).write.parquet(f"{out}/{name}")
+        for f in os.listdir(f"{out}/{name}"):
+            if f.endswith(".parquet"):
+                os.link(f"{out}/{name}/{f}", f"{src}/{name}-{f}")
+
+    def run():
+        J.takeover_alerts(spark, src, model, alerts, mutes, f"{out}/t", f"{out}/cp", threshold, max_files=1)
+        return spark.read.parquet(f"{out}/t").toPandas().set_index("event_id").sort_index()
+
+    parts = events.randomSplit([1.0] * 3, seed=3)
+    arrive(parts[0], "a")
+    run()
+    arrive(parts[1], "b")
+    arrive(parts[2], "c")
+    got = run()
+    arrive(events.limit(500), "again")
+    assert run().equals(got)
+
+    scored = supervised.score_logins(model, events.dropDuplicates(["event_id"])).where(F.col("probability") >= threshold)
+    hits = scored.join(events.select("event_id", "received_ts").distinct(), "event_id").toPandas()
+    assert set(hits.event_id) == set(got.index)
+    kind = "crime_type = 'account_takeover'"
+    mutes, alerts = mutes.where(kind).toPandas(), alerts.where(f"{kind} and status = 'open'").toPandas()
+    free = set()
+    for e in hits.itertuples():
+        row, acct = got.loc[e.event_id], str(e.acct_no)
+        muted = mutes[(mutes.object_id.str.strip() == acct) & (mutes.mute_start <= e.received_ts) & (mutes.mute_end >= e.received_ts)]
+        already = alerts[alerts.object_id.str.strip() == acct]
+        if len(muted) or len(already):
+            reason, rows, at = ("end_user_custom", muted, "mute_start") if len(muted) else ("already open", already, "opened_at")
+            assert (row.status, row.suppression_reason) == ("suppressed", reason)
+            assert row.parent_alert_id == min(zip(rows[at], rows.alert_id))[1]
+        else:
+            free.add(e.acct_no)
+    opened = got[got.status == "open"]
+    assert sorted(opened.acct_no) == sorted(free) and attacked in set(got.acct_no)
+    ours = got[(got.suppression_reason == "already open") & ~got.parent_alert_id.isin(alerts.alert_id)]
+    assert len(ours) and (opened.set_index("acct_no").alert_id[ours.acct_no].to_numpy() == ours.parent_alert_id).all()
