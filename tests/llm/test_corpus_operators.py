@@ -197,6 +197,37 @@ def test_short_paragraphs_beside_a_long_one():
     assert html_text.main_text(page) == "\n".join(t.strip() for t in text)
 
 
+def test_wrappers_named_after_what_they_hold():
+    """A class that mentions a sidebar, or a form around the page, doesn't hide the article."""
+    article = "<h1>Title</h1><p>A paragraph that is long enough to be taken for text.</p>"
+    text = "Title\nA paragraph that is long enough to be taken for text."
+    for attributes in ('div class="content has-sidebar"', 'div class="sidebar-layout"', 'form id="page"'):
+        page = f"<div>My site</div><{attributes}><nav>Menu.</nav>{article}<aside>Buy this now, it is cheap.</aside></{attributes[:4].strip()}>"
+        assert html_text.main_text(page) == text
+    long_footer = f"<p>Short.</p><footer>{'A footer that is longer than the text. ' * 5}</footer>"
+    assert html_text.main_text(long_footer) == "Short."
+    assert html_text.main_text(f"<nav>Menu</nav><div class='comments'>{article}</div>") == ""
+
+
+def test_labels_around_plain_blocks():
+    """Site name, menu words and copyright line of a page made of plain blocks."""
+    text = ["The title", "A paragraph that is long enough to be taken for text.", "Short.", "Another paragraph, as long as the first one was."]
+    for menu in ("Home News About", "Home News Sports Weather Finance Travel Contact About"):
+        page = "".join(f"<div>{t}</div>" for t in ["My site", menu, *text, "Copyright 2020 My site. All rights reserved."])
+        assert html_text.main_text(page) == "\n".join(text)
+
+
+def test_unclosed_elements_take_time_in_line_with_length():
+    import time
+
+    def seconds(n):
+        start = time.process_time()
+        html_text.main_text("<i>" * n + "<p>Text.</b></p>" * n)
+        return time.process_time() - start
+    seconds(1000)
+    assert seconds(40_000) < 20 * max(seconds(5_000), 0.01)
+
+
 def test_languages(spark):
     rng = random.Random(5)
     say = {"aa": "lorem dolor amet sit", "bb": "zwölf boxkämpfer jagen", None: "lorem"}
