@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentrix.functions.expressions import segment_key
+from sentrix.operators import kmeans
 from sentrix.operators.frames import collect_small, small_frame, unpivot
 from sentrix.session import checkpoint_dir
 from sentrix.sources.sinks import materialize
@@ -96,11 +96,13 @@ class KMeansFit:
 
     centroids: list
     cost: float
-    k: int
-    model: object = None
 
+    @property
+    def k(self) -> int:
+        return len(self.centroids)
 
-#: Independent model fits (restarts, one-vs-rest forests) submitted at once.
+
+#: Independent pieces of work (one-vs-rest forests, silhouettes) submitted at once.
 #: Each fit is a chain of small Spark jobs; running a few together keeps
 #: the executors busy.
 CONCURRENT_FITS = 4
@@ -114,26 +116,23 @@ def in_parallel(fn, items: list) -> list:
         return list(pool.map(fn, items))
 
 
-def kmeans_fit(points: DataFrame, features: list, k: int = 8, max_iter: int = 300, n_init: int = 10,
-               seed: int = 7, tol: float = 1e-6) -> KMeansFit:
-    """Best of ``n_init`` seeded k-means runs (k-means|| start) by within-cluster
-    sum of squares; ties go to the earlier seed.  ``points`` should be
-    materialised by the caller."""
-    vec = VectorAssembler(inputCols=features, outputCol="_x").transform(points).select("_x")
-    vec = vec.persist()
-
-    def run(i):
-        model = KMeans(k=k, maxIter=max_iter, seed=seed + i, tol=tol, featuresCol="_x",
-                       initMode="k-means||").fit(vec)
-        return float(model.summary.trainingCost), i, model
-
+def kmeans_fits(points: DataFrame, features: list, ks: list, max_iter: int = 300, n_init: int = 10, seed: int = 7,
+                tol: float = 1e-4) -> dict:
+    """{k: best of ``n_init`` seeded k-means runs} by within-cluster sum of
+    squares; ties go to the earlier run.  All runs share their passes over
+    ``points``, which should be materialised by the caller."""
+    rows = points.select(*[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)]).persist()
     try:
-        fits = in_parallel(run, list(range(n_init)))
+        found = kmeans.fit(rows, ks, n_init, max_iter, seed, tol)
     finally:
-        vec.unpersist()
-    cost, _, model = min(fits, key=lambda f: (f[0], f[1]))
-    centers = sorted([list(map(float, c)) for c in model.clusterCenters()])
-    return KMeansFit(centers, cost, len(centers), model)
+        rows.unpersist()
+    return {k: KMeansFit(sorted(centroids.tolist()), float(cost)) for k, (cost, centroids) in found.items()}
+
+
+def kmeans_fit(points: DataFrame, features: list, k: int = 8, max_iter: int = 300, n_init: int = 10,
+               seed: int = 7, tol: float = 1e-4) -> KMeansFit:
+    """``kmeans_fits`` for one number of clusters."""
+    return kmeans_fits(points, features, [k], max_iter, n_init, seed, tol)[k]
 
 
 def centroids_frame(spark, fit: KMeansFit, features: list) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Training standardises the numeric clustering features of one as-of date
 (population deviation, nulls as 0), gives categorical ones a 0/1 column per
-level, fits k-means (k-means|| start, the best of several seeded runs),
+level, fits k-means (the best of several seeded runs),
 assigns every account to its nearest centroid, registers the model with its
 scaler and levels, starts the version's part of the assignment log anew and
 writes each cluster's profile (statistics, importances, centroid) and
@@ -140,7 +140,7 @@ def train_peer_groups(spark: SparkSession, data_dir: str, set_id=SET_ID, set_ver
     points = sinks.materialize(points, job.out("staging", f"cluster_points_{model_version}"))
     inputs = feats + one_hot_columns(encoders)
     fit = P.kmeans_fit(points, inputs, k, max_iter, n_init, seed)
-    save_model(job, fit.model, MODEL_ID, model_version, set_id, set_version,
+    save_model(job, P.centroids_frame(spark, fit, inputs), MODEL_ID, model_version, set_id, set_version,
                extras={"features": feats, "encoders": encoders, "scaler": scaler.to_rows(), "centroids": fit.centroids,
                        "cost": fit.cost})
     assigned = sinks.materialize(P.assign_clusters(points, inputs, fit.centroids, "acct_no"),
@@ -318,15 +318,17 @@ def select_k(points: DataFrame, features: list, max_clusters: int, n_init: int =
     with the highest positive silhouette is chosen (none: k = 1)."""
     spark = points.sparkSession
 
+    ks = list(range(2, max_clusters))
+    fits = P.kmeans_fits(points, features, ks, MAX_ITER, n_init, seed) if ks else {}
+
     def evaluate(k):
-        fit = P.kmeans_fit(points, features, k, MAX_ITER, n_init, seed)
-        assigned = P.assign_clusters(points, features, fit.centroids, "acct_no")
+        assigned = P.assign_clusters(points, features, fits[k].centroids, "acct_no")
         with_group = points.join(assigned.select("acct_no", "cluster_id"), "acct_no")
         s = P.silhouette(with_group, features, "cluster_id").first()["silhouette"]
         return k, float(s) if s is not None else None
 
-    # Each k is independent: fit and measure them together.
-    results = P.in_parallel(evaluate, list(range(2, max_clusters)))
+    # Each k is independent: measure them together.
+    results = P.in_parallel(evaluate, ks)
     best = None
     for k, s in results:
         if s is not None and s > 0 and (best is None or s > best[1]):

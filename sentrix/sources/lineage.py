@@ -34,7 +34,8 @@ def _now():
 
 def save_model(job, model, model_id: str, model_version: str, featureset_id=None, featureset_version=None,
                extras: dict | None = None, deployed_at=None) -> str:
-    """Save a fitted Spark ML model and register it under ``model_version``.
+    """Save a fitted Spark ML model, or a model that is a table such as
+    centroids, and register it under ``model_version``.
 
     A model held entirely in ``extras`` (such as centroids and a scaler)
     can be registered with ``model=None``; its path is then null.
@@ -43,7 +44,10 @@ def save_model(job, model, model_id: str, model_version: str, featureset_id=None
     path = None
     if model is not None:
         path = job.out("models", model_version, f"saved-{_now():%Y%m%d%H%M%S%f}")
-        model.write().save(path)
+        if isinstance(model, DataFrame):
+            model.coalesce(1).write.parquet(path)
+        else:
+            model.write().save(path)
     row = spark.createDataFrame(
         [(model_version, model_id, deployed_at or _now(), path,
           None if featureset_id is None else str(featureset_id),
