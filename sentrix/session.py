@@ -86,11 +86,7 @@ class Lake:
     def for_inputs(cls, spark: SparkSession, data_dir: str) -> "Lake":
         base = spark.conf.get(LAKE_CONF, None)
         if not base:
-            cp = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-            # Outputs go to the shared checkpoint folder, else to the session's
-            # warehouse folder, which a cluster points at shared storage.
-            base = f"{cp.rstrip('/')}/sentrix-lake" if cp else \
-                f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/sentrix-lake"
+            base = f"{checkpoint_dir(spark)}/sentrix-lake"
         # A path with a scheme (hdfs://, s3a://) is complete as it is.
         full = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
         tag = hashlib.sha1(full.encode()).hexdigest()[:12]
