@@ -45,6 +45,8 @@ MIXED_SET_VERSION, MIXED_MODEL_VERSION = 2, "pg_kmeans_mixed_v1"
 K, MAX_ITER, N_INIT, SEED = 8, 300, 10, 7
 ASSIGNMENT_KEY = ["model_version", "object_type", "object_id", "as_of_date", "score_date"]
 ASSIGNMENT_PARTITIONS = ["model_version", "as_of_date"]
+ASSIGNMENT_SCHEMA = ("object_type string, object_id long, score_date date, cluster_id int, model_version string, "
+                     "as_of_date date")
 PROFILE_KEY = ["cluster_id", "feature"]
 PROFILE_SCHEMA = ("cluster_id int, feature string, avg_value double, min_value double, max_value double, "
                   "std_value double, feature_importance double, centroid double")
@@ -121,6 +123,25 @@ def refresh_cluster_stats(spark: SparkSession, data_dir: str, model_version: str
     return set_profile(job, model_version, A.group_stats_long(A.group_stats_wide(rows, features, ddof=ddof), features))
 
 
+# --------------------------------------------------------------------------
+# Assignment log
+
+
+def assignment_log(job: Job, model_version: str) -> DataFrame:
+    """All assignments under a model version; none if it has never assigned."""
+    log = sinks.read_if_exists(job.spark, job.out("cluster_assignments"), ASSIGNMENT_SCHEMA)
+    if log is None:
+        return job.spark.createDataFrame([], ASSIGNMENT_SCHEMA)
+    return log.where(F.col("model_version") == model_version)
+
+
+def restart_log(job: Job, model_version: str, stamped: DataFrame) -> None:
+    """Make ``stamped`` the version's only assignments: groups of an earlier
+    model of the version mean nothing under the new one."""
+    sinks.replace_partition(stamped.drop("model_version"), job.out("cluster_assignments"), ["as_of_date"],
+                            model_version=model_version)
+
+
 # --------------------------------------------------------------------------
 # Training
 
@@ -145,9 +166,7 @@ def train_peer_groups(spark: SparkSession, data_dir: str, set_id=SET_ID, set_ver
                        "cost": fit.cost})
     assigned = sinks.materialize(P.assign_clusters(points, inputs, fit.centroids, "acct_no"),
                                  job.out("staging", f"cluster_assigned_{model_version}"))
-    # Groups of an earlier model of this version mean nothing under the new one.
-    log = P.stamp_assignments(assigned, "acct_no", model_version, as_of, score_date).drop("model_version")
-    sinks.replace_partition(log, job.out("cluster_assignments"), ["as_of_date"], model_version=model_version)
+    restart_log(job, model_version, P.stamp_assignments(assigned, "acct_no", model_version, as_of, score_date))
     members = sinks.materialize(raw.join(assigned.select("acct_no", "cluster_id"), "acct_no"),
                                 job.out("staging", f"cluster_members_{model_version}"))
     profile_clusters(job, members, feats, encoders, fit.centroids, spec.profile_columns, model_version)
@@ -171,8 +190,10 @@ def log_assignments(spark: SparkSession, data_dir: str, points: DataFrame, featu
 
 def register_centroids(spark: SparkSession, data_dir: str, model_version: str, features: list, scaler: Scaler,
                        centroids: list, set_id=None, set_version=None) -> None:
-    """Register a peer-group model given by its scaler and centroids."""
-    save_model(Job(spark, data_dir), None, MODEL_ID, model_version, set_id, set_version,
+    """Register a peer-group model given by its scaler and centroids; it has no assignments yet."""
+    job = Job(spark, data_dir)
+    restart_log(job, model_version, spark.createDataFrame([], ASSIGNMENT_SCHEMA))
+    save_model(job, None, MODEL_ID, model_version, set_id, set_version,
                extras={"features": features, "scaler": scaler.to_rows(), "centroids": centroids})
 
 
@@ -231,24 +252,20 @@ def recluster(spark: SparkSession, data_dir: str, snapshot: DataFrame, model_ver
         raise ValueError("mode must be none, new or all")
     job = Job(spark, data_dir)
     model = stored_clusters(job, model_version)
-    log_path = job.out("cluster_assignments")
     rows = snapshot.select("acct_no", *model.features, *model.encoders)
     if mode == "none":
         rows = rows.limit(0)
     elif mode == "new":
-        log = sinks.read_if_exists(spark, log_path)
-        if log is not None:
-            rows = P.unassigned(rows, log.where(F.col("model_version") == model_version), "acct_no", "object_id")
+        rows = P.unassigned(rows, assignment_log(job, model_version), "acct_no", "object_id")
     stamped = P.stamp_assignments(model.assign(rows), "acct_no", model_version, as_of, score_date)
     stamped = sinks.materialize(stamped, job.out("staging", f"recluster_{model_version}"))
-    sinks.upsert_partitions(stamped, log_path, ASSIGNMENT_KEY, ASSIGNMENT_PARTITIONS)
+    sinks.upsert_partitions(stamped, job.out("cluster_assignments"), ASSIGNMENT_KEY, ASSIGNMENT_PARTITIONS)
     return stamped
 
 
 def current_assignments(spark: SparkSession, data_dir: str, model_version: str) -> DataFrame:
     """Each account's latest assignment under a model version."""
-    log = spark.read.parquet(Job(spark, data_dir).out("cluster_assignments"))
-    return P.latest_assignment(log.where(F.col("model_version") == model_version),
+    return P.latest_assignment(assignment_log(Job(spark, data_dir), model_version),
                                ["model_version", "object_type", "object_id"])
 
 

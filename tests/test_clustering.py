@@ -141,6 +141,11 @@ def test_recluster_modes(spark, sf_small):
     assert CL.recluster(spark, sf_small, dec, version, "2020-12-31", "2021-01-02", "none").count() == 0
     new = CL.recluster(spark, sf_small, dec, version, "2020-12-31", "2021-01-02", "new")
     assert new.count() == fresh
+    # Registered again, the model starts without the assignments that it made before.
+    CL.register_centroids(spark, sf_small, version, feats, scaler, centroids)
+    assert CL.current_assignments(spark, sf_small, version).count() == 0
+    CL.log_assignments(spark, sf_small, points, feats, centroids, version, "2020-11-30", "2020-12-01")
+    assert CL.recluster(spark, sf_small, dec, version, "2020-12-31", "2021-01-02", "new").count() == fresh
     every = CL.recluster(spark, sf_small, dec, version, "2020-12-31", "2021-01-03", "all")
     assert every.count() == dec.count()
     current = CL.current_assignments(spark, sf_small, version)
