@@ -18,6 +18,8 @@ probability against a seeded background sample of training rows.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -42,6 +44,8 @@ RUN_AT = "2021-01-02 00:00:00"
 RATE, HORIZON, TEST_SIZE, SEED = 0.5, 1, 0.2, 42
 THRESHOLD = 0.5
 BACKGROUND_ROWS = 100
+BACKTEST_CUTOFFS = ["2020-06-30", "2020-07-31", "2020-08-31", "2020-09-30", "2020-10-31", "2020-11-30"]
+CONCURRENT_BACKTESTS = 3
 FOREST = M.ForestParams(num_trees=10, max_depth=4, feature_subset="sqrt", seed=SEED)
 KEYS = ["acct_no", "fc_agg_summary_date"]
 
@@ -51,13 +55,16 @@ def spec_of(job: Job) -> FE.FeatureSpec:
 
 
 def training_set(spark: SparkSession, data_dir: str, rate: float = RATE, horizon: int = HORIZON,
-                 test_size: float = TEST_SIZE, seed: int = SEED):
+                 test_size: float = TEST_SIZE, seed: int = SEED, until: str | None = None):
     """(rows, encoders, feature columns): every prepared row with ``split``
     'train', 'test' or 'score', the id and date, ``target`` (0/1, null for
-    'score' rows) and the numeric model inputs."""
+    'score' rows) and the numeric model inputs.  With ``until``, snapshots
+    after that date don't exist yet."""
     job = Job(spark, data_dir)
     spec = spec_of(job)
     snaps = job.snapshots()
+    if until is not None:
+        snaps = snaps.where(F.col("fc_agg_summary_date") <= F.to_date(F.lit(until)))
     labels = D.entity_labels(snaps, spec.id_column, spec.label)
     chosen = D.balance_classes(labels, rate, seed, spec.id_column, spec.label)
     history = D.sampled_history(snaps.select(*KEYS, *spec.features, spec.label), chosen, spec.id_column)
@@ -173,6 +180,42 @@ def evaluate(spark: SparkSession, data_dir: str, model_version: str = MODEL_VERS
     return report
 
 
+def backtest(spark: SparkSession, data_dir: str, cutoffs: list) -> DataFrame:
+    """What the model would have said at each past date, trained on nothing later.
+
+    Rows: accounts with a complete snapshot at the cut-off and a later label,
+    which is the ``target``, with the ``probability`` of that cut-off's model
+    and the ``auc`` over them all.  Both are null where the snapshots up to the
+    cut-off hold too little to train on.  No model is registered.
+    """
+    job = Job(spark, data_dir)
+    spec = spec_of(job)
+    later = D.forward_label(job.snapshots().select(*KEYS, *spec.features, spec.label), 1, spec.id_column,
+                            "fc_agg_summary_date", spec.label, "next_label")
+    rows = (later.where(F.col("fc_agg_summary_date").cast("string").isin(cutoffs))
+            .na.drop(how="any", subset=[*spec.features, spec.label])
+            .withColumn("target", FE.yes_no_label("next_label")).where(F.col("target").isNotNull()))
+    rows = sinks.materialize(rows, job.out("staging", "backtest_rows"))
+
+    def scored(cutoff: str) -> DataFrame:
+        prepared, encoders, inputs = training_set(spark, data_dir, until=cutoff)
+        known = sinks.materialize(prepared.where(F.col("split") == "train"), job.out("staging", "backtest_training"))
+        now = rows.where(F.col("fc_agg_summary_date") == F.to_date(F.lit(cutoff)))
+        if known.select("target").where(F.col("target").isNotNull()).distinct().count() < 2:
+            return now.select(*KEYS, "target", F.lit(None).cast("double").alias("probability"))
+        model = M.train_random_forest(M.in_fixed_order(known, KEYS), inputs, "target", FOREST)
+        encoded = encode_for_scoring(now, spec, encoders, inputs).join(now.select(*KEYS, "target"), KEYS)
+        return M.positive_probability(model, encoded, [*KEYS, "target"])
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_BACKTESTS) as pool:
+        parts = list(pool.map(scored, cutoffs))
+    result = sinks.materialize(reduce(DataFrame.unionByName, parts), job.out("staging", "backtest_scores"))
+    auc = E.auc_gini(result.where(F.col("probability").isNotNull()).select(
+        "fc_agg_summary_date", F.col("probability").alias("p"), F.col("target").alias("label")), ["fc_agg_summary_date"])
+    return (result.join(F.broadcast(auc.select("fc_agg_summary_date", "auc")), "fc_agg_summary_date", "left")
+            .select(F.col("fc_agg_summary_date").alias("cutoff_date"), "acct_no", "target", "probability", "auc"))
+
+
 def explain_high_risk(spark: SparkSession, data_dir: str, as_of: str = AS_OF, model_version: str = MODEL_VERSION,
                       threshold: float = THRESHOLD) -> DataFrame:
     """Shapley values of the probability for accounts scoring at or above the
@@ -223,6 +266,11 @@ def bustout_model_evaluation_job(spark: SparkSession, data_dir: str) -> DataFram
     return E.join_per_group(rows, auc, []).select(*KEYS, "target", "probability", "prediction", "auc")
 
 
+def bustout_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model replayed at six month ends, each time trained on what was known then."""
+    return backtest(spark, data_dir, BACKTEST_CUTOFFS)
+
+
 def bustout_batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(spark, data_dir)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sentrix.operators import datasets as D
 from sentrix.operators import drift as DR
 from sentrix.operators import features as FE
+from sentrix.operators import logins
 from sentrix.plans.context import Job
 from sentrix.sources import sinks
 from sentrix.sources.tables import SNAPSHOT_NUMERIC, table_path, with_instants
@@ -80,6 +81,11 @@ def standardize_features_job(spark: SparkSession, data_dir: str, as_of: str = AS
     return scaler.transform(rows)
 
 
+def takeover_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inputs of the takeover model from raw login activity, as known when each event arrived."""
+    return logins.takeover_features(Job(spark, data_dir).table("login_events"))
+
+
 def trailing_txn_features_job(spark: SparkSession, data_dir: str, year: int = 2020, days: int = 30) -> DataFrame:
     job = Job(spark, data_dir)
     dates = FE.month_ends(year)
