@@ -28,6 +28,8 @@ from sentrix.sources.sinks import materialize
 
 #: Upper bound on peer groups whose statistics are broadcast.
 MAX_GROUPS = 100_000
+#: A value is common if it makes up one in so many of all values; so there are at most this many.
+COMMON_VALUES = 1000
 
 
 def _stat(kind: str, feature: str) -> str:
@@ -136,17 +138,23 @@ def peer_percentiles(rows: DataFrame, features: list, id_col: str, group_col: st
 
     Values are first aggregated to distinct (group, feature, value) counts;
     the count of smaller values comes from a range-partitioned running sum,
-    so even a group holding most rows is spread over many tasks.
+    so even a group holding most rows is spread over many tasks.  Values that
+    many rows share, like 0, are looked up from a broadcast table instead of
+    bringing their rows together.
     """
+    keys = [group_col, "feature", "value"]
     long = unpivot(rows.select(id_col, group_col, *features), [id_col, group_col], features)
     counts = long.groupBy(group_col, "feature", "value").agg(F.count(F.lit(1)).alias("n_eq"))
     ranked = cumulative_before(counts, [group_col, "feature"], "value", ["n_eq"])
     sizes = small_frame(long.groupBy(group_col, "feature").agg(F.count(F.lit(1)).alias("n_group")),
                         MAX_GROUPS, "peer-group sizes")
-    pct = (ranked.join(sizes, [group_col, "feature"])
-           .select(group_col, "feature", "value",
-                   ((F.col("before_n_eq") + (F.col("n_eq") + 1) / 2.0) / F.col("n_group")).alias("pct")))
-    return long.join(pct, [group_col, "feature", "value"])
+    total = sizes.agg(F.sum("n_group")).first()[0] or 0
+    pct = materialize(ranked.join(sizes, [group_col, "feature"]).select(
+        *keys, ((F.col("before_n_eq") + (F.col("n_eq") + 1) / 2.0) / F.col("n_group")).alias("pct"),
+        (F.col("n_eq") * COMMON_VALUES >= total).alias("common")), f"{checkpoint_dir(rows.sparkSession)}/peer-percentiles")
+    common = F.broadcast(pct.where("common").drop("common"))
+    others = long.join(common, keys, "left_anti").join(pct.where("not common").drop("common"), keys)
+    return long.join(common, keys).unionByName(others)
 
 
 #: Steps of the binary search over a group's quantiles, of which there are 2 ** SEARCH_STEPS - 1.

@@ -73,10 +73,10 @@ def resolve_feature_roles_job(spark: SparkSession, data_dir: str, set_id=SET_ID,
 
 def snapshot_at_date_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Id, date, clustering features, then the other anomaly features, each
-    group in the snapshot table's column order."""
+    group in the snapshot table's column order but for days past due, which come last."""
     job = Job(spark, data_dir)
     spec = _spec(job)
-    order = job.table("feature_snapshot").columns
+    order = [*(c for c in job.table("feature_snapshot").columns if c != "days_past_due"), "days_past_due"]
     cluster = sorted(spec.cluster_numeric, key=order.index)
     extra = sorted([c for c in spec.anomaly if c not in cluster], key=order.index)
     return snapshot_at(job.snapshots(as_of), spec, as_of).select("acct_no", "fc_agg_summary_date", *cluster, *extra)

@@ -4,6 +4,7 @@ grouping, reuse and idempotent reruns."""
 import math
 from dataclasses import replace
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -111,3 +112,10 @@ def test_later_runs_see_earlier_alerts_and_decisions(spark, sf_small):
     last = replace(run, as_of="2021-04-30", now="2021-05-02 00:00:00")
     third = {r["acct_no"]: r["status"] for r in alerting.run_cascade(job, cands, last, "probability").collect()}
     assert third == {900001: "open", 900002: "suppressed"}
+
+
+def test_percentiles_where_one_value_fills_most_of_a_group(spark):
+    from sentrix.operators.anomaly import peer_percentiles
+    rows = pd.DataFrame({"id": range(6000), "g": "a", "x": [0.0] * 4000 + [float(i % 1500) + 1 for i in range(2000)]})
+    got = peer_percentiles(spark.createDataFrame(rows), ["x"], "id", "g").toPandas().set_index("id")["pct"].sort_index()
+    assert np.allclose(got, rows["x"].rank(pct=True))
