@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentrix.llm.storage import stored
-from sentrix.llm.text import slices, span_hashes, string_buffers, word_spans
+from sentrix.llm.text import slices, span_keys, string_buffers, word_spans
 
 #: Bytes between words: ASCII other than digits and letters.
 GAPS = np.ones(256, bool)
@@ -41,7 +41,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = string_buffers(batch.column("text"))
         for first, last, part, at in slices(data, offsets, SHARD_BYTES):
             starts, ends, bounds = word_spans(part, at, GAPS)
-            words = span_hashes(part, starts, ends)
+            words = span_keys(part, starts, ends)
             order = np.argsort(words, kind="stable")
             terms, counts = np.unique(words[order], return_counts=True)
             docs = pa.StructArray.from_arrays([batch.column("id").slice(first, last - first),
@@ -71,7 +71,7 @@ def _windows(width: int):
         for batch in batches:
             data, offsets = string_buffers(batch.column("text"))
             starts, ends, bounds = word_spans(data, offsets, GAPS)
-            words = span_hashes(data, starts, ends).view(np.int64)
+            words = span_keys(data, starts, ends).view(np.int64)
             for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
                 size = min(width, b - a)
                 if size:

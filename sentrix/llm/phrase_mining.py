@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentrix.llm.storage import stored
-from sentrix.llm.text import mix, slices, span_hashes, string_buffers, word_spans
+from sentrix.llm.text import mix, slices, span_keys, string_buffers, word_spans
 
 #: Mean number of words between two cuts.
 SPACING = 16
@@ -77,7 +77,7 @@ def _chunks(overlap: int):
                 if not len(starts):
                     continue
                 text, places = _plain(part, starts, ends)
-                runs = _run_hashes(span_hashes(part, starts, ends), overlap)
+                runs = _run_hashes(span_keys(part, starts, ends), overlap)
                 cuts = np.flatnonzero(runs % np.uint64(SPACING) == 0)
                 doc = np.searchsorted(bounds, cuts, "right") - 1
                 # A cut needs all its words in one text, and words before it.
@@ -123,9 +123,9 @@ class _Words:
         self.data, offsets = string_buffers(texts)
         self.starts, self.ends, self.bounds = word_spans(self.data, offsets, _GAPS)
         self.row = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
-        self.hashes = span_hashes(self.data, self.starts, self.ends)
+        self.hashes = span_keys(self.data, self.starts, self.ends)
         names, at = string_buffers(groups)
-        self.groups = span_hashes(names, at[:-1], at[1:], fold=False)
+        self.groups = span_keys(names, at[:-1], at[1:], fold=False)
 
     def keys(self, n: int) -> np.ndarray:
         """Hash of the ``n`` words from each word on, and of their group."""

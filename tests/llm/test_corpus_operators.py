@@ -61,6 +61,15 @@ def test_ngram_groups(docs, texts):
     assert ngram_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_long_regular_words_are_told_apart(spark):
+    """Words in which two strings take turns by a rule link only with their copies."""
+    # Made-up words: a letter each for an even and an odd number of set bits in its place.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    rows = [(1, word), (2, word.translate(str.maketrans("ab", "ba"))), (3, word.upper())]
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {1: 1, 2: 2, 3: 1}
+
+
 def test_large_groups_meet_in_blocks(spark):
     """More near copies than fit in one row block are still one group."""
     words = made_up(random.Random(1), 200).split()
