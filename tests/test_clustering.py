@@ -167,6 +167,21 @@ def test_silhouette_block_path_matches_pairwise(spark):
     assert got["n_groups"] == 4
 
 
+def test_silhouettes_of_several_groupings_share_the_pairs(spark, monkeypatch):
+    """More points don't mean more blocks, and every grouping gets its own exact silhouette."""
+    rng = np.random.default_rng(4)
+    x = np.round(rng.normal(size=(150, 2)), 1)
+    groups = [rng.integers(0, n, size=150) for n in (1, 2, 5)]
+    df = spark.createDataFrame([(*map(float, p), *map(int, g)) for p, g in zip(x, zip(*groups))],
+                               "f1 double, f2 double, a int, b int, c int")
+    monkeypatch.setattr(P, "SILHOUETTE_BLOCKS", 3)
+    monkeypatch.setattr(P, "SILHOUETTE_BLOCK_ROWS", 1)
+    got = P.silhouettes(df, ["f1", "f2"], ["a", "b", "c"]).first()
+    assert got["a"] == (0.0, 1)
+    for name, g in zip("bc", groups[1:]):
+        assert got[name]["silhouette"] == pytest.approx(_silhouette(x, g), abs=1e-9)
+
+
 def test_kmeans_cost_close_to_best_of_ten_runs(spark, sf_mid):
     """The kept run costs at most 5 % more than the best of ten plain Lloyd runs from random rows."""
     fit = CL.kmeans_fit_job(spark, sf_mid).toPandas()
