@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,20 @@ def test_large_groups_meet_in_blocks(spark):
     assert {r["component_id"] for r in got.collect()} == {0}
 
 
+def test_repeated_ngrams_take_little_memory():
+    """A task that counts n-grams holds few copies of them."""
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 1 << 62, 1000, np.uint64)) if i % 3 else np.arange(1000, dtype=np.uint64)
+            for i in range(200)]
+    table = pa.Table.from_batches([b for chunk in range(5) for b in ngram_join._pack_chunk(chunk, [*range(200)], sets, 1)])
+    postings = table.filter(pa.array([k == ngram_join._POSTINGS for k in table["kind"].to_pylist()]))
+    tracemalloc.start()
+    ngram_join._repeated(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 65 * sum(len(x.as_py()) // 8 for x in postings["keys"])
+
+
 def test_token_counts_and_packing(docs, texts, tokenizer):
     from tokenizers import Tokenizer
 
