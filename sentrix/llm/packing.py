@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentrix.llm.pieces import Pieces
+from sentrix.llm.pieces import WordIds
 from sentrix.llm.storage import stored
+from sentrix.llm.text import slices, string_buffers
 from sentrix.llm.workers import per_worker
 
 #: A shard holds at most so many tokens or documents, or a single document.
@@ -29,6 +30,8 @@ SHARD_TOKENS, SHARD_DOCS = 3_000_000, 8_000
 #: Terms of more than one in so many documents of a shard have a full row there.
 COMMON = 8
 K1, B = 1.2, 0.75
+#: Texts are tokenized together up to this many bytes.
+TEXT_BYTES = 8 << 20
 #: Numbers in a document's sketch; leaves of the content tree per shard; documents per leaf that the tree is fitted on.
 SKETCH, LEAVES, FITTED = 64, 4, 16
 #: The tree is fitted on all documents if there are no more than this.
@@ -40,13 +43,16 @@ _PIECES = [("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
 
 def count_terms(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(document, term, times) of each distinct term of each document, in this order."""
-    cells = np.concatenate(docs).astype(np.uint64)
-    cells |= np.repeat(np.arange(len(docs), dtype=np.uint64) << 32, [len(d) for d in docs])
+    terms = np.concatenate(docs)
+    # Where document and term fit in 32 bits together, they sort in half the time.
+    bits, kind = (16, np.uint32) if terms.dtype.itemsize == 2 and len(docs) <= 1 << 16 else (32, np.uint64)
+    cells = terms.astype(kind)
+    cells |= np.repeat(np.arange(len(docs), dtype=kind) << bits, [len(d) for d in docs])
     cells.sort()
     first = np.flatnonzero(np.concatenate(([True], cells[1:] != cells[:-1])))
     times = np.diff(first, append=len(cells))
     cells = cells[first]
-    return (cells >> 32).astype(np.int64), (cells & 0xFFFFFFFF).astype(np.int64), times
+    return (cells >> bits).astype(np.int64), (cells & ((1 << bits) - 1)).astype(np.int64), times
 
 
 class Weights:
@@ -180,18 +186,18 @@ def _tokenize(tokenizer_file: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        pieces = per_worker(("pieces", tokenizer_file), lambda: Pieces(tokenizer_file))
-        end = np.array([end_id], "<u4").tobytes()
+        words = per_worker(("word ids", tokenizer_file), lambda: WordIds(tokenizer_file))
         row = TaskContext.get().partitionId() << 32
         for batch in batches:
-            docs = [np.frombuffer((pieces.ids(text) if text else b"") + end, "<u4")
-                    for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(range(row, row + len(docs)), pa.int64()),
-                 pa.array([len(d) for d in docs], pa.int64()),
-                 pa.array([(d.astype("<u2") if d.max() < 1 << 16 else d).tobytes() for d in docs], pa.binary())],
-                ["doc_id", "row", "doc_tokens", "ids"])
-            row += len(docs)
+            for first, last, _, _ in slices(*string_buffers(batch.column(1)), TEXT_BYTES):
+                ids, bounds = words.of(batch.column(1).slice(first, last - first), end_id)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, last - first), pa.array(np.arange(row, row + last - first)),
+                     pa.array(np.diff(bounds)),
+                     pa.Array.from_buffers(pa.large_binary(), last - first,
+                                           [None, pa.py_buffer(bounds * ids.itemsize), pa.py_buffer(ids)]).cast(pa.binary())],
+                    ["doc_id", "row", "doc_tokens", "ids"])
+                row += last - first
     return run
 
 

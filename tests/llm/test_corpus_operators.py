@@ -15,6 +15,7 @@ import pytest
 
 from sentrix.llm import (fingerprints, html_text, language_id, ngram_join, packing, source_mix, token_counts, toxicity,
                          vector_search, warc)
+from sentrix.llm.pieces import WordIds
 from sentrix.llm.storage import prepare, scratch_path
 from sentrix.llm.text import string_buffers
 
@@ -93,6 +94,20 @@ def test_repeated_ngrams_take_little_memory():
     assert peak < 65 * sum(len(x.as_py()) // 8 for x in postings["keys"])
 
 
+@pytest.mark.parametrize("held", [1_000_000, 20])
+def test_word_ids(texts, tokenizer, monkeypatch, held):
+    """Ids are the library's, also when the tables start anew; the model gets no cut twice while they don't."""
+    monkeypatch.setattr("sentrix.llm.pieces.HELD", held)
+    words, asked = WordIds(tokenizer), []
+    encode = words.cuts.encode
+    monkeypatch.setattr(words.cuts, "encode", lambda cuts: asked.extend(cuts.to_pylist()) or encode(cuts))
+    for column in (texts[:20], texts[20:], [f"({t})" for t in texts]):
+        ids, bounds = words.of(pa.array(column, pa.string()), 2)
+        assert [ids[a:b].tolist() for a, b in itertools.pairwise(bounds)] == \
+            [words.tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in column]
+    assert held == 20 or len(asked) == len(set(asked))
+
+
 def test_token_counts_and_packing(docs, texts, tokenizer):
     from tokenizers import Tokenizer
 
